@@ -152,3 +152,54 @@ def technical_indicators_joined(
         volume_label("volume", "ma.avg_volume_20").alias("volume_signal"),
         _ts(run_ts).alias("created_at"),
     ).select(*INDICATOR_COLUMNS)
+
+
+def _trailing_sql(expr: str, n: int, order: str) -> str:
+    return f"avg({expr}) OVER (PARTITION BY symbol ORDER BY {order} ROWS BETWEEN {n - 1} PRECEDING AND CURRENT ROW)"
+
+
+_ORDER = "date, close, open, high, low, volume, rn"
+
+# Reference SQL fragment (DuckDB): CTE ``ind`` with every indicator column
+# over a CTE ``staged``. ``rn`` fixes one order among fully equal rows so all
+# windows see the same sequence.
+INDICATOR_CTES = f"""
+numbered AS (
+    SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY date, close, open, high, low, volume) AS rn
+    FROM staged
+),
+changes AS (
+    SELECT *,
+           {_trailing_sql('close', 7, _ORDER)} AS sma_7,
+           {_trailing_sql('close', 20, _ORDER)} AS sma_20,
+           {_trailing_sql('close', 50, _ORDER)} AS sma_50,
+           {_trailing_sql('close', 200, _ORDER)} AS sma_200,
+           {_trailing_sql('volume', 20, _ORDER)} AS avg_volume_20,
+           {_trailing_sql('close', 12, _ORDER)} AS ema_12,
+           {_trailing_sql('close', 26, _ORDER)} AS ema_26,
+           close - lag(close) OVER (PARTITION BY symbol ORDER BY {_ORDER}) AS price_change
+    FROM numbered
+),
+gains AS (
+    SELECT *,
+           CASE WHEN price_change > 0 THEN price_change ELSE 0 END AS gain,
+           CASE WHEN price_change < 0 THEN abs(price_change) ELSE 0 END AS loss
+    FROM changes
+),
+means AS (
+    SELECT *, {_trailing_sql('gain', 14, _ORDER)} AS avg_gain, {_trailing_sql('loss', 14, _ORDER)} AS avg_loss
+    FROM gains
+),
+ind AS (
+    SELECT *, ema_12 - ema_26 AS macd,
+           CASE WHEN avg_loss = 0 THEN 100.0 ELSE 100.0 - 100.0 / (1 + avg_gain / avg_loss) END AS rsi_14
+    FROM means
+),
+labelled AS (
+    SELECT *,
+           CASE WHEN rsi_14 >= 70 THEN 'Overbought' WHEN rsi_14 <= 30 THEN 'Oversold' ELSE 'Neutral' END AS rsi_signal,
+           CASE WHEN sma_7 > sma_20 THEN 'Bullish' WHEN sma_7 < sma_20 THEN 'Bearish' ELSE 'Neutral' END AS trend_signal,
+           CASE WHEN volume > avg_volume_20 THEN 'High Volume' ELSE 'Normal Volume' END AS volume_signal
+    FROM ind
+)
+"""

@@ -60,3 +60,27 @@ WHERE date IS NOT NULL
   AND volume >= 0
   AND high >= low
 """
+
+
+# Reference SQL fragment (DuckDB): CTE ``staged`` over a CTE ``raw`` of raw
+# bars and a one-row CTE ``run`` holding ``run_ts``.
+STAGED_CTE = """
+staged AS (
+    SELECT symbol, date, open, high, low, close, volume,
+           high - low AS daily_range,
+           (close - open) / open * 100 AS daily_return_pct,
+           (SELECT run_ts FROM run) AS loaded_at
+    FROM raw
+    WHERE date IS NOT NULL AND open > 0 AND high > 0 AND low > 0 AND close > 0
+      AND volume >= 0 AND high >= low
+)
+"""
+
+# Reference SQL fragment: CTE ``rejected`` - the raw rows staging drops.
+REJECTED_CTE = """
+rejected AS (
+    SELECT * FROM raw
+    WHERE NOT coalesce(date IS NOT NULL AND open > 0 AND high > 0 AND low > 0 AND close > 0
+                       AND volume >= 0 AND high >= low, false)
+)
+"""

@@ -119,3 +119,66 @@ def raw_backfill(landing: Landing, folder: str, run_ids: Iterable[int] | None =
         .parquet(folder)
     )
     return landing.spark.read.parquet(folder).select("run_id", *RAW_COLUMNS)
+
+
+# Reference SQL (DuckDB, over the four landing tables as views): the raw bars
+# of the latest run, as CTEs ``run`` and ``raw`` to build further queries on.
+RAW_BARS_OF_LATEST_RUN_CTES = """
+run AS (
+    SELECT run_id, run_ts, CAST(run_ts AS DATE) AS run_date
+    FROM load_runs WHERE run_id = (SELECT max(run_id) FROM load_runs)
+),
+raw AS (
+    SELECT q.symbol,
+           CAST(q.bar_ts AS DATE) AS date,
+           CASE WHEN (lower(CAST(q.open AS VARCHAR)) LIKE '%nan%') THEN NULL ELSE q.open END AS open,
+           CASE WHEN (lower(CAST(q.high AS VARCHAR)) LIKE '%nan%') THEN NULL ELSE q.high END AS high,
+           CASE WHEN (lower(CAST(q.low AS VARCHAR)) LIKE '%nan%') THEN NULL ELSE q.low END AS low,
+           CASE WHEN (lower(CAST(q.close AS VARCHAR)) LIKE '%nan%') THEN NULL ELSE q.close END AS close,
+           CAST(q.volume AS DOUBLE) AS volume
+    FROM quote_landing q
+    WHERE q.run_id = (SELECT run_id FROM run)
+      AND EXISTS (
+          SELECT 1 FROM fetch_attempts f
+          WHERE f.batch_id = q.batch_id AND f.symbol = q.symbol
+            AND f.attempt = q.attempt AND f.outcome = 'ok')
+)
+"""
+
+# Reference SQL: ingest_run's rows for the latest run.
+INGEST_RUN_SQL = "WITH " + RAW_BARS_OF_LATEST_RUN_CTES + "SELECT * FROM raw"
+
+# Reference SQL: the load report of the latest run.
+INGEST_REPORT_SQL = "WITH " + RAW_BARS_OF_LATEST_RUN_CTES + """,
+items AS (
+    SELECT DISTINCT trim(x, ' ') AS symbol
+    FROM symbol_batches b, unnest(string_split(b.symbol_list, ',')) AS t(x)
+    WHERE b.run_id = (SELECT run_id FROM run) AND trim(x, ' ') <> ''
+),
+tries AS (
+    SELECT f.symbol, count(*) AS attempts FROM fetch_attempts f
+    WHERE f.batch_id IN (SELECT batch_id FROM symbol_batches WHERE run_id = (SELECT run_id FROM run))
+    GROUP BY f.symbol
+),
+loaded AS (SELECT symbol, count(*) AS n_rows FROM raw GROUP BY symbol)
+SELECT i.symbol, CAST(coalesce(l.n_rows, 0) AS BIGINT) AS n_rows,
+       CAST(coalesce(t.attempts, 0) AS BIGINT) AS attempts,
+       CASE WHEN coalesce(l.n_rows, 0) > 0 THEN 'loaded' ELSE 'skipped' END AS status
+FROM items i LEFT JOIN loaded l ON l.symbol = i.symbol LEFT JOIN tries t ON t.symbol = i.symbol
+UNION ALL
+SELECT NULL, CAST((SELECT count(*) FROM raw) AS BIGINT),
+       CAST((SELECT coalesce(sum(attempts), 0) FROM tries) AS BIGINT), 'total'
+"""
+
+# Reference SQL: every run's raw bars tagged with the run.
+RAW_BACKFILL_SQL = """
+SELECT q.run_id, q.symbol, CAST(q.bar_ts AS DATE) AS date,
+       CASE WHEN (lower(CAST(q.open AS VARCHAR)) LIKE '%nan%') THEN NULL ELSE q.open END AS open,
+       CASE WHEN (lower(CAST(q.high AS VARCHAR)) LIKE '%nan%') THEN NULL ELSE q.high END AS high,
+       CASE WHEN (lower(CAST(q.low AS VARCHAR)) LIKE '%nan%') THEN NULL ELSE q.low END AS low,
+       CASE WHEN (lower(CAST(q.close AS VARCHAR)) LIKE '%nan%') THEN NULL ELSE q.close END AS close,
+       CAST(q.volume AS DOUBLE) AS volume
+FROM quote_landing q
+WHERE EXISTS (SELECT 1 FROM fetch_attempts f WHERE f.batch_id = q.batch_id AND f.symbol = q.symbol
+              AND f.attempt = q.attempt AND f.outcome = 'ok')
+"""

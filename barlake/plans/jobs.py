@@ -18,10 +18,13 @@ from barlake.functions.bars import nan_to_null, rsi_label, run_timestamp
 from barlake.operators import indicators as ind
 from barlake.operators import quality, signals, studies
 from barlake.operators.history import history_changes
+from barlake.operators.indicators import INDICATOR_CTES
+from barlake.operators.staging import REJECTED_CTE, STAGED_CTE
 from barlake.operators.ordered import COPY, expand_copies, position
 from barlake.operators.staging import rejected_bars as rejected_rows
 from barlake.operators.staging import staged_bars as stage
 from barlake.plans import ingest as ing
+from barlake.plans.ingest import INGEST_REPORT_SQL, INGEST_RUN_SQL, RAW_BACKFILL_SQL, RAW_BARS_OF_LATEST_RUN_CTES
 from barlake.plans import refresh as rf
 from barlake.plans.tables import Warehouse
 from barlake.schemas import INDICATOR_COLUMNS, PRICE_HISTORY_COLUMNS
@@ -602,3 +605,295 @@ def copy_layer(spark: SparkSession, source_dir: str, run_id: int | None = None,
     wh = Warehouse.fresh(spark)
     refresh_run(spark, source_dir, run_id, warehouse=wh)
     return wh.copy_layer(source_layer, target_layer)
+
+
+# -- reference SQL --------------------------------------------------------------
+# DuckDB SQL over the landing tables registered as views under their names,
+# stating what the jobs above return for the latest run. Tests compare each
+# job with its statement.
+_STAGED_WITH = "WITH " + RAW_BARS_OF_LATEST_RUN_CTES + "," + STAGED_CTE
+_INDICATORS_WITH = _STAGED_WITH + "," + INDICATOR_CTES
+
+STAGED_BARS_SQL = _STAGED_WITH + "SELECT * FROM staged"
+
+REJECTED_BARS_SQL = "WITH " + RAW_BARS_OF_LATEST_RUN_CTES + "," + REJECTED_CTE + "SELECT * FROM rejected"
+
+SYMBOL_BARS_SQL = _STAGED_WITH + "SELECT * FROM staged WHERE symbol = '^QMX'"
+
+MOVING_AVERAGES_SQL = _INDICATORS_WITH + """
+SELECT symbol, date, close, volume, daily_return_pct, sma_7, sma_20, sma_50, sma_200, avg_volume_20,
+       ema_12, ema_26, macd, (SELECT run_ts FROM run) AS transformed_at
+FROM labelled
+"""
+
+RSI_SQL = _INDICATORS_WITH + """
+SELECT symbol, date, close, price_change, rsi_14, rsi_signal, (SELECT run_ts FROM run) AS transformed_at
+FROM labelled WHERE rsi_14 IS NOT NULL
+"""
+
+TECHNICAL_INDICATORS_SQL = _INDICATORS_WITH + """
+SELECT symbol, date, open, high, low, close, volume, daily_range, daily_return_pct,
+       sma_7, sma_20, sma_50, sma_200, ema_12, ema_26, macd, avg_volume_20, rsi_14,
+       rsi_signal, trend_signal, volume_signal, (SELECT run_ts FROM run) AS created_at
+FROM labelled
+"""
+
+EXTREME_SIGNALS_SQL = _INDICATORS_WITH + """
+SELECT symbol, date, close, price_change, rsi_14, rsi_signal FROM labelled
+WHERE rsi_signal IN ('Overbought', 'Oversold')
+"""
+
+SIGNAL_FEED_SQL = _INDICATORS_WITH + """
+SELECT symbol, date, close, rsi_14, rsi_signal FROM labelled
+WHERE rsi_signal IN ('Overbought', 'Oversold') ORDER BY date DESC
+"""
+
+LATEST_SIGNAL_PER_SYMBOL_SQL = _INDICATORS_WITH + """
+SELECT symbol, date, close, sma_20, macd, rsi_14, rsi_signal, trend_signal, volume_signal
+FROM (SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY date DESC, close DESC, open DESC,
+             high DESC, low DESC, volume DESC, rn DESC) AS k FROM labelled)
+WHERE k = 1
+"""
+
+VOLUME_HEATMAP_SQL = _INDICATORS_WITH + """
+SELECT symbol,
+       avg(CASE WHEN avg_volume_20 <> 0 AND isodow(date) = 1 THEN volume / avg_volume_20 END) AS mon,
+       avg(CASE WHEN avg_volume_20 <> 0 AND isodow(date) = 2 THEN volume / avg_volume_20 END) AS tue,
+       avg(CASE WHEN avg_volume_20 <> 0 AND isodow(date) = 3 THEN volume / avg_volume_20 END) AS wed,
+       avg(CASE WHEN avg_volume_20 <> 0 AND isodow(date) = 4 THEN volume / avg_volume_20 END) AS thu,
+       avg(CASE WHEN avg_volume_20 <> 0 AND isodow(date) = 5 THEN volume / avg_volume_20 END) AS fri
+FROM labelled GROUP BY symbol
+"""
+
+BOLLINGER_BANDS_SQL = _STAGED_WITH + """,
+w AS (
+    SELECT symbol, date, close,
+           avg(close) OVER f AS bb_middle,
+           sqrt(list_aggregate(list(close) OVER f, 'var_pop')) AS sd
+    FROM staged
+    WINDOW f AS (PARTITION BY symbol ORDER BY date, close, open, high, low, volume
+                 ROWS BETWEEN 19 PRECEDING AND CURRENT ROW)
+)
+SELECT symbol, date, close, bb_middle, bb_middle + 2 * sd AS bb_upper, bb_middle - 2 * sd AS bb_lower FROM w
+"""
+
+VWAP_SQL = _STAGED_WITH + """,
+w AS (
+    SELECT symbol, date, close, volume,
+           sum(close * volume) OVER f AS pv, sum(volume) OVER f AS v
+    FROM staged
+    WINDOW f AS (PARTITION BY symbol ORDER BY date, close, open, high, low, volume
+                 ROWS BETWEEN 19 PRECEDING AND CURRENT ROW)
+)
+SELECT symbol, date, close, volume, CASE WHEN v = 0 THEN NULL ELSE pv / v END AS vwap_20 FROM w
+"""
+
+SUPPORT_RESISTANCE_SQL = _STAGED_WITH + """
+SELECT symbol, date, low, high,
+       min(low) OVER f AS support_20, max(high) OVER f AS resistance_20
+FROM staged
+WINDOW f AS (PARTITION BY symbol ORDER BY date, close, open, high, low, volume
+             ROWS BETWEEN 19 PRECEDING AND CURRENT ROW)
+"""
+
+WEEKLY_SUMMARY_SQL = _STAGED_WITH + """
+SELECT symbol, CAST(date_trunc('week', date) AS DATE) AS week_start,
+       arg_min(open, (date, close, open, high, low, volume)) AS open,
+       max(high) AS high, min(low) AS low,
+       arg_max(close, (date, close, open, high, low, volume)) AS close,
+       sum(volume) AS volume, count(*) AS bars
+FROM staged GROUP BY ALL
+"""
+
+SYMBOL_STATISTICS_SQL = _STAGED_WITH + """
+SELECT symbol, min(date) AS first_date, max(date) AS last_date, count(*) AS bars,
+       min(close) AS min_close, max(close) AS max_close, avg(close) AS mean_close,
+       avg(daily_return_pct) AS mean_return_pct, stddev_samp(daily_return_pct) AS sd_return_pct,
+       sum(volume) AS total_volume
+FROM staged GROUP BY symbol
+"""
+
+CHECK_PRIMARY_KEY_SQL = "WITH " + RAW_BARS_OF_LATEST_RUN_CTES + """
+SELECT symbol, date, count(*) AS occurrences FROM raw GROUP BY symbol, date
+HAVING count(*) > 1 OR symbol IS NULL OR date IS NULL
+"""
+
+CHECK_NOT_NULL_SQL = _STAGED_WITH + """
+SELECT 'raw.stock_prices' AS table_name, 'symbol' AS column_name, 'not_null' AS check_name,
+       count(*) FILTER (WHERE symbol IS NULL) AS failures, count(*) FILTER (WHERE symbol IS NULL) = 0 AS passed FROM raw
+UNION ALL SELECT 'raw.stock_prices', 'date', 'not_null', count(*) FILTER (WHERE date IS NULL),
+       count(*) FILTER (WHERE date IS NULL) = 0 FROM raw
+UNION ALL SELECT 'staging.stg_stock_prices', 'symbol', 'not_null', count(*) FILTER (WHERE symbol IS NULL),
+       count(*) FILTER (WHERE symbol IS NULL) = 0 FROM staged
+UNION ALL SELECT 'staging.stg_stock_prices', 'date', 'not_null', count(*) FILTER (WHERE date IS NULL),
+       count(*) FILTER (WHERE date IS NULL) = 0 FROM staged
+UNION ALL SELECT 'staging.stg_stock_prices', 'close', 'not_null', count(*) FILTER (WHERE close IS NULL),
+       count(*) FILTER (WHERE close IS NULL) = 0 FROM staged
+"""
+
+ROW_COUNT_GATE_SQL = "WITH " + RAW_BARS_OF_LATEST_RUN_CTES + "SELECT count(*) AS n_rows FROM raw"
+
+FRESHNESS_CHECK_SQL = _STAGED_WITH + """,
+items AS (
+    SELECT DISTINCT trim(x, ' ') AS symbol
+    FROM symbol_batches b, unnest(string_split(b.symbol_list, ',')) AS t(x)
+    WHERE b.run_id = (SELECT run_id FROM run) AND trim(x, ' ') <> ''
+),
+latest AS (SELECT symbol, max(date) AS latest_date FROM staged GROUP BY symbol)
+SELECT i.symbol, l.latest_date,
+       CAST(datediff('day', l.latest_date, (SELECT run_date FROM run)) AS INTEGER) AS days_behind,
+       l.latest_date IS NULL OR datediff('day', l.latest_date, (SELECT run_date FROM run)) > 4 AS stale
+FROM items i LEFT JOIN latest l ON l.symbol = i.symbol
+"""
+
+SYMBOL_UNIVERSE_SQL = """
+SELECT batch_id, CAST(row_number() OVER (PARTITION BY batch_id ORDER BY pos) AS INTEGER) AS position, symbol
+FROM (
+    SELECT b.batch_id, p.pos, trim(string_split(b.symbol_list, ',')[p.pos], ' ') AS symbol
+    FROM symbol_batches b,
+         LATERAL (SELECT unnest(range(1, len(string_split(b.symbol_list, ',')) + 1)) AS pos) p
+    WHERE b.run_id = (SELECT max(run_id) FROM load_runs)
+)
+WHERE symbol <> ''
+"""
+
+_RUN_ATTEMPTS = """
+ra AS (
+    SELECT f.* FROM fetch_attempts f
+    WHERE f.batch_id IN (SELECT batch_id FROM symbol_batches WHERE run_id = (SELECT max(run_id) FROM load_runs))
+)
+"""
+
+SOURCE_RETRY_ISOLATION_SQL = "WITH " + _RUN_ATTEMPTS + """,
+pairs AS (
+    SELECT batch_id, symbol, CAST(max(attempt) AS INTEGER) AS attempts, bool_or(outcome = 'ok') AS ok
+    FROM ra GROUP BY batch_id, symbol
+),
+bars AS (
+    SELECT q.batch_id, q.symbol, count(*) AS bars FROM quote_landing q
+    WHERE EXISTS (SELECT 1 FROM ra WHERE ra.batch_id = q.batch_id AND ra.symbol = q.symbol
+                  AND ra.attempt = q.attempt AND ra.outcome = 'ok')
+    GROUP BY q.batch_id, q.symbol
+)
+SELECT p.batch_id, p.symbol, p.attempts, CASE WHEN p.ok THEN 'loaded' ELSE 'skipped' END AS status,
+       CAST(coalesce(b.bars, 0) AS BIGINT) AS bars
+FROM pairs p LEFT JOIN bars b ON b.batch_id = p.batch_id AND b.symbol = p.symbol
+"""
+
+FETCH_FAILURES_SQL = "WITH " + _RUN_ATTEMPTS + """
+SELECT batch_id, symbol, CAST(max(attempt) AS INTEGER) AS attempts,
+       arg_max(outcome, (attempt, responded_at)) AS last_outcome,
+       arg_max(message, (attempt, responded_at)) AS last_message
+FROM ra GROUP BY batch_id, symbol HAVING NOT bool_or(outcome = 'ok')
+"""
+
+NORMALIZE_BARS_SQL = """
+SELECT run_id, batch_id, symbol, CAST(bar_ts AS DATE) AS date,
+       CASE WHEN (lower(CAST(open AS VARCHAR)) LIKE '%nan%') THEN NULL ELSE open END AS open,
+       CASE WHEN (lower(CAST(high AS VARCHAR)) LIKE '%nan%') THEN NULL ELSE high END AS high,
+       CASE WHEN (lower(CAST(low AS VARCHAR)) LIKE '%nan%') THEN NULL ELSE low END AS low,
+       CASE WHEN (lower(CAST(close AS VARCHAR)) LIKE '%nan%') THEN NULL ELSE close END AS close,
+       CAST(volume AS DOUBLE) AS volume
+FROM quote_landing
+"""
+
+LANDING_PROFILE_SQL = """
+WITH rep AS (
+    SELECT run_id, count(*) AS repeated_keys FROM (
+        SELECT run_id, symbol, CAST(bar_ts AS DATE) FROM quote_landing WHERE bar_ts IS NOT NULL
+        GROUP BY ALL HAVING count(*) > 1) GROUP BY run_id
+)
+SELECT q.run_id, count(*) AS rows, count(DISTINCT symbol) AS symbols,
+       count(*) FILTER (WHERE bar_ts IS NULL) AS null_ts,
+       count(*) FILTER (WHERE bar_ts IS NOT NULL AND bar_ts <> date_trunc('day', bar_ts)) AS timed_ts,
+       count(*) FILTER (WHERE open IS NULL OR (lower(CAST(open AS VARCHAR)) LIKE '%nan%') OR open <= 0 OR high IS NULL OR (lower(CAST(high AS VARCHAR)) LIKE '%nan%') OR high <= 0
+                         OR low IS NULL OR (lower(CAST(low AS VARCHAR)) LIKE '%nan%') OR low <= 0 OR close IS NULL OR (lower(CAST(close AS VARCHAR)) LIKE '%nan%') OR close <= 0) AS bad_price,
+       count(*) FILTER (WHERE high < low) AS inverted,
+       count(*) FILTER (WHERE volume IS NULL OR volume < 0) AS bad_volume,
+       coalesce(max(rep.repeated_keys), 0) AS repeated_keys
+FROM quote_landing q LEFT JOIN rep ON rep.run_id = q.run_id
+GROUP BY q.run_id
+"""
+
+SOURCE_SYMBOL_HISTORY_SQL = "WITH " + _RUN_ATTEMPTS + """,
+ok AS (SELECT batch_id, symbol, attempt FROM ra WHERE outcome = 'ok'),
+first_batch AS (SELECT symbol, min(batch_id) AS batch_id FROM ok GROUP BY symbol),
+run AS (SELECT CAST(run_ts AS DATE) AS as_of, CAST(rtrim(period, 'd') AS INTEGER) AS n
+        FROM load_runs WHERE run_id = (SELECT max(run_id) FROM load_runs))
+SELECT q.symbol, CAST(q.bar_ts AS DATE) AS date,
+       CASE WHEN (lower(CAST(q.open AS VARCHAR)) LIKE '%nan%') THEN NULL ELSE q.open END AS open,
+       CASE WHEN (lower(CAST(q.high AS VARCHAR)) LIKE '%nan%') THEN NULL ELSE q.high END AS high,
+       CASE WHEN (lower(CAST(q.low AS VARCHAR)) LIKE '%nan%') THEN NULL ELSE q.low END AS low,
+       CASE WHEN (lower(CAST(q.close AS VARCHAR)) LIKE '%nan%') THEN NULL ELSE q.close END AS close,
+       CAST(q.volume AS DOUBLE) AS volume
+FROM quote_landing q JOIN first_batch fb ON fb.symbol = q.symbol AND fb.batch_id = q.batch_id
+WHERE EXISTS (SELECT 1 FROM ok WHERE ok.batch_id = q.batch_id AND ok.symbol = q.symbol AND ok.attempt = q.attempt)
+  AND CAST(q.bar_ts AS DATE) <= (SELECT as_of FROM run)
+  AND CAST(q.bar_ts AS DATE) > (SELECT as_of FROM run) - (SELECT n FROM run)
+"""
+
+INTRADAY_ROLLUP_SQL = """
+WITH d AS (
+    SELECT DISTINCT symbol, bar_ts,
+           CASE WHEN (lower(CAST(open AS VARCHAR)) LIKE '%nan%') THEN NULL ELSE open END AS open,
+           CASE WHEN (lower(CAST(high AS VARCHAR)) LIKE '%nan%') THEN NULL ELSE high END AS high,
+           CASE WHEN (lower(CAST(low AS VARCHAR)) LIKE '%nan%') THEN NULL ELSE low END AS low,
+           CASE WHEN (lower(CAST(close AS VARCHAR)) LIKE '%nan%') THEN NULL ELSE close END AS close,
+           volume
+    FROM quote_landing WHERE run_id = (SELECT max(run_id) FROM load_runs) AND bar_ts IS NOT NULL
+),
+r AS (
+    SELECT *, CAST(bar_ts AS DATE) AS date,
+           min(bar_ts) OVER (PARTITION BY symbol, CAST(bar_ts AS DATE)) AS first_ts,
+           max(bar_ts) OVER (PARTITION BY symbol, CAST(bar_ts AS DATE)) AS last_ts
+    FROM d
+)
+SELECT symbol, date,
+       min(open) FILTER (WHERE bar_ts = first_ts) AS open,
+       max(high) AS high, min(low) AS low,
+       min(close) FILTER (WHERE bar_ts = last_ts) AS close,
+       CAST(sum(volume) AS BIGINT) AS volume, count(*) AS bars,
+       min(first_ts) AS first_ts, max(last_ts) AS last_ts
+FROM r GROUP BY symbol, date
+"""
+
+SIGNAL_EPISODES_SQL = _INDICATORS_WITH + """,
+flagged AS (
+    SELECT *, CASE WHEN rsi_signal IN ('Overbought', 'Oversold')
+                    AND (lag(rsi_signal) OVER o IS NULL OR lag(rsi_signal) OVER o <> rsi_signal)
+                   THEN 1 ELSE 0 END AS start
+    FROM labelled WINDOW o AS (PARTITION BY symbol ORDER BY date, close, open, high, low, volume, rn)
+),
+numbered_eps AS (
+    SELECT *, sum(start) OVER (PARTITION BY symbol ORDER BY date, close, open, high, low, volume, rn
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS episode_no
+    FROM flagged
+)
+SELECT symbol, CAST(episode_no AS INTEGER) AS episode_no, min(rsi_signal) AS rsi_signal,
+       arg_min(date, (date, close, open, high, low, volume, rn)) AS start_date,
+       arg_max(date, (date, close, open, high, low, volume, rn)) AS end_date,
+       count(*) AS bars,
+       arg_min(close, (date, close, open, high, low, volume, rn)) AS entry_close,
+       arg_max(close, (date, close, open, high, low, volume, rn)) AS exit_close
+FROM numbered_eps WHERE rsi_signal IN ('Overbought', 'Oversold')
+GROUP BY symbol, episode_no
+"""
+
+SIGNAL_FREQUENCY_SQL = "WITH eps AS (" + SIGNAL_EPISODES_SQL + """)
+SELECT symbol, rsi_signal, count(*) AS episodes, sum(bars) AS bars,
+       CAST(sum(bars) AS DOUBLE) / count(*) AS mean_bars, max(bars) AS longest
+FROM eps GROUP BY symbol, rsi_signal
+"""
+
+RETURNS_AFTER_SIGNAL_SQL = _INDICATORS_WITH + """,
+fwd AS (
+    SELECT rsi_signal,
+           (lead(close, 1) OVER o - close) / close * 100 AS r1,
+           (lead(close, 5) OVER o - close) / close * 100 AS r5,
+           (lead(close, 10) OVER o - close) / close * 100 AS r10
+    FROM labelled WINDOW o AS (PARTITION BY symbol ORDER BY date, close, open, high, low, volume, rn)
+)
+SELECT rsi_signal, count(*) AS signals, avg(r1) AS mean_ret_1, avg(r5) AS mean_ret_5,
+       avg(r10) AS mean_ret_10, count(r10) AS n_ret_10
+FROM fwd WHERE rsi_signal IN ('Overbought', 'Oversold') GROUP BY rsi_signal
+"""
