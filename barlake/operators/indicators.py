@@ -62,16 +62,19 @@ def add_indicator_windows(df: DataFrame, w: WindowSpec) -> DataFrame:
     )
 
 
-def indicator_compact(staged: DataFrame, extra=None) -> DataFrame:
+def indicator_compact(staged: DataFrame, extra=None, by: tuple[str, ...] = ()) -> DataFrame:
     """Indicators over collapsed bars: one row per distinct result, with
     ``_copy`` (position among equal rows) and ``_reps`` (rows it stands for).
-    ``extra(df, w)`` may add further columns over the same window."""
+    ``extra(df, w)`` may add further columns over the same window. ``by``
+    names extra columns that separate independent series (such as
+    ``run_id`` when many runs are computed in one pass)."""
 
     def add(df, w):
         out = add_indicator_windows(df, w)
         return extra(out, w) if extra is not None else out
 
-    return windowed_compact(staged.select(*STAGED_COLUMNS), add, INDICATOR_REACH, keep_position=True)
+    cols = [*by, *STAGED_COLUMNS]
+    return windowed_compact(staged.select(*cols), add, INDICATOR_REACH, partition=(*by, "symbol"), keep_position=True)
 
 
 def indicator_frame(staged: DataFrame) -> DataFrame:

@@ -144,11 +144,12 @@ def returns_after_signal(compact_with_returns: DataFrame) -> DataFrame:
     return ext.groupBy("rsi_signal").agg(*aggs)
 
 
-def signal_source(compact: DataFrame) -> DataFrame:
+def signal_source(compact: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """The signal history's source for one run: extreme RSI rows, one per
-    ``(symbol, date)`` - the last such row in RSI order."""
+    ``(symbol, date)`` - the last such row in RSI order. ``by`` keeps
+    independent series (such as runs) apart."""
     ext = compact.withColumn("rsi_signal", rsi_label("rsi_14")).filter(F.col("rsi_signal").isin(*EXTREMES))
     keep = ["close", "price_change", "rsi_14", "rsi_signal"]
     order = F.struct(*[F.col(c) for c in BAR_ORDER if c != "date"], F.col(COPY))
-    g = ext.groupBy("symbol", "date").agg(F.max_by(F.struct(*keep), order).alias("_r"))
-    return g.select("symbol", "date", *[F.col(f"_r.{c}").alias(c) for c in keep])
+    g = ext.groupBy(*by, "symbol", "date").agg(F.max_by(F.struct(*keep), order).alias("_r"))
+    return g.select(*by, "symbol", "date", *[F.col(f"_r.{c}").alias(c) for c in keep])

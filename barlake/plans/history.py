@@ -15,6 +15,7 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -117,18 +118,11 @@ class VersionedTable:
     def open_versions(self, st: HistoryState | None) -> DataFrame:
         if st is None or st.open_merge is None:
             return self.spark.createDataFrame([], self.schema)
-        return (
-            self.spark.read.schema(self.schema)
-            .parquet(f"{st.root}/merges/merge={st.open_merge}/state={OPEN}")
-            if self._has_open_files(st)
-            else self.spark.createDataFrame([], self.schema)
-        )
-
-    def _has_open_files(self, st: HistoryState) -> bool:
-        probe = self.spark.read.parquet(f"{st.root}/merges").filter(
-            (F.col("merge") == F.lit(st.open_merge)) & (F.col(STATE) == F.lit(OPEN))
-        )
-        return len(probe.inputFiles()) > 0
+        try:
+            return self.spark.read.schema(self.schema).parquet(f"{st.root}/merges/merge={st.open_merge}/state={OPEN}")
+        except AnalysisException:
+            # The merge left no open version (its folder was never written).
+            return self.spark.createDataFrame([], self.schema)
 
     # -- writing ---------------------------------------------------------
     def merge(self, source: DataFrame, merge_ts: str) -> DataFrame:

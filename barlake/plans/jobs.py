@@ -11,10 +11,11 @@ from __future__ import annotations
 
 from typing import Iterable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from barlake.functions.bars import nan_to_null, rsi_label, run_timestamp
+from barlake.functions.bars import clean_bar_condition, daily_range, daily_return_pct, nan_to_null, run_timestamp
 from barlake.operators import indicators as ind
 from barlake.operators import quality, signals, studies
 from barlake.operators.history import history_changes
@@ -27,7 +28,7 @@ from barlake.plans import ingest as ing
 from barlake.plans.ingest import INGEST_REPORT_SQL, INGEST_RUN_SQL, RAW_BACKFILL_SQL, RAW_BARS_OF_LATEST_RUN_CTES
 from barlake.plans import refresh as rf
 from barlake.plans.tables import Warehouse
-from barlake.schemas import INDICATOR_COLUMNS, PRICE_HISTORY_COLUMNS
+from barlake.schemas import INDICATOR_COLUMNS, PRICE_HISTORY_COLUMNS, RAW_COLUMNS
 from barlake.sources import attempts as att
 from barlake.sources import quotes
 from barlake.sources.landing import Landing, RunInfo, parse_period_days
@@ -374,16 +375,52 @@ def freshness_check(spark: SparkSession, source_dir: str, run_id: int | None = N
 
 
 # -- history ------------------------------------------------------------------------------
+def staged_of_runs(landing: Landing, run_ids: list[int]) -> DataFrame:
+    """Staged bars of several runs in one pass, tagged with ``run_id`` and
+    stamped with each run's own timestamp. ``load_runs`` has one small row
+    per run, so it is broadcast."""
+    raw = ing.all_run_bars(landing, run_ids)
+    runs = F.broadcast(landing.load_runs.select("run_id", F.col("run_ts").cast("timestamp_ntz").alias("_ts")))
+    tagged = raw.join(runs, "run_id").filter(clean_bar_condition())
+    return tagged.select(
+        "run_id", *RAW_COLUMNS, daily_range().alias("daily_range"),
+        daily_return_pct().alias("daily_return_pct"), F.col("_ts").alias("loaded_at"),
+    )
+
+
+def _merge_runs(table, landing: Landing, upto: int, source_of) -> None:
+    """Merge runs 1..upto in order. All runs' sources are computed in one
+    pass and written once, partitioned by run; each merge reads its run."""
+    runs = [r for r in landing.runs() if r.run_id <= upto]
+    if not runs:
+        return
+    wh = table.wh
+    sources = source_of(staged_of_runs(landing, [r.run_id for r in runs]))
+    path = wh.write_files(sources, "work", table.name + "_sources", partition_by=("run_id",))
+    schema = wh.spark.read.parquet(path).drop("run_id").schema
+    for r in runs:
+        try:
+            src = wh.spark.read.schema(schema).parquet(f"{path}/run_id={r.run_id}")
+        except AnalysisException:
+            src = wh.spark.createDataFrame([], schema)
+        table.merge(src, r.run_ts)
+
+
+def _price_sources(staged: DataFrame) -> DataFrame:
+    return rf.price_history_source(staged, by=("run_id",))
+
+
+def _signal_sources(staged: DataFrame) -> DataFrame:
+    compact = ind.indicator_compact(staged, by=("run_id",))
+    return signals.signal_source(compact, by=("run_id",))
+
+
 def build_price_history(spark: SparkSession, source_dir: str, run_id: int | None = None,
                         warehouse: Warehouse | None = None) -> Warehouse:
     """Merge the staged bars of runs 1..R in run order into a price history."""
     landing, run = _ctx(spark, source_dir, run_id)
     wh = _wh(spark, warehouse)
-    table = rf.price_history_table(wh)
-    for r in landing.runs():
-        if r.run_id > run.run_id:
-            break
-        table.merge(rf.price_history_source(staged_of_run(landing, r)), r.run_ts)
+    _merge_runs(rf.price_history_table(wh), landing, run.run_id, _price_sources)
     return wh
 
 
@@ -394,12 +431,8 @@ def price_history(spark: SparkSession, source_dir: str, run_id: int | None = Non
 
 def rsi_signal_history(spark: SparkSession, source_dir: str, run_id: int | None = None) -> DataFrame:
     landing, run = _ctx(spark, source_dir, run_id)
-    wh = Warehouse.fresh(spark)
-    table = rf.signal_history_table(wh)
-    for r in landing.runs():
-        if r.run_id > run.run_id:
-            break
-        table.merge(signals.signal_source(_compact(landing, r)), r.run_ts)
+    table = rf.signal_history_table(Warehouse.fresh(spark))
+    _merge_runs(table, landing, run.run_id, _signal_sources)
     return table.read()
 
 

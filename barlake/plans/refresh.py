@@ -82,10 +82,12 @@ def signal_history_table(wh: Warehouse) -> VersionedTable:
     return VersionedTable(wh, *SIGNAL_SNAPSHOT, schema, HISTORY_KEY, SIGNAL_HISTORY_TRACKED)
 
 
-def price_history_source(staged: DataFrame) -> DataFrame:
+def price_history_source(staged: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """One staged row per ``(symbol, date)``: fully equal rows once, else the
-    last in bar order."""
-    return last_per_key(staged.select(*STAGED_COLUMNS), HISTORY_KEY, ("close", "open", "high", "low", "volume"))
+    last in bar order. ``by`` keeps independent series (such as runs) apart."""
+    return last_per_key(
+        staged.select(*by, *STAGED_COLUMNS), [*by, *HISTORY_KEY], ("close", "open", "high", "low", "volume")
+    )
 
 
 def check_suite(raw: DataFrame, staged: DataFrame, table_name: str | None = None) -> DataFrame:

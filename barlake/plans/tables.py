@@ -78,7 +78,7 @@ class Warehouse:
         return layer
 
     def exists(self, layer: str, name: str) -> bool:
-        return self.spark.catalog.tableExists(name, self.db(layer))
+        return self.spark.catalog.tableExists(f"{self.db(layer)}.{name}")
 
     def _kind(self, layer: str, name: str) -> str:
         return self.spark.catalog.getTable(f"{self.db(layer)}.{name}").tableType
@@ -87,10 +87,13 @@ class Warehouse:
         return f"{self.root}/{layer_name(layer)}/{name}/v-{uuid.uuid4().hex}"
 
     # -- publish -----------------------------------------------------------
-    def write_files(self, df: DataFrame, layer: str, name: str) -> str:
+    def write_files(self, df: DataFrame, layer: str, name: str, partition_by: tuple[str, ...] = ()) -> str:
         """Write rows into a fresh folder; nothing is published yet."""
         path = self.new_location(layer, name)
-        df.write.mode("errorifexists").parquet(path)
+        writer = df.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(path)
         return path
 
     def point_table(self, layer: str, name: str, path: str) -> DataFrame:
