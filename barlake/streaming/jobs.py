@@ -26,7 +26,7 @@ from barlake.streaming.runs import RunCompletion, run_stream
 
 
 def _landing_schema(landing: Landing):
-    return landing.quote_landing.schema
+    return landing.spark.read.parquet(landing_stream_path(landing.folder)).schema
 
 
 def _run_raw(landing: Landing, run_id: int, rows: DataFrame) -> DataFrame:
