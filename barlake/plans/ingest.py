@@ -118,7 +118,8 @@ def raw_backfill(landing: Landing, folder: str, run_ids: Iterable[int] | None =
         .partitionBy("run_id")
         .parquet(folder)
     )
-    return landing.spark.read.parquet(folder).select("run_id", *RAW_COLUMNS)
+    back = landing.spark.read.parquet(folder)
+    return back.select(F.col("run_id").cast("bigint").alias("run_id"), *RAW_COLUMNS)
 
 
 # Reference SQL (DuckDB, over the four landing tables as views): the raw bars

@@ -3,8 +3,9 @@
 Landed rows arrive in run order: every row of a run lands before any row of
 a later run. A run is therefore complete once rows of a later run appear, or
 once the input is drained (``finish``). Each micro-batch is buffered in the
-job's state folder (the batch id names its folder, so a replayed batch
-overwrites itself); complete runs are handed to ``process_run`` in run order
+job's state folder by run and batch id (a replayed batch overwrites its own
+partitions), and the runs each batch touched are logged in a tiny file per
+batch, so finding complete runs never re-reads the buffered rows; complete runs are handed to ``process_run`` in run order
 and then marked done. Stream progress lives in the query's checkpoint and the
 done markers in the state folder, so a restart neither repeats nor skips a
 run; ``process_run`` must itself be idempotent (publishing a table or
@@ -32,6 +33,10 @@ class RunCompletion:
     def buffer_path(self) -> str:
         return f"{self.state}/buffer"
 
+    @property
+    def seen_path(self) -> str:
+        return f"{self.state}/seen"
+
     @property
     def done_path(self) -> str:
         return f"{self.state}/done"
@@ -43,10 +48,10 @@ class RunCompletion:
             return None
 
     def _seen_runs(self) -> list[int]:
-        buf = self._read(self.buffer_path)
-        if buf is None:
+        seen = self._read(self.seen_path)
+        if seen is None:
             return []
-        return sorted(int(r[0]) for r in buf.select("run_id").distinct().collect())
+        return sorted({int(r[0]) for r in seen.select("run_id").distinct().collect()})
 
     def _done_runs(self) -> set[int]:
         done = self._read(self.done_path)
@@ -55,7 +60,10 @@ class RunCompletion:
         return {int(r[0]) for r in done.select("run_id").collect()}
 
     def run_rows(self, run_id: int) -> DataFrame:
-        return self.spark.read.parquet(self.buffer_path).filter(F.col("run_id") == F.lit(run_id)).drop("batch")
+        """The buffered landed rows of one run (one partition folder)."""
+        return self.spark.read.parquet(f"{self.buffer_path}/run_id={run_id}").drop("batch").withColumn(
+            "run_id", F.lit(run_id).cast("bigint")
+        )
 
     def _complete(self, runs: list[int]) -> None:
         done = self._done_runs()
@@ -68,7 +76,18 @@ class RunCompletion:
             )
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{self.buffer_path}/batch={batch_id}")
+        batch = batch.persist()
+        try:
+            (
+                batch.withColumn("batch", F.lit(batch_id))
+                .write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy("run_id", "batch")
+                .parquet(self.buffer_path)
+            )
+            batch.select("run_id").distinct().write.mode("overwrite").parquet(f"{self.seen_path}/batch={batch_id}")
+        finally:
+            batch.unpersist()
         seen = self._seen_runs()
         if seen:
             self._complete([r for r in seen if r < seen[-1]])
