@@ -163,7 +163,7 @@ def _trailing_sql(expr: str, n: int, order: str) -> str:
 
 _ORDER = "date, close, open, high, low, volume, rn"
 
-# Reference SQL fragment (DuckDB): CTE ``ind`` with every indicator column
+# Expected-result SQL fragment (DuckDB): CTE ``ind`` with every indicator column
 # over a CTE ``staged``. ``rn`` fixes one order among fully equal rows so all
 # windows see the same sequence.
 INDICATOR_CTES = f"""

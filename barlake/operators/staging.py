@@ -62,7 +62,7 @@ WHERE date IS NOT NULL
 """
 
 
-# Reference SQL fragment (DuckDB): CTE ``staged`` over a CTE ``raw`` of raw
+# Expected-result SQL fragment (DuckDB): CTE ``staged`` over a CTE ``raw`` of raw
 # bars and a one-row CTE ``run`` holding ``run_ts``.
 STAGED_CTE = """
 staged AS (
@@ -76,7 +76,7 @@ staged AS (
 )
 """
 
-# Reference SQL fragment: CTE ``rejected`` - the raw rows staging drops.
+# Expected-result SQL fragment: CTE ``rejected`` - the raw rows staging drops.
 REJECTED_CTE = """
 rejected AS (
     SELECT * FROM raw

@@ -1,4 +1,4 @@
-"""Reference SQL statements by query name (DuckDB, landing tables as views)."""
+"""Expected-result SQL statements by query name (DuckDB, landing tables as views)."""
 
 from barlake.plans import jobs
 from barlake.plans.ingest import INGEST_REPORT_SQL, INGEST_RUN_SQL, RAW_BACKFILL_SQL

@@ -122,7 +122,7 @@ def raw_backfill(landing: Landing, folder: str, run_ids: Iterable[int] | None =
     return back.select(F.col("run_id").cast("bigint").alias("run_id"), *RAW_COLUMNS)
 
 
-# Reference SQL (DuckDB, over the four landing tables as views): the raw bars
+# Expected-result SQL (DuckDB, over the four landing tables as views): the raw bars
 # of the latest run, as CTEs ``run`` and ``raw`` to build further queries on.
 RAW_BARS_OF_LATEST_RUN_CTES = """
 run AS (
@@ -146,10 +146,10 @@ raw AS (
 )
 """
 
-# Reference SQL: ingest_run's rows for the latest run.
+# Expected-result SQL: ingest_run's rows for the latest run.
 INGEST_RUN_SQL = "WITH " + RAW_BARS_OF_LATEST_RUN_CTES + "SELECT * FROM raw"
 
-# Reference SQL: the load report of the latest run.
+# Expected-result SQL: the load report of the latest run.
 INGEST_REPORT_SQL = "WITH " + RAW_BARS_OF_LATEST_RUN_CTES + """,
 items AS (
     SELECT DISTINCT trim(x, ' ') AS symbol
@@ -171,7 +171,7 @@ SELECT NULL, CAST((SELECT count(*) FROM raw) AS BIGINT),
        CAST((SELECT coalesce(sum(attempts), 0) FROM tries) AS BIGINT), 'total'
 """
 
-# Reference SQL: every run's raw bars tagged with the run.
+# Expected-result SQL: every run's raw bars tagged with the run.
 RAW_BACKFILL_SQL = """
 SELECT q.run_id, q.symbol, CAST(q.bar_ts AS DATE) AS date,
        CASE WHEN (lower(CAST(q.open AS VARCHAR)) LIKE '%nan%') THEN NULL ELSE q.open END AS open,

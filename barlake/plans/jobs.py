@@ -640,7 +640,7 @@ def copy_layer(spark: SparkSession, source_dir: str, run_id: int | None = None,
     return wh.copy_layer(source_layer, target_layer)
 
 
-# -- reference SQL --------------------------------------------------------------
+# -- expected-result SQL -----------------------------------------------------------
 # DuckDB SQL over the landing tables registered as views under their names,
 # stating what the jobs above return for the latest run. Tests compare each
 # job with its statement.

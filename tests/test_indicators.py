@@ -90,7 +90,7 @@ def test_rising_falling_flat_and_thresholds(spark):
 
 
 def naive_indicators(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Row-by-row reference: sort each symbol in bar order and compute the
+    """Row-by-row computation: sort each symbol in bar order and compute the
     windows with pandas rolling means."""
     out = []
     for _, g in pdf.sort_values(["symbol", "date", "close", "open", "high", "low", "volume"]).groupby("symbol"):

@@ -1,4 +1,4 @@
-"""Each job against its reference SQL, run by DuckDB over the same tables."""
+"""Each job against its expected-result SQL, run by DuckDB over the same tables."""
 
 import duckdb
 import pytest
@@ -57,7 +57,7 @@ def duck(folder: str):
 
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(JOBS))
-def test_job_matches_reference_sql(spark, sf, name):
+def test_job_matches_expected_sql(spark, sf, name):
     folder = data_dir(sf)
     got = [tuple(r) for r in JOBS[name](spark, folder).collect()]
     want = duck(folder).execute(ORACLE_SQL[name]).fetchall()

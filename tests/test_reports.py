@@ -1,4 +1,4 @@
-"""Newest rows, episodes and the true EMA against brute-force references."""
+"""Newest rows, episodes and the true EMA against brute-force computations."""
 
 import datetime as dt
 import random
