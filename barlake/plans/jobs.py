@@ -25,7 +25,7 @@ from barlake.operators.ordered import COPY, expand_copies, position
 from barlake.operators.staging import rejected_bars as rejected_rows
 from barlake.operators.staging import staged_bars as stage
 from barlake.plans import ingest as ing
-from barlake.plans.ingest import INGEST_REPORT_SQL, INGEST_RUN_SQL, RAW_BACKFILL_SQL, RAW_BARS_OF_LATEST_RUN_CTES
+from barlake.plans.ingest import RAW_BARS_OF_LATEST_RUN_CTES
 from barlake.plans import refresh as rf
 from barlake.plans.tables import Warehouse
 from barlake.schemas import INDICATOR_COLUMNS, PRICE_HISTORY_COLUMNS, RAW_COLUMNS

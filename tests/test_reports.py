@@ -3,8 +3,6 @@
 import datetime as dt
 import random
 
-import pytest
-
 from barlake.operators import signals, studies
 from barlake.operators.indicators import indicator_compact, technical_indicators
 from barlake.operators.staging import staged_bars
