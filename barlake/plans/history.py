@@ -161,6 +161,11 @@ class VersionedTable:
         self._commit(HistoryState(st.root, [merge_id], st.open_merge, st.last_merge_ts))
         return self.read()
 
+    def compact(self) -> DataFrame:
+        """Rewrite every closed version into one batch, so a long-lived
+        history reads one folder of closed versions; rows are unchanged."""
+        return self.rewrite_closed(F.lit(True))
+
     def drop(self) -> None:
         """Drop the published history; the next merge starts a new baseline.
         Files stay where they are."""

@@ -110,3 +110,12 @@ def test_signal_history_closes_neutral_rows(spark):
         table.merge(spark.createDataFrame(r, schema), ts)
     v = versions(table.read())["X"]
     assert len(v) == 2 and all(to is not None for _, to in v)
+
+
+def test_compaction_keeps_every_version(spark):
+    wh, table = merged(spark)
+    before = sorted(tuple(r) for r in table.read().collect())
+    assert len(table.state().merges) == 3
+    table.compact()
+    assert len(table.state().merges) == 1
+    assert sorted(tuple(r) for r in table.read().collect()) == before
