@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from typing import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barlake.functions.bars import run_timestamp
@@ -131,3 +131,49 @@ def history_changes(history: DataFrame, key: Sequence[str] = ("symbol", "date"))
         .otherwise(F.lit("delete"))
     )
     return g.select(*key, "t", change.alias("change"), "old_close", "new_close")
+
+
+def rebuild_versions(
+    sources: DataFrame,
+    runs: DataFrame,
+    key: Sequence[str],
+    tracked: Sequence[str],
+) -> DataFrame:
+    """The history that merging the sources of many runs in order would give,
+    computed in one pass.
+
+    ``sources`` holds one row per key and run (column ``run_id``); ``runs``
+    holds ``run_id, run_ts, ordinal`` for every merged run, ``ordinal``
+    counting 1, 2, ... in run order. Per key, a version starts at a run where
+    the key is present and either was absent from the previous run or its
+    tracked columns differ from the previous run's (NULL equals NULL); it
+    ends (``valid_to``) at the first later run where the key is absent or
+    changed. Each key's window holds at most one row per run.
+    """
+    r = F.broadcast(runs.select("run_id", F.col("run_ts").alias("_ts"), F.col("ordinal").alias("_ord")))
+    s = sources.join(r, "run_id")
+    w = Window.partitionBy(*key).orderBy("_ord")
+    prev_ord = F.lag("_ord").over(w)
+    same = None
+    for c in tracked:
+        e = F.col(c).eqNullSafe(F.lag(c).over(w))
+        same = e if same is None else same & e
+    start = prev_ord.isNull() | (prev_ord != F.col("_ord") - F.lit(1)) | ~same
+    s = s.withColumn("_start", start.cast("int"))
+    s = s.withColumn("_version", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    values = [c for c in sources.columns if c not in (*key, "run_id")]
+    per = s.groupBy(*key, "_version").agg(
+        F.min_by(F.struct(*values, F.col("_ts")), F.col("_ord")).alias("_first"),
+        F.max("_ord").alias("_last"),
+    )
+    ends = F.broadcast(runs.select((F.col("ordinal") - F.lit(1)).alias("_last"), F.col("run_ts").alias("valid_to")))
+    out = per.join(ends, "_last", "left")
+    valid_from = F.col("_first._ts")
+    return out.select(
+        *key,
+        *[F.col(f"_first.{c}").alias(c) for c in values],
+        version_id(key, valid_from).alias("scd_id"),
+        valid_from.alias("updated_at"),
+        valid_from.alias("valid_from"),
+        F.col("valid_to").cast("timestamp_ntz").alias("valid_to"),
+    )

@@ -143,6 +143,23 @@ class VersionedTable:
         self._commit(new)
         return self.read()
 
+    def replace(self, versions: DataFrame, last_merge_ts: str) -> DataFrame:
+        """Publish a complete set of versions (for example a rebuild over
+        many runs) as the new history, all or nothing."""
+        st = self._new_state()
+        merge_id = (uuid.uuid4().int >> 72) or 1
+        state = F.when(F.col("valid_to").isNull(), F.lit(OPEN)).otherwise(F.lit(CLOSED))
+        (
+            versions.select(*self.columns)
+            .withColumn(STATE, state)
+            .withColumn("merge", F.lit(merge_id))
+            .write.mode("append")
+            .partitionBy("merge", STATE)
+            .parquet(f"{st.root}/merges")
+        )
+        self._commit(HistoryState(st.root, [merge_id], merge_id, last_merge_ts))
+        return self.read()
+
     def rewrite_closed(self, keep_condition) -> DataFrame:
         """Rewrite the closed versions, keeping those matching
         ``keep_condition``; open versions stay as they are."""

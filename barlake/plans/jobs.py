@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from barlake.functions.bars import clean_bar_condition, daily_range, daily_return_pct, nan_to_null, run_timestamp
 from barlake.operators import indicators as ind
 from barlake.operators import quality, signals, studies
-from barlake.operators.history import history_changes
+from barlake.operators.history import history_changes, rebuild_versions
 from barlake.operators.indicators import INDICATOR_CTES
 from barlake.operators.staging import REJECTED_CTE, STAGED_CTE
 from barlake.operators.ordered import COPY, expand_copies, position
@@ -389,8 +389,9 @@ def staged_of_runs(landing: Landing, run_ids: list[int]) -> DataFrame:
 
 
 def _merge_runs(table, landing: Landing, upto: int, source_of) -> None:
-    """Merge runs 1..upto in order. All runs' sources are computed in one
-    pass and written once, partitioned by run; each merge reads its run."""
+    """Merge runs 1..upto in order, one merge per run (the daily path). All
+    runs' sources are computed in one pass and written once, partitioned by
+    run; each merge reads its run."""
     runs = [r for r in landing.runs() if r.run_id <= upto]
     if not runs:
         return
@@ -406,6 +407,22 @@ def _merge_runs(table, landing: Landing, upto: int, source_of) -> None:
         table.merge(src, r.run_ts)
 
 
+def _rebuild_runs(table, landing: Landing, upto: int, source_of) -> None:
+    """Build the history of runs 1..upto in one pass (same result as merging
+    them in order): the versions are islands of consecutive runs in which a
+    key is present with unchanged tracked columns."""
+    runs = [r for r in landing.runs() if r.run_id <= upto]
+    if not runs:
+        return
+    spark = table.spark
+    run_rows = [(r.run_id, r.run_ts, i + 1) for i, r in enumerate(runs)]
+    runs_df = spark.createDataFrame(run_rows, "run_id bigint, run_ts string, ordinal int").select(
+        "run_id", F.col("run_ts").cast("timestamp_ntz").alias("run_ts"), "ordinal"
+    )
+    sources = source_of(staged_of_runs(landing, [r.run_id for r in runs]))
+    table.replace(rebuild_versions(sources, runs_df, table.key, table.tracked), runs[-1].run_ts)
+
+
 def _price_sources(staged: DataFrame) -> DataFrame:
     return rf.price_history_source(staged, by=("run_id",))
 
@@ -416,11 +433,13 @@ def _signal_sources(staged: DataFrame) -> DataFrame:
 
 
 def build_price_history(spark: SparkSession, source_dir: str, run_id: int | None = None,
-                        warehouse: Warehouse | None = None) -> Warehouse:
-    """Merge the staged bars of runs 1..R in run order into a price history."""
+                        warehouse: Warehouse | None = None, sequential: bool = False) -> Warehouse:
+    """The price history after merging the staged bars of runs 1..R in run
+    order: rebuilt in one pass, or with ``sequential`` one merge per run."""
     landing, run = _ctx(spark, source_dir, run_id)
     wh = _wh(spark, warehouse)
-    _merge_runs(rf.price_history_table(wh), landing, run.run_id, _price_sources)
+    build = _merge_runs if sequential else _rebuild_runs
+    build(rf.price_history_table(wh), landing, run.run_id, _price_sources)
     return wh
 
 
@@ -432,7 +451,7 @@ def price_history(spark: SparkSession, source_dir: str, run_id: int | None = Non
 def rsi_signal_history(spark: SparkSession, source_dir: str, run_id: int | None = None) -> DataFrame:
     landing, run = _ctx(spark, source_dir, run_id)
     table = rf.signal_history_table(Warehouse.fresh(spark))
-    _merge_runs(table, landing, run.run_id, _signal_sources)
+    _rebuild_runs(table, landing, run.run_id, _signal_sources)
     return table.read()
 
 
@@ -583,15 +602,21 @@ def run_refresh(wh: Warehouse, landing: Landing, run: RunInfo) -> DataFrame:
 
 def refresh_run(spark: SparkSession, source_dir: str, run_id: int | None = None,
                 warehouse: Warehouse | None = None) -> DataFrame:
-    """Refreshes for runs 1..R in order (each after its own ingest); returns run R's check report."""
+    """The transform job for run R after the refreshes of runs 1..R-1;
+    returns run R's check report.
+
+    The earlier refreshes matter only through the histories they left (every
+    other table is rebuilt whole by run R), so those histories are rebuilt in
+    one pass over runs 1..R-1 and then run R is ingested and refreshed, which
+    merges it into both histories.
+    """
     landing, run = _ctx(spark, source_dir, run_id)
     wh = _wh(spark, warehouse)
-    report = None
-    for r in landing.runs():
-        if r.run_id > run.run_id:
-            break
-        report = run_refresh(wh, landing, r)
-    return report
+    earlier = [r.run_id for r in landing.runs() if r.run_id < run.run_id]
+    if earlier:
+        _rebuild_runs(rf.price_history_table(wh), landing, earlier[-1], _price_sources)
+        _rebuild_runs(rf.signal_history_table(wh), landing, earlier[-1], _signal_sources)
+    return run_refresh(wh, landing, run)
 
 
 PUBLISHED_MODELS = (

@@ -73,3 +73,18 @@ def test_refresh_stops_on_empty_raw(spark):
     with pytest.raises(EmptyTableError):
         rf.refresh(wh, "2026-03-02 18:00:00")
     assert not wh.exists(*rf.STAGING)
+
+
+def test_refresh_run_equals_consecutive_refreshes(spark):
+    from barlake.plans import jobs
+    from tests.compare import assert_same_bag
+
+    folder = data_dir("sf0.001")
+    landing = Landing(spark, folder)
+    step = Warehouse.fresh(spark, "steps")
+    for r in landing.runs():
+        jobs.run_refresh(step, landing, r)
+    once = Warehouse.fresh(spark, "once")
+    jobs.refresh_run(spark, folder, warehouse=once)
+    for table in (rf.PRICE_SNAPSHOT, rf.SIGNAL_SNAPSHOT, rf.INDICATORS, rf.CHECKS):
+        assert_same_bag([tuple(r) for r in step.read(*table).collect()], [tuple(r) for r in once.read(*table).collect()])

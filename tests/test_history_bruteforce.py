@@ -45,3 +45,29 @@ def test_price_history_matches_python_merge(spark, sf):
     got = jobs.price_history(spark, folder)
     assert got.select("scd_id").distinct().count() == got.count()
     assert_same_bag([tuple(r) for r in got.select(*cols).collect()], [tuple(v[c] for c in cols) for v in want])
+
+
+def test_one_pass_rebuild_equals_sequential_merges(spark):
+    folder = data_dir("odd")
+    cols = ["symbol", "date", "open", "high", "low", "close", "volume", "daily_range", "daily_return_pct",
+            "loaded_at", "scd_id", "updated_at", "valid_from", "valid_to"]
+    a = jobs.build_price_history(spark, folder)
+    b = jobs.build_price_history(spark, folder, sequential=True)
+    from barlake.plans import refresh as rf
+
+    ra = [tuple(r) for r in rf.price_history_table(a).read().select(*cols).collect()]
+    rb = [tuple(r) for r in rf.price_history_table(b).read().select(*cols).collect()]
+    assert_same_bag(ra, rb)
+
+
+def test_signal_history_rebuild_equals_sequential_merges(spark):
+    from barlake.plans import refresh as rf
+    from barlake.plans.tables import Warehouse
+
+    landing = Landing(spark, data_dir("odd"))
+    a = rf.signal_history_table(Warehouse.fresh(spark, "sa"))
+    b = rf.signal_history_table(Warehouse.fresh(spark, "sb"))
+    last = landing.runs()[-1].run_id
+    jobs._rebuild_runs(a, landing, last, jobs._signal_sources)
+    jobs._merge_runs(b, landing, last, jobs._signal_sources)
+    assert_same_bag([tuple(r) for r in a.read().collect()], [tuple(r) for r in b.read().collect()])
