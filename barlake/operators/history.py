@@ -100,37 +100,46 @@ def merge_versions(
     return j.select(F.explode(rows).alias("v")).select("v.*")
 
 
-def history_changes(history: DataFrame, key: Sequence[str] = ("symbol", "date")) -> DataFrame:
+def history_changes(
+    history: DataFrame, key: Sequence[str] = ("symbol", "date"), values: Sequence[str] = ("close",)
+) -> DataFrame:
     """Per merge time and key, what the merge did: 'insert' (a version opened
     with none closed), 'update' (one closed and one opened) or 'delete' (one
-    closed, none opened), with the closed and the new version's close.
+    closed, none opened), with ``old_<v>`` and ``new_<v>`` for each column in
+    ``values`` taken from the closed and the new version.
 
     Derived from the history alone: every version contributes an 'opened'
     event at ``valid_from`` and, once closed, a 'closed' event at ``valid_to``.
     """
+    types = dict(history.dtypes)
+    nulls = {v: F.lit(None).cast(types[v]) for v in values}
     opened = F.struct(
         F.col("valid_from").alias("t"), F.lit(True).alias("opened"),
-        F.lit(None).cast("double").alias("old"), F.col("close").alias("new"),
+        *[nulls[v].alias(f"old_{v}") for v in values], *[F.col(v).alias(f"new_{v}") for v in values],
     )
     closed = F.struct(
         F.col("valid_to").alias("t"), F.lit(False).alias("opened"),
-        F.col("close").alias("old"), F.lit(None).cast("double").alias("new"),
+        *[F.col(v).alias(f"old_{v}") for v in values], *[nulls[v].alias(f"new_{v}") for v in values],
     )
     ev = history.select(
         *key, F.explode(F.array(opened, F.when(F.col("valid_to").isNotNull(), closed))).alias("e")
     ).filter(F.col("e").isNotNull())
+    pick_old = F.max_by(F.struct(*[F.col(f"e.old_{v}").alias(v) for v in values]), ~F.col("e.opened"))
+    pick_new = F.max_by(F.struct(*[F.col(f"e.new_{v}").alias(v) for v in values]), F.col("e.opened"))
     g = ev.groupBy(*key, F.col("e.t").alias("t")).agg(
         F.max(~F.col("e.opened")).alias("_closed"),
         F.max(F.col("e.opened")).alias("_opened"),
-        F.max("e.old").alias("old_close"),
-        F.max("e.new").alias("new_close"),
+        pick_old.alias("_old"),
+        pick_new.alias("_new"),
     )
     change = (
         F.when(F.col("_closed") & F.col("_opened"), F.lit("update"))
         .when(F.col("_opened"), F.lit("insert"))
         .otherwise(F.lit("delete"))
     )
-    return g.select(*key, "t", change.alias("change"), "old_close", "new_close")
+    old_vals = [F.when(F.col("_closed"), F.col(f"_old.{v}")).alias(f"old_{v}") for v in values]
+    new_vals = [F.when(F.col("_opened"), F.col(f"_new.{v}")).alias(f"new_{v}") for v in values]
+    return g.select(*key, "t", change.alias("change"), *old_vals, *new_vals)
 
 
 def rebuild_versions(

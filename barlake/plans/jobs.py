@@ -466,6 +466,20 @@ def bar_changes(spark: SparkSession, source_dir: str, run_id: int | None = None)
     )
 
 
+def signal_changes(spark: SparkSession, source_dir: str, run_id: int | None = None) -> DataFrame:
+    """Per run and symbol-day, how the RSI signal history changed: a signal
+    that appeared ('insert'), moved to another RSI value or label ('update')
+    or stopped being extreme ('delete'), with the old and new RSI and label."""
+    landing = Landing(spark, source_dir)
+    hist = rsi_signal_history(spark, source_dir, run_id)
+    runs = landing.load_runs.select("run_id", F.col("run_ts").alias("t"))
+    # load_runs holds one row per scheduled run: a small, fixed-size side.
+    changes = history_changes(hist, values=("rsi_14", "rsi_signal"))
+    return changes.join(F.broadcast(runs), "t").select(
+        "run_id", "symbol", "date", "change", "old_rsi_14", "new_rsi_14", "old_rsi_signal", "new_rsi_signal"
+    )
+
+
 def history_current(spark: SparkSession, source_dir: str, run_id: int | None = None,
                     symbol: str | None = None) -> DataFrame:
     h = price_history(spark, source_dir, run_id).filter(F.col("valid_to").isNull())

@@ -119,3 +119,18 @@ def test_compaction_keeps_every_version(spark):
     table.compact()
     assert len(table.state().merges) == 1
     assert sorted(tuple(r) for r in table.read().collect()) == before
+
+
+def test_signal_changes_over_three_runs(spark):
+    wh = Warehouse.fresh(spark, "sigc")
+    table = rf.signal_history_table(wh)
+    schema = "symbol string, date date, close double, price_change double, rsi_14 double, rsi_signal string"
+    rows = {T1: [("X", DAY, 10.0, 1.0, 75.0, "Overbought")], T2: [("X", DAY, 10.0, 1.0, 80.0, "Overbought")], T3: []}
+    for ts, r in rows.items():
+        table.merge(spark.createDataFrame(r, schema), ts)
+    ch = {str(r.t): r for r in history_changes(table.read(), values=("rsi_14", "rsi_signal")).collect()}
+    assert (ch[T1].change, ch[T1].old_rsi_14, ch[T1].new_rsi_14) == ("insert", None, 75.0)
+    assert (ch[T2].change, ch[T2].old_rsi_14, ch[T2].new_rsi_14) == ("update", 75.0, 80.0)
+    assert (ch[T3].change, ch[T3].old_rsi_14, ch[T3].new_rsi_signal) == ("delete", 80.0, None)
+    closes = {(str(r.t), r.symbol): (r.old_close, r.new_close) for r in history_changes(merged(spark)[1].read()).collect()}
+    assert closes[(T3, "A")] == (195.0, 195.5) and closes[(T2, "C")] == (20.0, None)
