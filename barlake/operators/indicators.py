@@ -62,6 +62,21 @@ def add_indicator_windows(df: DataFrame, w: WindowSpec) -> DataFrame:
     )
 
 
+def steady_indicators(df: DataFrame) -> DataFrame:
+    """Indicator values of a bar whose every frame holds only copies of
+    itself: each mean is its own close (volume), the change is 0, so the
+    RSI is 100 and MACD 0."""
+    return df.select(
+        "*",
+        *[F.col("close").alias(f"sma_{n}") for n in SMA_LENGTHS],
+        *[F.col("close").alias(f"ema_{n}") for n in EMA_LENGTHS],
+        F.col("volume").alias(f"avg_volume_{VOLUME_MEAN_LENGTH}"),
+        F.lit(0.0).alias("price_change"),
+        F.lit(0.0).alias("macd"),
+        F.lit(100.0).alias("rsi_14"),
+    )
+
+
 def indicator_compact(staged: DataFrame, extra=None, by: tuple[str, ...] = ()) -> DataFrame:
     """Indicators over collapsed bars: one row per distinct result, with
     ``_copy`` (position among equal rows) and ``_reps`` (rows it stands for).
@@ -74,7 +89,10 @@ def indicator_compact(staged: DataFrame, extra=None, by: tuple[str, ...] = ()) -
         return extra(out, w) if extra is not None else out
 
     cols = [*by, *STAGED_COLUMNS]
-    return windowed_compact(staged.select(*cols), add, INDICATOR_REACH, partition=(*by, "symbol"), keep_position=True)
+    return windowed_compact(
+        staged.select(*cols), add, INDICATOR_REACH, partition=(*by, "symbol"), keep_position=True,
+        steady=steady_indicators if extra is None else None,
+    )
 
 
 def indicator_frame(staged: DataFrame) -> DataFrame:

@@ -16,6 +16,13 @@ equal those of copy number ``reach``. That copy carries the number of rows
 it stands for in ``_reps``, and ``expand_copies`` restores one output row per
 input row. The result is exactly what the plain window gives, with the work
 per symbol bounded by its number of *distinct* bars.
+
+When the caller can state those middle copies' values directly (``steady``:
+every mean over identical rows is the row's own value, a change is 0), the
+middle copies skip the window altogether: they come from the collapsed rows,
+which are spread over tasks by their full bar value, and are expanded in
+chunks that are redistributed over tasks. No task then produces more than a
+bounded number of any symbol's rows.
 """
 
 from __future__ import annotations
@@ -50,6 +57,7 @@ def windowed_compact(
     partition: Sequence[str] = ("symbol",),
     order: Sequence[str] = BAR_ORDER,
     keep_position: bool = False,
+    steady: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Apply ``add_columns(df, w)`` in bar order; return one row per distinct
     result with the number of input rows it stands for in ``_reps``.
@@ -70,11 +78,20 @@ def windowed_compact(
         _COPY, F.explode(F.sequence(F.lit(1).cast("long"), F.least(F.col(_COPIES), F.lit(cap).cast("long"))))
     )
     out = add_columns(capped, bar_window(partition, order))
-    reps = (
-        F.when((F.col(_COPY) == F.lit(reach)) & (F.col(_COPIES) > F.lit(cap)), F.col(_COPIES) - F.lit(cap - 1))
-        .otherwise(F.lit(1).cast("long"))
-    )
-    out = out.withColumn(REPS, reps).drop(_COPIES)
+    if steady is None:
+        reps = (
+            F.when((F.col(_COPY) == F.lit(reach)) & (F.col(_COPIES) > F.lit(cap)), F.col(_COPIES) - F.lit(cap - 1))
+            .otherwise(F.lit(1).cast("long"))
+        )
+        out = out.withColumn(REPS, reps).drop(_COPIES)
+    else:
+        # Middle copies: stated directly from the collapsed rows; they sort
+        # with copy number ``reach``, whose values they share.
+        middle = steady(
+            collapsed.filter(F.col(_COPIES) > F.lit(cap)).withColumn(_COPY, F.lit(reach).cast("long"))
+        ).withColumn(REPS, F.col(_COPIES) - F.lit(cap))
+        out = out.withColumn(REPS, F.lit(1).cast("long")).drop(_COPIES)
+        out = out.unionByName(middle.select(*out.columns))
     return out if keep_position else out.drop(_COPY)
 
 
@@ -83,12 +100,7 @@ def windowed_compact(
 EXPAND_CHUNK = 4096
 
 
-def expand_copies(compact: DataFrame) -> DataFrame:
-    """One row per input row again: each compact row repeated ``_reps`` times.
-
-    Two generator steps, each over a bounded array: first one row per chunk
-    of ``EXPAND_CHUNK`` copies, then the copies of each chunk.
-    """
+def _expand_in_place(compact: DataFrame) -> DataFrame:
     reps = F.col(REPS)
     chunk = F.lit(EXPAND_CHUNK).cast("long")
     n_chunks = F.floor((reps + chunk - F.lit(1)) / chunk).cast("long")
@@ -97,15 +109,52 @@ def expand_copies(compact: DataFrame) -> DataFrame:
     return chunked.withColumn(REPS, F.explode(F.array_repeat(F.lit(True), size))).drop(REPS, "_chunk")
 
 
+def _expand_spread(heavy: DataFrame) -> DataFrame:
+    """Rows standing for many copies: one descriptor row per chunk of copies,
+    redistributed over tasks (only descriptors move), then expanded."""
+    reps = F.col(REPS)
+    chunk = F.lit(EXPAND_CHUNK).cast("long")
+    n_chunks = F.floor((reps + chunk - F.lit(1)) / chunk).cast("long")
+    chunked = heavy.withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("long"), n_chunks - F.lit(1))))
+    chunked = chunked.withColumn(REPS, F.least(chunk, reps - F.col("_chunk") * chunk))
+    spread = chunked.repartition(F.xxhash64(*[F.col(c) for c in heavy.columns if c != REPS], F.col("_chunk")))
+    return spread.withColumn(REPS, F.explode(F.array_repeat(F.lit(True), F.col(REPS).cast("int")))).drop(
+        REPS, "_chunk"
+    )
+
+
+def expand_copies(compact: DataFrame) -> DataFrame:
+    """One row per input row again: each compact row repeated ``_reps`` times.
+
+    Rows standing for at most ``EXPAND_CHUNK`` copies expand where they are;
+    larger ones are cut into chunks that are spread over tasks first. Best
+    applied to stored compact rows, since the two parts each read the input.
+    """
+    light = compact.filter(F.col(REPS) <= F.lit(EXPAND_CHUNK))
+    heavy = compact.filter(F.col(REPS) > F.lit(EXPAND_CHUNK))
+    return _expand_in_place(light).unionByName(_expand_spread(heavy))
+
+
 def windowed(
     bars: DataFrame,
     add_columns: Callable[[DataFrame, WindowSpec], DataFrame],
     reach: int,
     partition: Sequence[str] = ("symbol",),
     order: Sequence[str] = BAR_ORDER,
+    steady: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
-    """``windowed_compact`` followed by ``expand_copies``."""
-    return expand_copies(windowed_compact(bars, add_columns, reach, partition, order))
+    """``windowed_compact`` with one row per input row.
+
+    With ``steady``, the window's rows each stand for one input row and only
+    the middle copies need expanding, which happens spread over tasks.
+    Without it, the compact rows expand where they are.
+    """
+    compact = windowed_compact(bars, add_columns, reach, partition, order, steady=steady)
+    if steady is None:
+        return _expand_in_place(compact)
+    one = compact.filter(F.col(REPS) == F.lit(1)).drop(REPS)
+    many = compact.filter(F.col(REPS) > F.lit(1))
+    return one.unionByName(_expand_spread(many))
 
 
 def position(order: Sequence[str] = BAR_ORDER):

@@ -41,7 +41,10 @@ def bollinger_bands(staged: DataFrame, n: int = BAND_LENGTH, k: float = BAND_WID
             "*", F.avg("close").over(f).alias("bb_middle"), F.stddev_pop("close").over(f).alias("_sd")
         )
 
-    out = windowed(staged.select(*RAW_COLUMNS), add, n)
+    def steady(df):
+        return df.select("*", F.col("close").alias("bb_middle"), F.lit(0.0).alias("_sd"))
+
+    out = windowed(staged.select(*RAW_COLUMNS), add, n, steady=steady)
     return out.select(
         "symbol", "date", "close", "bb_middle",
         (F.col("bb_middle") + F.lit(k) * F.col("_sd")).alias("bb_upper"),
@@ -60,7 +63,10 @@ def vwap(staged: DataFrame, n: int = VWAP_LENGTH) -> DataFrame:
             F.sum("volume").over(f).alias("_v"),
         )
 
-    out = windowed(staged.select(*RAW_COLUMNS), add, n)
+    def steady(df):
+        return df.select("*", (F.col("close") * F.col("volume")).alias("_pv"), F.col("volume").alias("_v"))
+
+    out = windowed(staged.select(*RAW_COLUMNS), add, n, steady=steady)
     return out.select(
         "symbol", "date", "close", "volume",
         F.try_divide(F.col("_pv"), F.nullif(F.col("_v"), F.lit(0.0))).alias(f"vwap_{n}"),
@@ -76,7 +82,10 @@ def support_resistance(staged: DataFrame, n: int = LEVEL_LENGTH) -> DataFrame:
             "*", F.min("low").over(f).alias(f"support_{n}"), F.max("high").over(f).alias(f"resistance_{n}")
         )
 
-    out = windowed(staged.select(*RAW_COLUMNS), add, n)
+    def steady(df):
+        return df.select("*", F.col("low").alias(f"support_{n}"), F.col("high").alias(f"resistance_{n}"))
+
+    out = windowed(staged.select(*RAW_COLUMNS), add, n, steady=steady)
     return out.select("symbol", "date", "low", "high", f"support_{n}", f"resistance_{n}")
 
 

@@ -14,7 +14,8 @@ from typing import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barlake.schemas import RAW_COLUMNS, RAW_SYMBOL_MAX_LENGTH
+from barlake.operators.relational import conform_columns
+from barlake.schemas import RAW_BARS, RAW_COLUMNS, RAW_SYMBOL_MAX_LENGTH
 from barlake.sources.landing import Landing
 from barlake.sources.quotes import delivered_frames, normalized_columns, raw_bars
 from barlake.sources.universe import symbol_universe
@@ -52,11 +53,7 @@ def enforce_raw_schema(bars: DataFrame) -> DataFrame:
         F.length(sym) > RAW_SYMBOL_MAX_LENGTH,
         F.raise_error(F.concat(F.lit("symbol longer than 10 characters: "), sym)),
     ).otherwise(sym)
-    return bars.select(
-        checked.cast("string").alias("symbol"),
-        F.col("date").cast("date"),
-        *[F.col(c).cast("double") for c in ("open", "high", "low", "close", "volume")],
-    ).select(*RAW_COLUMNS)
+    return conform_columns(bars.withColumn("symbol", checked), RAW_BARS)
 
 
 def load_raw(warehouse: Warehouse, bars: DataFrame, allow_empty: bool = False) -> DataFrame:

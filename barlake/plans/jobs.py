@@ -22,6 +22,7 @@ from barlake.operators.history import history_changes, rebuild_versions
 from barlake.operators.indicators import INDICATOR_CTES
 from barlake.operators.staging import REJECTED_CTE, STAGED_CTE
 from barlake.operators.ordered import COPY, expand_copies, position
+from barlake.operators.relational import rows_equal, union_all
 from barlake.operators.staging import rejected_bars as rejected_rows
 from barlake.operators.staging import staged_bars as stage
 from barlake.plans import ingest as ing
@@ -179,7 +180,7 @@ def rejected_bars(spark: SparkSession, source_dir: str, run_id: int | None = Non
 def symbol_bars(spark: SparkSession, source_dir: str, run_id: int | None = None,
                 symbol: str = BENCHMARK_SYMBOL) -> DataFrame:
     landing, run = _ctx(spark, source_dir, run_id)
-    return staged_of_run(landing, run).filter(F.col("symbol") == F.lit(symbol))
+    return rows_equal(staged_of_run(landing, run), "symbol", symbol)
 
 
 def moving_averages(spark: SparkSession, source_dir: str, run_id: int | None = None) -> DataFrame:
@@ -655,10 +656,7 @@ def publish_layers(spark: SparkSession, source_dir: str, run_id: int | None = No
         )
         for layer, name, kind in PUBLISHED_MODELS
     ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return union_all(*parts)
 
 
 def staging_view(spark: SparkSession, source_dir: str, run_id: int | None = None) -> DataFrame:

@@ -27,6 +27,7 @@ from barlake.operators.quality import (
     primary_key_report,
     require_rows,
 )
+from barlake.operators.relational import union_all
 from barlake.operators.signals import signal_source
 from barlake.operators.staging import STAGING_VIEW_SQL
 from barlake.functions.bars import rsi_label, run_timestamp, trend_label, volume_label
@@ -100,7 +101,7 @@ def check_suite(raw: DataFrame, staged: DataFrame, table_name: str | None = None
         not_null_report(staged, staged_name, NOT_NULL[staged_name]),
         primary_key_report(raw, PRIMARY_KEY_TABLE),
     ]
-    report = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    report = union_all(*parts)
     if table_name is not None:
         report = report.filter(F.col("table_name") == F.lit(table_name))
     return report

@@ -115,7 +115,7 @@ def test_heavy_repeats_match_plain_windows(spark):
     rows = []
     for d in range(30):
         c = 100 + rnd.randint(-20, 20) / 4
-        copies = 450 if d % 3 == 0 else rnd.randint(1, 3)
+        copies = 5000 if d % 3 == 0 else rnd.randint(1, 3)
         rows += [("HOT", d, c, c + 1, c - 1, c, 1000.0)] * copies
         c2 = 50 + rnd.randint(-8, 8) / 4
         rows.append(("COLD", d, c2, c2 + 1, c2 - 1, c2, 10.0 + d))
@@ -131,3 +131,30 @@ def test_heavy_repeats_match_plain_windows(spark):
             assert a == b, (sym, c)
     r = rsi_op(staged, TS)
     assert r.count() == len(rows)
+
+
+def test_studies_with_heavy_repeats_match_plain_windows(spark):
+    """Bands, VWAP and levels over a bar repeated far beyond the frame length."""
+    from barlake.operators import studies
+
+    rows = []
+    for d in range(12):
+        c = 40 + (d % 5) / 4
+        rows += [("HOT", d, c, c + 1, c - 1, c, 0.0 if d == 3 else 50.0)] * (130 if d % 2 else 1)
+    staged = staged_bars(bars(spark, rows), TS)
+    pdf = staged.toPandas().sort_values(["symbol", "date", "close", "open", "high", "low", "volume"])
+    want_mid = pdf.close.rolling(20, min_periods=1).mean()
+    want_sd = pdf.close.rolling(20, min_periods=1).std(ddof=0)
+    want_lo = pdf.low.rolling(20, min_periods=1).min()
+    pv = (pdf.close * pdf.volume).rolling(20, min_periods=1).sum()
+    v = pdf.volume.rolling(20, min_periods=1).sum()
+    want_vwap = [None if x == 0 else p / x for p, x in zip(pv, v)]
+    bb = studies.bollinger_bands(staged).toPandas()
+    assert sorted(bb.bb_middle.round(9)) == sorted(want_mid.round(9))
+    assert sorted((bb.bb_upper - bb.bb_middle).round(6)) == sorted((2 * want_sd).round(6))
+    sr = studies.support_resistance(staged).toPandas()
+    assert sorted(sr.support_20) == sorted(want_lo)
+    vw = studies.vwap(staged).toPandas()
+    assert sorted(round(x, 9) for x in vw.vwap_20 if x == x and x is not None) == sorted(
+        round(x, 9) for x in want_vwap if x is not None
+    )

@@ -1,5 +1,6 @@
-"""Plan shape of the indicator table: pushed-down scan filters, one shuffle
-to collapse equal bars and one on symbol, no join, no Python."""
+"""Plan shape of the indicator table: pushed-down scan filters, equal bars
+collapsed before the one shuffle on symbol, the windows computed once, no
+join, no Python."""
 
 import re
 
@@ -15,10 +16,12 @@ def test_indicator_plan(spark):
     df = jobs.technical_indicators(spark, data_dir("sf0.01"))
     plan = plan_text(df)
     shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
-    assert len(shuffles) == 2, plan
-    assert any(re.search(r"hashpartitioning\(symbol#\d+, \d+\)", s) for s in shuffles), shuffles
+    by_symbol = [s for s in shuffles if re.search(r"hashpartitioning\(symbol#\d+, \d+\)", s)]
+    assert len(by_symbol) == 1, shuffles
+    collapse = plan.index("hashpartitioning(symbol#") < plan.index("HashAggregate(keys=[symbol#")
     assert "SortMergeJoin" not in plan
     assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
+    assert collapse
     assert plan.count("Window [") == 2
     assert "PushedFilters: [IsNotNull(run_id), EqualTo(run_id," in plan
 
