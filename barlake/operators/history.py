@@ -41,12 +41,29 @@ def version_id(key: Sequence[str], valid_from: Column) -> Column:
     return F.md5(F.concat_ws("|", *parts, valid_from.cast("string")))
 
 
+def match_columns(key: Sequence[str]) -> list[str]:
+    """Names of the non-null columns that stand for a key in joins."""
+    return [n for i in range(len(key)) for n in (f"_key{i}", f"_null{i}")]
+
+
+def with_match_columns(df: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Add non-null stand-ins for the key columns (text value and NULL flag),
+    so plain equality on them is NULL-safe equality on the key and a table can
+    be bucketed on them."""
+    cols = {}
+    for i, k in enumerate(key):
+        cols[f"_key{i}"] = F.coalesce(F.col(k).cast("string"), F.lit(""))
+        cols[f"_null{i}"] = F.col(k).isNull()
+    return df.withColumns(cols)
+
+
 def merge_versions(
     open_versions: DataFrame,
     source: DataFrame,
     merge_ts: str,
     key: Sequence[str],
     tracked: Sequence[str],
+    match_on: Sequence[str] | None = None,
 ) -> DataFrame:
     """Merge one source (one row per key) into the open versions at ``merge_ts``.
 
@@ -54,14 +71,17 @@ def merge_versions(
     merge closes, each tagged in column ``state`` ('open' or 'closed'). Rows
     that were already closed are not read. One full outer join on the key,
     then a generator emits one or two rows per key, so the join runs once.
+    ``match_on`` names key stand-in columns present in both inputs (see
+    ``with_match_columns``); the join then uses plain equality on them, which
+    lets a side stored bucketed on them skip its shuffle.
     """
     t = run_timestamp(merge_ts)
     value_cols = [c for c in source.columns]
     o = open_versions.select(*[F.col(c).alias(f"o_{c}") for c in open_versions.columns], F.lit(True).alias("_in_o"))
     s = source.select(*[F.col(c).alias(f"s_{c}") for c in value_cols], F.lit(True).alias("_in_s"))
     cond = None
-    for k in key:
-        c = F.col(f"o_{k}").eqNullSafe(F.col(f"s_{k}"))
+    for k in key if match_on is None else match_on:
+        c = F.col(f"o_{k}").eqNullSafe(F.col(f"s_{k}")) if match_on is None else F.col(f"o_{k}") == F.col(f"s_{k}")
         cond = c if cond is None else cond & c
     j = o.join(s, cond, "full_outer")
     in_o = F.coalesce(F.col("_in_o"), F.lit(False))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barlake.functions.bars import OVERBOUGHT, OVERSOLD, rsi_label, trend_label, volume_label
+from barlake.operators.history import match_columns, with_match_columns
 from barlake.operators.ordered import BAR_ORDER, COPY, REPS, position
 
 EXTREMES = (OVERBOUGHT, OVERSOLD)
@@ -144,12 +145,19 @@ def returns_after_signal(compact_with_returns: DataFrame) -> DataFrame:
     return ext.groupBy("rsi_signal").agg(*aggs)
 
 
-def signal_source(compact: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+def signal_source(compact: DataFrame, by: tuple[str, ...] = (), matched: bool = False) -> DataFrame:
     """The signal history's source for one run: extreme RSI rows, one per
     ``(symbol, date)`` - the last such row in RSI order. ``by`` keeps
-    independent series (such as runs) apart."""
+    independent series (such as runs) apart; ``matched`` groups on the key's
+    stand-in columns so the rows come out partitioned like a bucketed
+    history."""
     ext = compact.withColumn("rsi_signal", rsi_label("rsi_14")).filter(F.col("rsi_signal").isin(*EXTREMES))
     keep = ["close", "price_change", "rsi_14", "rsi_signal"]
     order = F.struct(*[F.col(c) for c in BAR_ORDER if c != "date"], F.col(COPY))
+    if matched:
+        keys = match_columns(("symbol", "date"))
+        ext = with_match_columns(ext, ("symbol", "date"))
+        g = ext.groupBy(*by, *keys).agg(F.max_by(F.struct("symbol", "date", *keep), order).alias("_r"))
+        return g.select(*by, *[F.col(f"_r.{c}").alias(c) for c in ("symbol", "date", *keep)], *keys)
     g = ext.groupBy(*by, "symbol", "date").agg(F.max_by(F.struct(*keep), order).alias("_r"))
     return g.select(*by, "symbol", "date", *[F.col(f"_r.{c}").alias(c) for c in keep])

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from barlake.operators.history import CLOSED, OPEN, STATE, merge_versions
+from barlake.operators.history import CLOSED, OPEN, STATE, match_columns, merge_versions, with_match_columns
 from barlake.plans.tables import Warehouse, _q, layer_name
 
 _PROPS = ("barlake.root", "barlake.merges", "barlake.open", "barlake.last_merge_ts")
@@ -40,9 +40,15 @@ class HistoryState:
 
 class VersionedTable:
     """A type-2 history table ``layer.name`` keyed by ``key``, versioning rows
-    when any ``tracked`` column changes."""
+    when any ``tracked`` column changes.
 
-    def __init__(self, warehouse: Warehouse, layer: str, name: str, schema: StructType, key, tracked):
+    With ``buckets``, each merge's versions are also registered as a table
+    bucketed (and sorted) on the key, so the next merge reads its open
+    versions already partitioned by key and shuffles only the source.
+    """
+
+    def __init__(self, warehouse: Warehouse, layer: str, name: str, schema: StructType, key, tracked,
+                 buckets: int | None = None):
         self.wh = warehouse
         self.spark = warehouse.spark
         self.layer = layer_name(layer)
@@ -51,6 +57,7 @@ class VersionedTable:
         self.columns = [f.name for f in schema.fields]
         self.key = list(key)
         self.tracked = list(tracked)
+        self.buckets = buckets
 
     # -- state -----------------------------------------------------------
     def exists(self) -> bool:
@@ -115,9 +122,15 @@ class VersionedTable:
             return self.spark.createDataFrame([], self.schema)
         return self.wh.read(self.layer, self.name)
 
+    def _merge_table(self, merge_id: int) -> str:
+        return self.wh.qualified(self.layer, f"{self.name}__m{merge_id}")
+
     def open_versions(self, st: HistoryState | None) -> DataFrame:
         if st is None or st.open_merge is None:
             return self.spark.createDataFrame([], self.schema)
+        if self.buckets and self.wh.exists(self.layer, f"{self.name}__m{st.open_merge}"):
+            t = self.spark.table(self._merge_table(st.open_merge))
+            return t.filter(F.col(STATE) == F.lit(OPEN)).select(*self.columns, *match_columns(self.key))
         try:
             return self.spark.read.schema(self.schema).parquet(f"{st.root}/merges/merge={st.open_merge}/state={OPEN}")
         except AnalysisException:
@@ -125,20 +138,48 @@ class VersionedTable:
             return self.spark.createDataFrame([], self.schema)
 
     # -- writing ---------------------------------------------------------
+    def _write_merge(self, rows: DataFrame, st: HistoryState, merge_id: int) -> None:
+        """Write one merge's versions (with ``state``) under ``merges/merge=<id>``."""
+        if self.buckets:
+            self.wh.ensure_layer(self.layer)
+            keys = match_columns(self.key)
+            out = rows if all(k in rows.columns for k in keys) else with_match_columns(rows, self.key)
+            (
+                out.select(*self.columns, *keys, STATE)
+                .write.partitionBy(STATE)
+                .bucketBy(self.buckets, *keys)
+                .sortBy(*keys)
+                .option("path", f"{st.root}/merges/merge={merge_id}")
+                .saveAsTable(self._merge_table(merge_id))
+            )
+        else:
+            (
+                rows.select(*self.columns, STATE)
+                .withColumn("merge", F.lit(merge_id))
+                .write.mode("append")
+                .partitionBy("merge", STATE)
+                .parquet(f"{st.root}/merges")
+            )
+
     def merge(self, source: DataFrame, merge_ts: str) -> DataFrame:
         """Merge ``source`` (one row per key) at ``merge_ts`` and publish."""
         st = self.state() or self._new_state()
         if st.last_merge_ts and merge_ts < st.last_merge_ts:
             raise MergeOrderError(f"merge at {merge_ts} is earlier than the last merge at {st.last_merge_ts}")
-        merged = merge_versions(self.open_versions(st), source.select(*[c for c in self.columns if c in source.columns]),
-                                merge_ts, self.key, self.tracked)
+        keys = match_columns(self.key)
+        src = source.select(*[c for c in [*self.columns, *keys] if c in source.columns])
+        opened = self.open_versions(st)
+        if self.buckets:
+            if not all(k in opened.columns for k in keys):
+                opened = with_match_columns(opened, self.key)
+            if not all(k in src.columns for k in keys):
+                src = with_match_columns(src, self.key)
+            merged = merge_versions(opened, src, merge_ts, self.key, self.tracked, match_on=keys)
+        else:
+            merged = merge_versions(opened, src.select(*[c for c in self.columns if c in src.columns]),
+                                    merge_ts, self.key, self.tracked)
         merge_id = (uuid.uuid4().int >> 72) or 1
-        (
-            merged.withColumn("merge", F.lit(merge_id))
-            .write.mode("append")
-            .partitionBy("merge", STATE)
-            .parquet(f"{st.root}/merges")
-        )
+        self._write_merge(merged, st, merge_id)
         new = HistoryState(st.root, st.merges + [merge_id], merge_id, merge_ts)
         self._commit(new)
         return self.read()
@@ -149,14 +190,7 @@ class VersionedTable:
         st = self._new_state()
         merge_id = (uuid.uuid4().int >> 72) or 1
         state = F.when(F.col("valid_to").isNull(), F.lit(OPEN)).otherwise(F.lit(CLOSED))
-        (
-            versions.select(*self.columns)
-            .withColumn(STATE, state)
-            .withColumn("merge", F.lit(merge_id))
-            .write.mode("append")
-            .partitionBy("merge", STATE)
-            .parquet(f"{st.root}/merges")
-        )
+        self._write_merge(versions.select(*self.columns).withColumn(STATE, state), st, merge_id)
         self._commit(HistoryState(st.root, [merge_id], merge_id, last_merge_ts))
         return self.read()
 
@@ -168,13 +202,7 @@ class VersionedTable:
             return self.read()
         closed = self.read().filter(F.col("valid_to").isNotNull()).filter(keep_condition)
         merge_id = (uuid.uuid4().int >> 72) or 1
-        (
-            closed.withColumn(STATE, F.lit(CLOSED))
-            .withColumn("merge", F.lit(merge_id))
-            .write.mode("append")
-            .partitionBy("merge", STATE)
-            .parquet(f"{st.root}/merges")
-        )
+        self._write_merge(closed.withColumn(STATE, F.lit(CLOSED)), st, merge_id)
         self._commit(HistoryState(st.root, [merge_id], st.open_merge, st.last_merge_ts))
         return self.read()
 
@@ -184,6 +212,11 @@ class VersionedTable:
         return self.rewrite_closed(F.lit(True))
 
     def drop(self) -> None:
-        """Drop the published history; the next merge starts a new baseline.
-        Files stay where they are."""
+        """Drop the published history (and its per-merge tables); the next
+        merge starts a new baseline. Files stay where they are."""
+        prefix = f"{self.name}__m"
+        if self.spark.catalog.databaseExists(self.wh.db(self.layer)):
+            for t in self.spark.catalog.listTables(self.wh.db(self.layer)):
+                if t.name.startswith(prefix):
+                    self.wh.drop(self.layer, t.name)
         self.wh.drop(self.layer, self.name)

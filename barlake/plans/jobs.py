@@ -629,8 +629,9 @@ def refresh_run(spark: SparkSession, source_dir: str, run_id: int | None = None,
     wh = _wh(spark, warehouse)
     earlier = [r.run_id for r in landing.runs() if r.run_id < run.run_id]
     if earlier:
-        _rebuild_runs(rf.price_history_table(wh), landing, earlier[-1], _price_sources)
-        _rebuild_runs(rf.signal_history_table(wh), landing, earlier[-1], _signal_sources)
+        buckets = rf.history_buckets(wh)
+        _rebuild_runs(rf.price_history_table(wh, buckets), landing, earlier[-1], _price_sources)
+        _rebuild_runs(rf.signal_history_table(wh, buckets), landing, earlier[-1], _signal_sources)
     return run_refresh(wh, landing, run)
 
 

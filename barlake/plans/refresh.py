@@ -17,7 +17,7 @@ from typing import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barlake.operators.history import last_per_key
+from barlake.operators.history import last_per_key, match_columns, with_match_columns
 from barlake.operators.indicators import indicator_compact
 from barlake.operators.ordered import COPY, expand_copies
 from barlake.operators.quality import (
@@ -64,31 +64,42 @@ NOT_NULL = {
 PRIMARY_KEY_TABLE = f"{RAW_LAYER}.{RAW_TABLE}"
 
 
-def price_history_table(wh: Warehouse) -> VersionedTable:
+def history_buckets(wh: Warehouse) -> int:
+    """Bucket count for history tables merged daily: the session's shuffle
+    partition count, so the bucketed side lines up with the shuffled source."""
+    return int(wh.spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
+def price_history_table(wh: Warehouse, buckets: int | None = None) -> VersionedTable:
     schema = wh.spark.createDataFrame(
         [], "symbol string, date date, open double, high double, low double, close double, volume double, "
         "daily_range double, daily_return_pct double, loaded_at timestamp_ntz, scd_id string, "
         "updated_at timestamp_ntz, valid_from timestamp_ntz, valid_to timestamp_ntz",
     ).schema
     assert [f.name for f in schema.fields] == PRICE_HISTORY_COLUMNS
-    return VersionedTable(wh, *PRICE_SNAPSHOT, schema, HISTORY_KEY, PRICE_HISTORY_TRACKED)
+    return VersionedTable(wh, *PRICE_SNAPSHOT, schema, HISTORY_KEY, PRICE_HISTORY_TRACKED, buckets=buckets)
 
 
-def signal_history_table(wh: Warehouse) -> VersionedTable:
+def signal_history_table(wh: Warehouse, buckets: int | None = None) -> VersionedTable:
     schema = wh.spark.createDataFrame(
         [], "symbol string, date date, close double, price_change double, rsi_14 double, rsi_signal string, "
         "scd_id string, updated_at timestamp_ntz, valid_from timestamp_ntz, valid_to timestamp_ntz",
     ).schema
     assert [f.name for f in schema.fields] == SIGNAL_HISTORY_COLUMNS
-    return VersionedTable(wh, *SIGNAL_SNAPSHOT, schema, HISTORY_KEY, SIGNAL_HISTORY_TRACKED)
+    return VersionedTable(wh, *SIGNAL_SNAPSHOT, schema, HISTORY_KEY, SIGNAL_HISTORY_TRACKED, buckets=buckets)
 
 
-def price_history_source(staged: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+def price_history_source(staged: DataFrame, by: tuple[str, ...] = (), matched: bool = False) -> DataFrame:
     """One staged row per ``(symbol, date)``: fully equal rows once, else the
-    last in bar order. ``by`` keeps independent series (such as runs) apart."""
-    return last_per_key(
-        staged.select(*by, *STAGED_COLUMNS), [*by, *HISTORY_KEY], ("close", "open", "high", "low", "volume")
-    )
+    last in bar order. ``by`` keeps independent series (such as runs) apart.
+    With ``matched`` the rows are grouped on the key's stand-in columns
+    (``with_match_columns``), so they come out partitioned the way a
+    bucketed history is stored and the merge needs no further shuffle."""
+    order = ("close", "open", "high", "low", "volume")
+    if matched:
+        keyed = with_match_columns(staged.select(*by, *STAGED_COLUMNS), HISTORY_KEY)
+        return last_per_key(keyed, [*by, *match_columns(HISTORY_KEY)], order)
+    return last_per_key(staged.select(*by, *STAGED_COLUMNS), [*by, *HISTORY_KEY], order)
 
 
 def check_suite(raw: DataFrame, staged: DataFrame, table_name: str | None = None) -> DataFrame:
@@ -181,10 +192,10 @@ def refresh(
                 published.append((*target, "table"))
 
     if "price_history" in todo:
-        price_history_table(wh).merge(price_history_source(staged), run_ts)
+        price_history_table(wh, history_buckets(wh)).merge(price_history_source(staged, matched=True), run_ts)
         published.append((*PRICE_SNAPSHOT, "table"))
     if "rsi_signal_history" in todo:
-        signal_history_table(wh).merge(signal_source(compact), run_ts)
+        signal_history_table(wh, history_buckets(wh)).merge(signal_source(compact, matched=True), run_ts)
         published.append((*SIGNAL_SNAPSHOT, "table"))
 
     report = None

@@ -65,12 +65,12 @@ def streaming_price_history(spark: SparkSession, source_dir: str, warehouse: War
     """Merge each completed run into the price history at its run time."""
     landing = Landing(spark, source_dir)
     wh = warehouse or Warehouse.fresh(spark)
-    table = rf.price_history_table(wh)
+    table = rf.price_history_table(wh, rf.history_buckets(wh))
 
     def process(run_id: int, rows: DataFrame) -> None:
         run = landing.run(run_id)
         staged = staged_bars(_run_raw(landing, run_id, rows), run.run_ts)
-        table.merge(rf.price_history_source(staged), run.run_ts)
+        table.merge(rf.price_history_source(staged, matched=True), run.run_ts)
 
     _drive(spark, source_dir, process, state)
     return table.read()

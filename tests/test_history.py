@@ -134,3 +134,24 @@ def test_signal_changes_over_three_runs(spark):
     assert (ch[T3].change, ch[T3].old_rsi_14, ch[T3].new_rsi_signal) == ("delete", 80.0, None)
     closes = {(str(r.t), r.symbol): (r.old_close, r.new_close) for r in history_changes(merged(spark)[1].read()).collect()}
     assert closes[(T3, "A")] == (195.0, 195.5) and closes[(T2, "C")] == (20.0, None)
+
+
+def test_bucketed_merges_equal_plain_and_skip_open_shuffle(spark):
+    _, plain = merged(spark)
+    wh = Warehouse.fresh(spark, "bucketed")
+    table = rf.price_history_table(wh, buckets=8)
+    for ts, rows in RUNS.items():
+        staged = staged_bars(spark.createDataFrame(rows, RAW_BARS), ts)
+        table.merge(rf.price_history_source(staged), ts)
+    assert sorted(map(tuple, table.read().collect())) == sorted(map(tuple, plain.read().collect()))
+    from barlake.operators.history import match_columns, merge_versions
+
+    st = table.state()
+    opened = table.open_versions(st)
+    src = rf.price_history_source(staged_bars(spark.createDataFrame(RUNS[T3], RAW_BARS), T3), matched=True)
+    assert set(match_columns(["symbol", "date"])) <= set(src.columns)
+    plan = merge_versions(opened, src, T3, ["symbol", "date"], ["close"], match_on=match_columns(["symbol", "date"]))
+    text = plan._jdf.queryExecution().executedPlan().toString()
+    scan = [line for line in text.splitlines() if "Bucketed: true" in line]
+    assert scan, text
+    assert text.count("Exchange hashpartitioning") == 1, text
