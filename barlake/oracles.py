@@ -10,6 +10,7 @@ ORACLE_SQL = {
     "fetch_failures": jobs.FETCH_FAILURES_SQL,
     "source_symbol_history": jobs.SOURCE_SYMBOL_HISTORY_SQL,
     "landing_profile": jobs.LANDING_PROFILE_SQL,
+    "run_health": jobs.RUN_HEALTH_SQL,
     "ingest_run": INGEST_RUN_SQL,
     "load_full_refresh": INGEST_RUN_SQL,
     "ingest_report": INGEST_REPORT_SQL,

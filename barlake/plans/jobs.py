@@ -126,6 +126,53 @@ def landing_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def run_health(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per load run: what was requested, how the service answered and
+    how many bars reached the raw and staged tables.
+
+    ``requested_items`` counts kept list items (repeats included) and
+    ``requested_symbols`` distinct item texts; ``requests``, ``retried``,
+    ``loaded`` and ``skipped`` count distinct ``(batch_id, symbol)`` requests
+    (retried: a second attempt was made; loaded: some attempt answered ok);
+    ``attempts`` counts attempt rows; ``raw_rows``, ``staged_rows`` and
+    ``rejected_rows`` count the run's raw bars, those staging keeps and those
+    it drops. Every part is grouped per run before the small per-run results
+    are joined.
+    """
+    landing = Landing(spark, source_dir)
+    runs = landing.load_runs.select("run_id")
+    items = universe(landing.symbol_batches).join(
+        landing.symbol_batches.select("batch_id", "run_id"), "batch_id"
+    ).groupBy("run_id").agg(
+        F.count(F.lit(1)).alias("requested_items"), F.countDistinct("symbol").alias("requested_symbols")
+    )
+    per_request = (
+        landing.fetch_attempts.join(landing.symbol_batches.select("batch_id", "run_id"), "batch_id")
+        .groupBy("run_id", "batch_id", "symbol")
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.max("attempt").alias("top"),
+            F.max((F.col("outcome") == "ok").cast("int")).alias("ok"),
+        )
+    )
+    requests = per_request.groupBy("run_id").agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.sum("n").alias("attempts"),
+        F.count_if(F.col("top") > 1).alias("retried"),
+        F.count_if(F.col("ok") == 1).alias("loaded"),
+        F.count_if(F.col("ok") == 0).alias("skipped"),
+    )
+    bars = ing.all_run_bars(landing).groupBy("run_id").agg(
+        F.count(F.lit(1)).alias("raw_rows"),
+        F.count_if(F.coalesce(clean_bar_condition(), F.lit(False))).alias("staged_rows"),
+    )
+    out = runs.join(items, "run_id", "left").join(requests, "run_id", "left").join(bars, "run_id", "left")
+    counts = ["requested_items", "requested_symbols", "requests", "attempts", "retried", "loaded", "skipped",
+              "raw_rows", "staged_rows"]
+    out = out.select("run_id", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in counts])
+    return out.withColumn("rejected_rows", F.col("raw_rows") - F.col("staged_rows"))
+
+
 def ingest_run(
     spark: SparkSession,
     source_dir: str,
@@ -858,6 +905,50 @@ SELECT batch_id, symbol, CAST(max(attempt) AS INTEGER) AS attempts,
 FROM ra GROUP BY batch_id, symbol HAVING NOT bool_or(outcome = 'ok')
 """
 
+RUN_HEALTH_SQL = """
+WITH items AS (
+    SELECT b.run_id, trim(t.x, ' ') AS symbol
+    FROM symbol_batches b, unnest(string_split(b.symbol_list, ',')) AS t(x)
+    WHERE trim(t.x, ' ') <> ''
+),
+req AS (
+    SELECT b.run_id, f.batch_id, f.symbol, count(*) AS n, max(f.attempt) AS top, bool_or(f.outcome = 'ok') AS ok
+    FROM fetch_attempts f JOIN symbol_batches b USING (batch_id)
+    GROUP BY ALL
+),
+bars AS (
+    SELECT q.run_id,
+           CASE WHEN (lower(CAST(q.open AS VARCHAR)) LIKE '%nan%') THEN NULL ELSE q.open END AS open,
+           CASE WHEN (lower(CAST(q.high AS VARCHAR)) LIKE '%nan%') THEN NULL ELSE q.high END AS high,
+           CASE WHEN (lower(CAST(q.low AS VARCHAR)) LIKE '%nan%') THEN NULL ELSE q.low END AS low,
+           CASE WHEN (lower(CAST(q.close AS VARCHAR)) LIKE '%nan%') THEN NULL ELSE q.close END AS close,
+           CAST(q.volume AS DOUBLE) AS volume, CAST(q.bar_ts AS DATE) AS date
+    FROM quote_landing q
+    WHERE EXISTS (SELECT 1 FROM fetch_attempts f WHERE f.batch_id = q.batch_id AND f.symbol = q.symbol
+                  AND f.attempt = q.attempt AND f.outcome = 'ok')
+),
+b AS (
+    SELECT run_id, count(*) AS raw_rows,
+           count(*) FILTER (WHERE coalesce(date IS NOT NULL AND open > 0 AND high > 0 AND low > 0 AND close > 0
+                                           AND volume >= 0 AND high >= low, false)) AS staged_rows
+    FROM bars GROUP BY run_id
+),
+i AS (SELECT run_id, count(*) AS requested_items, count(DISTINCT symbol) AS requested_symbols FROM items GROUP BY run_id),
+r AS (
+    SELECT run_id, count(*) AS requests, sum(n) AS attempts, count(*) FILTER (WHERE top > 1) AS retried,
+           count(*) FILTER (WHERE ok) AS loaded, count(*) FILTER (WHERE NOT ok) AS skipped
+    FROM req GROUP BY run_id
+)
+SELECT l.run_id,
+       CAST(coalesce(i.requested_items, 0) AS BIGINT), CAST(coalesce(i.requested_symbols, 0) AS BIGINT),
+       CAST(coalesce(r.requests, 0) AS BIGINT), CAST(coalesce(r.attempts, 0) AS BIGINT),
+       CAST(coalesce(r.retried, 0) AS BIGINT), CAST(coalesce(r.loaded, 0) AS BIGINT),
+       CAST(coalesce(r.skipped, 0) AS BIGINT), CAST(coalesce(b.raw_rows, 0) AS BIGINT),
+       CAST(coalesce(b.staged_rows, 0) AS BIGINT),
+       CAST(coalesce(b.raw_rows, 0) - coalesce(b.staged_rows, 0) AS BIGINT)
+FROM load_runs l LEFT JOIN i USING (run_id) LEFT JOIN r USING (run_id) LEFT JOIN b USING (run_id)
+"""
+
 NORMALIZE_BARS_SQL = """
 SELECT run_id, batch_id, symbol, CAST(bar_ts AS DATE) AS date,
        CASE WHEN (lower(CAST(open AS VARCHAR)) LIKE '%nan%') THEN NULL ELSE open END AS open,

@@ -17,6 +17,7 @@ JOBS = {
     "fetch_failures": jobs.fetch_failures,
     "source_symbol_history": jobs.source_symbol_history,
     "landing_profile": jobs.landing_profile,
+    "run_health": jobs.run_health,
     "ingest_run": jobs.ingest_run,
     "load_full_refresh": jobs.load_full_refresh,
     "ingest_report": jobs.ingest_report,
