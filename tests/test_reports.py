@@ -64,3 +64,15 @@ def test_episodes_count_every_row(spark):
     ti = technical_indicators(s, TS).toPandas()
     extreme = ti[ti.rsi_signal.isin(["Overbought", "Oversold"])].groupby("symbol").size()
     assert eps.groupby("symbol").bars.sum().to_dict() == extreme.to_dict()
+
+
+def test_sorted_table_order_and_rows(spark):
+    from barlake.plans import jobs
+    from tests.compare import assert_same_bag
+    from tests.conftest import data_dir
+
+    folder = data_dir("sf0.01")
+    rows = jobs.sort_symbol_date(spark, folder).collect()
+    keys = [(r.symbol, r.date, r.close, r.open, r.high, r.low, r.volume) for r in rows]
+    assert keys == sorted(keys)
+    assert_same_bag([tuple(r) for r in rows], [tuple(r) for r in jobs.technical_indicators(spark, folder).collect()])
