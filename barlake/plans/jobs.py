@@ -49,6 +49,7 @@ def _wh(spark: SparkSession, warehouse: Warehouse | None) -> Warehouse:
 
 
 def staged_of_run(landing: Landing, run: RunInfo) -> DataFrame:
+    """Staged bars of one run: its raw bars cleaned and stamped with the run time."""
     return stage(ing.run_bars(landing, run.run_id), run.run_ts)
 
 
@@ -63,16 +64,19 @@ def normalize_bars(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def symbol_universe(spark: SparkSession, source_dir: str, run_id: int | None = None) -> DataFrame:
+    """Requested items of each batch of run R (default: latest): ``batch_id, position, symbol``."""
     landing, run = _ctx(spark, source_dir, run_id)
     return universe(landing.symbol_batches, run.run_id)
 
 
 def source_retry_isolation(spark: SparkSession, source_dir: str, run_id: int | None = None) -> DataFrame:
+    """Per requested ``(batch_id, symbol)`` of run R: tries, loaded or skipped, and bars landed."""
     landing, run = _ctx(spark, source_dir, run_id)
     return att.request_status(landing.attempts_of_run(run.run_id), landing.landing_of_run(run.run_id))
 
 
 def fetch_failures(spark: SparkSession, source_dir: str, run_id: int | None = None) -> DataFrame:
+    """Requests of run R that ended without data, with the last outcome and the whole message."""
     landing, run = _ctx(spark, source_dir, run_id)
     return att.fetch_failures(landing.attempts_of_run(run.run_id))
 
@@ -85,6 +89,7 @@ def source_symbol_history(
     period: str | None = None,
     as_of: str | None = None,
 ) -> DataFrame:
+    """The offline quote source: each symbol's trailing period of daily bars as delivered in run R."""
     landing, run = _ctx(spark, source_dir, run_id)
     return quotes.source_symbol_history(
         landing.landing_of_run(run.run_id),
@@ -186,6 +191,7 @@ def ingest_run(
 
 
 def ingest_report(spark: SparkSession, source_dir: str, run_id: int | None = None) -> DataFrame:
+    """Load report of run R: rows, attempts and status per requested symbol, plus a total row."""
     landing, run = _ctx(spark, source_dir, run_id)
     return ing.ingest_report(landing, run.run_id)
 
@@ -212,6 +218,7 @@ def raw_backfill(
 
 # -- staging and indicators ---------------------------------------------------------
 def staged_bars(spark: SparkSession, source_dir: str, run_id: int | None = None) -> DataFrame:
+    """Run R's raw bars after cleaning, with daily range, same-day return and load time."""
     landing, run = _ctx(spark, source_dir, run_id)
     return staged_of_run(landing, run)
 
@@ -226,21 +233,25 @@ def rejected_bars(spark: SparkSession, source_dir: str, run_id: int | None = Non
 
 def symbol_bars(spark: SparkSession, source_dir: str, run_id: int | None = None,
                 symbol: str = BENCHMARK_SYMBOL) -> DataFrame:
+    """All staged bars of one symbol (default: the benchmark), matched exactly."""
     landing, run = _ctx(spark, source_dir, run_id)
     return rows_equal(staged_of_run(landing, run), "symbol", symbol)
 
 
 def moving_averages(spark: SparkSession, source_dir: str, run_id: int | None = None) -> DataFrame:
+    """Trailing 7/20/50/200-row means, 20-row mean volume, plain-mean EMA columns and MACD."""
     landing, run = _ctx(spark, source_dir, run_id)
     return ind.moving_averages(staged_of_run(landing, run), run.run_ts)
 
 
 def rsi(spark: SparkSession, source_dir: str, run_id: int | None = None) -> DataFrame:
+    """The 14-row RSI from simple means of gains and losses, with its label, for every staged bar."""
     landing, run = _ctx(spark, source_dir, run_id)
     return ind.rsi(staged_of_run(landing, run), run.run_ts)
 
 
 def technical_indicators(spark: SparkSession, source_dir: str, run_id: int | None = None) -> DataFrame:
+    """The flagship table: every staged bar with averages, MACD, RSI and the three labels."""
     landing, run = _ctx(spark, source_dir, run_id)
     return ind.technical_indicators(staged_of_run(landing, run), run.run_ts)
 
@@ -258,10 +269,12 @@ def technical_indicators_joined(spark: SparkSession, source_dir: str, run_id: in
 
 
 def extreme_signals(spark: SparkSession, source_dir: str, run_id: int | None = None) -> DataFrame:
+    """RSI rows labelled Overbought or Oversold - the source of the signal history."""
     return signals.extreme_signals(rsi(spark, source_dir, run_id))
 
 
 def signal_feed(spark: SparkSession, source_dir: str, run_id: int | None = None) -> DataFrame:
+    """All Overbought and Oversold rows across symbols, newest day first."""
     return signals.signal_feed(rsi(spark, source_dir, run_id))
 
 
@@ -286,6 +299,7 @@ def latest_indicators(spark: SparkSession, source_dir: str, run_id: int | None =
 
 
 def latest_signal_per_symbol(spark: SparkSession, source_dir: str, run_id: int | None = None) -> DataFrame:
+    """Each symbol's newest indicator row with its RSI, trend and volume labels."""
     landing, run = _ctx(spark, source_dir, run_id)
     compact = signals.labelled(_compact(landing, run))
     return signals.latest_per_symbol(
@@ -314,53 +328,65 @@ def sort_symbol_date(spark: SparkSession, source_dir: str, run_id: int | None =
 
 
 def volume_heatmap(spark: SparkSession, source_dir: str, run_id: int | None = None) -> DataFrame:
+    """Per symbol and weekday, the mean of volume relative to its 20-row mean."""
     return studies.volume_heatmap(technical_indicators(spark, source_dir, run_id))
 
 
 # -- studies ----------------------------------------------------------------------------
 def true_ema_macd(spark: SparkSession, source_dir: str, run_id: int | None = None) -> DataFrame:
+    """Exponentially weighted 12- and 26-row averages of close and their difference."""
     return studies.true_ema_macd(staged_bars(spark, source_dir, run_id))
 
 
 def bollinger_bands(spark: SparkSession, source_dir: str, run_id: int | None = None) -> DataFrame:
+    """20-row mean close with bands two population standard deviations away."""
     return studies.bollinger_bands(staged_bars(spark, source_dir, run_id))
 
 
 def vwap(spark: SparkSession, source_dir: str, run_id: int | None = None) -> DataFrame:
+    """20-row volume-weighted average close (NULL when no volume traded)."""
     return studies.vwap(staged_bars(spark, source_dir, run_id))
 
 
 def support_resistance(spark: SparkSession, source_dir: str, run_id: int | None = None) -> DataFrame:
+    """20-row lowest low (support) and highest high (resistance)."""
     return studies.support_resistance(staged_bars(spark, source_dir, run_id))
 
 
 def weekly_summary(spark: SparkSession, source_dir: str, run_id: int | None = None) -> DataFrame:
+    """Weekly bars per symbol (weeks start on Monday) from the daily staged bars."""
     return studies.weekly_summary(staged_bars(spark, source_dir, run_id))
 
 
 def symbol_statistics(spark: SparkSession, source_dir: str, run_id: int | None = None) -> DataFrame:
+    """Per symbol: date span, row count, close range and mean, return mean and spread, volume."""
     return studies.symbol_statistics(staged_bars(spark, source_dir, run_id))
 
 
 def return_quantiles_approx(spark: SparkSession, source_dir: str, run_id: int | None = None) -> DataFrame:
+    """Approximate 5th, 50th and 95th percentiles of each symbol's same-day return."""
     return studies.return_quantiles_approx(staged_bars(spark, source_dir, run_id))
 
 
 def intraday_rollup(spark: SparkSession, source_dir: str, run_id: int | None = None) -> DataFrame:
+    """Landed bars with times of day rolled up to one bar per symbol and calendar day."""
     landing, run = _ctx(spark, source_dir, run_id)
     return studies.intraday_rollup(landing.landing_of_run(run.run_id))
 
 
 def signal_episodes(spark: SparkSession, source_dir: str, run_id: int | None = None) -> DataFrame:
+    """Each maximal run of Overbought or Oversold rows per symbol, with entry and exit."""
     landing, run = _ctx(spark, source_dir, run_id)
     return signals.episodes(_compact(landing, run, signals.add_episode_windows))
 
 
 def signal_frequency(spark: SparkSession, source_dir: str, run_id: int | None = None) -> DataFrame:
+    """Per symbol and extreme label: episode count, rows in them, mean and longest."""
     return signals.signal_frequency(signal_episodes(spark, source_dir, run_id))
 
 
 def returns_after_signal(spark: SparkSession, source_dir: str, run_id: int | None = None) -> DataFrame:
+    """Backtest: mean 1-, 5- and 10-row forward return after each extreme label."""
     landing, run = _ctx(spark, source_dir, run_id)
     return signals.returns_after_signal(_compact(landing, run, signals.add_forward_returns))
 
@@ -385,6 +411,7 @@ def check_suite(spark: SparkSession, source_dir: str, run_id: int | None = None,
 
 
 def check_not_null(spark: SparkSession, source_dir: str, run_id: int | None = None) -> DataFrame:
+    """NULL counts of the declared not-null columns of the raw and staged bars."""
     landing, run = _ctx(spark, source_dir, run_id)
     raw, staged = _raw_and_staged(landing, run)
     (rn, rc), (sn, sc) = list(rf.NOT_NULL.items())
@@ -392,6 +419,7 @@ def check_not_null(spark: SparkSession, source_dir: str, run_id: int | None = No
 
 
 def check_primary_key(spark: SparkSession, source_dir: str, run_id: int | None = None) -> DataFrame:
+    """Repeated or incomplete ``(symbol, date)`` keys of the raw bars, with their counts."""
     landing, run = _ctx(spark, source_dir, run_id)
     return quality.primary_key_violations(ing.run_bars(landing, run.run_id))
 
@@ -492,11 +520,13 @@ def build_price_history(spark: SparkSession, source_dir: str, run_id: int | None
 
 
 def price_history(spark: SparkSession, source_dir: str, run_id: int | None = None) -> DataFrame:
+    """Type-2 history of the staged bars over runs 1..R, tracking close, volume, high and low."""
     wh = build_price_history(spark, source_dir, run_id)
     return rf.price_history_table(wh).read()
 
 
 def rsi_signal_history(spark: SparkSession, source_dir: str, run_id: int | None = None) -> DataFrame:
+    """Type-2 history of the Overbought/Oversold RSI rows over runs 1..R."""
     landing, run = _ctx(spark, source_dir, run_id)
     table = rf.signal_history_table(Warehouse.fresh(spark))
     _rebuild_runs(table, landing, run.run_id, _signal_sources)
@@ -530,11 +560,13 @@ def signal_changes(spark: SparkSession, source_dir: str, run_id: int | None = No
 
 def history_current(spark: SparkSession, source_dir: str, run_id: int | None = None,
                     symbol: str | None = None) -> DataFrame:
+    """The open versions of the price history, optionally for one symbol."""
     h = price_history(spark, source_dir, run_id).filter(F.col("valid_to").isNull())
     return h if symbol is None else h.filter(F.col("symbol") == F.lit(symbol))
 
 
 def history_closed(spark: SparkSession, source_dir: str, run_id: int | None = None) -> DataFrame:
+    """Closed price versions with the number of midnights each stayed valid."""
     h = price_history(spark, source_dir, run_id).filter(F.col("valid_to").isNotNull())
     return h.select(
         "symbol", "date", "close", "valid_from", "valid_to",
@@ -554,6 +586,7 @@ def _adjustments(hist: DataFrame) -> DataFrame:
 
 def price_adjustments(spark: SparkSession, source_dir: str, run_id: int | None = None,
                       symbol: str | None = None) -> DataFrame:
+    """Every price version with the previous version's close and the adjustment from it."""
     h = price_history(spark, source_dir, run_id)
     if symbol is not None:
         h = h.filter(F.col("symbol") == F.lit(symbol))
@@ -582,6 +615,7 @@ def revision_patterns(spark: SparkSession, source_dir: str, run_id: int | None =
 
 def signal_status(spark: SparkSession, source_dir: str, run_id: int | None = None,
                   symbol: str | None = None) -> DataFrame:
+    """Every RSI signal version labelled CURRENT (open) or HISTORICAL."""
     h = rsi_signal_history(spark, source_dir, run_id)
     if symbol is not None:
         h = h.filter(F.col("symbol") == F.lit(symbol))
@@ -628,6 +662,7 @@ def history_archive(spark: SparkSession, source_dir: str, run_id: int | None = N
 
 def history_purge(spark: SparkSession, source_dir: str, run_id: int | None = None,
                   now: str | None = None) -> DataFrame:
+    """The price history with the archived versions removed (open versions always stay)."""
     return history_archive(spark, source_dir, run_id, now, purge=True)
 
 
@@ -720,6 +755,7 @@ def staging_view(spark: SparkSession, source_dir: str, run_id: int | None = None
 
 def copy_layer(spark: SparkSession, source_dir: str, run_id: int | None = None,
                source_layer: str = "analytics", target_layer: str = "analytics_copy") -> DataFrame:
+    """After the transform job, copy every table of one layer into another; returns the copies' row counts."""
     wh = Warehouse.fresh(spark)
     refresh_run(spark, source_dir, run_id, warehouse=wh)
     return wh.copy_layer(source_layer, target_layer)
