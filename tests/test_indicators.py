@@ -158,3 +158,15 @@ def test_studies_with_heavy_repeats_match_plain_windows(spark):
     assert sorted(round(x, 9) for x in vw.vwap_20 if x == x and x is not None) == sorted(
         round(x, 9) for x in want_vwap if x is not None
     )
+
+
+def test_joined_form_equals_fused_on_unique_keys(spark):
+    from barlake.operators.indicators import moving_averages, technical_indicators_joined
+
+    rows = series(spark, "AAA", [float(10 + (i * 7) % 5) for i in range(60)]) + series(
+        spark, "BBB", [float(20 + (i * 3) % 4) for i in range(40)]
+    )
+    staged = staged_bars(bars(spark, rows), TS)
+    fused = sorted(map(tuple, technical_indicators(staged, TS).collect()))
+    joined = technical_indicators_joined(staged, moving_averages(staged, TS), rsi_op(staged, TS), TS)
+    assert sorted(map(tuple, joined.collect())) == fused
