@@ -104,7 +104,11 @@ def wide_to_long(
     ids = list(id_columns)
     value_cols = [c for c in wide.columns if c not in ids]
     mapping = dict(symbol_of_column or {})
-    names = F.create_map(*[x for c in value_cols for x in (F.lit(c), F.lit(mapping.get(c, c)))])
-    long = wide.unpivot(ids, value_cols, "_column", "bar")
-    long = long.filter(F.col("bar").isNotNull())
-    return long.select(*ids, names[F.col("_column")].alias("symbol"), "bar.*")
+    # One array entry per symbol column, NULL bars filtered out inside the
+    # row, so only the bars that exist are generated.
+    entries = F.array(
+        *[F.struct(F.lit(mapping.get(c, c)).alias("symbol"), F.col(f"`{c}`").alias("bar")) for c in value_cols]
+    )
+    present = F.filter(entries, lambda e: e["bar"].isNotNull())
+    long = wide.select(*ids, F.inline(present))
+    return long.select(*ids, "symbol", "bar.*")
