@@ -78,21 +78,25 @@ class Landing:
         return int(row[0])
 
     def run(self, run_id: int | None = None) -> RunInfo:
-        rid = self.latest_run_id() if run_id is None else int(run_id)
+        """One run's parameters (default: the latest run), in one small query."""
+        runs = self.load_runs
+        if run_id is None:
+            picked = runs.orderBy(F.col("run_id").desc())
+        else:
+            picked = runs.filter(F.col("run_id") == F.lit(int(run_id)))
         rows = (
-            self.load_runs.filter(F.col("run_id") == F.lit(rid))
-            .select(
+            picked.select(
                 "run_id",
                 F.col("run_ts").cast("string").alias("run_ts"),
                 F.to_date("run_ts").cast("string").alias("run_date"),
                 "period",
                 "bar_interval",
             )
-            .limit(2)
+            .limit(1)
             .collect()
         )
         if not rows:
-            raise ValueError(f"run {rid} is not in load_runs")
+            raise ValueError("load_runs is empty" if run_id is None else f"run {run_id} is not in load_runs")
         r = rows[0]
         return RunInfo(int(r.run_id), r.run_ts, r.run_date, r.period, r.bar_interval)
 
