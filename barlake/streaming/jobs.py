@@ -39,16 +39,17 @@ def landing_stream_path(folder: str) -> str:
     return f"{folder.rstrip('/')}/quote_landing*.parquet"
 
 
-def _drive(spark: SparkSession, source_dir: str, process, state: str | None) -> None:
+def _drive(spark: SparkSession, source_dir: str, process, state: str | None,
+           files_per_trigger: int | None = None) -> None:
     landing = Landing(spark, source_dir)
     state = state or new_workspace(spark, "stream")
     handler = RunCompletion(spark, f"{state}/runs", process)
     run_stream(spark, landing_stream_path(landing.folder), _landing_schema(landing), handler,
-               f"{state}/checkpoint")
+               f"{state}/checkpoint", max_files_per_trigger=files_per_trigger)
 
 
 def streaming_ingest(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None,
-                     state: str | None = None) -> DataFrame:
+                     state: str | None = None, files_per_trigger: int | None = None) -> DataFrame:
     """Replace the raw table once per completed run; returns the final table."""
     landing = Landing(spark, source_dir)
     wh = warehouse or Warehouse.fresh(spark)
@@ -56,7 +57,7 @@ def streaming_ingest(spark: SparkSession, source_dir: str, warehouse: Warehouse
     def process(run_id: int, rows: DataFrame) -> None:
         ing.load_raw(wh, _run_raw(landing, run_id, rows), allow_empty=True)
 
-    _drive(spark, source_dir, process, state)
+    _drive(spark, source_dir, process, state, files_per_trigger)
     return wh.read(ing.RAW_LAYER, ing.RAW_TABLE)
 
 

@@ -61,3 +61,15 @@ def test_incremental_indicators_equal_batch(spark):
     out = sj.incremental_indicators(spark, folder)
     want = jobs.technical_indicators(spark, data_dir("sf0.001"))
     assert_same_bag([tuple(r) for r in out.collect()], [tuple(r) for r in want.collect()])
+
+
+def test_streaming_ingest_one_file_per_batch(spark):
+    """Each run's file in its own micro-batch: a run completes when the next
+    run's rows arrive, the last one when the input is drained."""
+    folder = _landing_copy(spark, [1, 2, 3, 4, 5, 6])
+    state = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    out = sj.streaming_ingest(spark, folder, state=state, files_per_trigger=1)
+    want = ing.run_bars(Landing(spark, data_dir("sf0.001")), 6)
+    assert_same_bag([tuple(r) for r in out.collect()], [tuple(r) for r in want.collect()])
+    seen = spark.read.parquet(f"{state}/runs/seen").select("batch").distinct().count()
+    assert seen == 6
