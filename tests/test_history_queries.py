@@ -98,3 +98,22 @@ def test_layers_and_copies(spark):
         "stock_rsi": pub[("analytics", "stock_rsi")][1],
         "stock_technical_indicators": pub[("analytics", "stock_technical_indicators")][1],
     }
+
+
+def test_reset_starts_a_single_open_baseline(spark, folder):
+    landing = Landing(spark, folder)
+    run = landing.run()
+    h = jobs.history_reset(spark, folder).toPandas()
+    assert h.valid_to.isna().all()
+    assert (h.valid_from == pd.Timestamp(run.run_ts)).all()
+    assert not h.duplicated(["symbol", "date"]).any()
+    staged = jobs.staged_bars(spark, folder).toPandas()
+    assert len(h) == len(staged.drop_duplicates(["symbol", "date"]))
+
+
+def test_freshness_flags_and_raises(spark):
+    folder = data_dir("sf0.01")
+    fresh = jobs.freshness_check(spark, folder).toPandas()
+    assert (fresh.stale == (fresh.latest_date.isna() | (fresh.days_behind > 4))).all()
+    with pytest.raises(RuntimeError):
+        jobs.freshness_check(spark, folder, max_days=-1, raise_on_stale=True)
