@@ -64,9 +64,17 @@ NOT_NULL = {
 PRIMARY_KEY_TABLE = f"{RAW_LAYER}.{RAW_TABLE}"
 
 
+HISTORY_BUCKETS_CONF = "barlake.history.buckets"
+
+
 def history_buckets(wh: Warehouse) -> int:
-    """Bucket count for history tables merged daily: the session's shuffle
-    partition count, so the bucketed side lines up with the shuffled source."""
+    """Bucket count for history tables merged daily: the session setting
+    ``barlake.history.buckets`` if given, else the shuffle partition count,
+    so the bucketed side lines up with the shuffled source. Keep it fixed
+    for a table; a change only costs one merge a shuffle of the history."""
+    configured = wh.spark.conf.get(HISTORY_BUCKETS_CONF, None)
+    if configured:
+        return int(configured)
     return int(wh.spark.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
