@@ -247,3 +247,34 @@ def volume_heatmap(indicators: DataFrame) -> DataFrame:
     return indicators.groupBy("symbol").agg(
         *[F.avg(F.when(ok & (dow == d), ratio)).alias(name) for name, d in WEEKDAYS]
     )
+
+
+def chart_overlays(staged: DataFrame) -> DataFrame:
+    """One row per staged bar with the usual price-chart overlays - close,
+    20- and 50-row means, Bollinger bands and 20-row VWAP - from one window
+    pass, so no join of separately computed studies is needed."""
+
+    def add(df, w):
+        f20, f50 = trailing(w, BAND_LENGTH), trailing(w, 50)
+        return df.select(
+            "*",
+            F.avg("close").over(f20).alias("sma_20"),
+            F.avg("close").over(f50).alias("sma_50"),
+            F.stddev_pop("close").over(f20).alias("_sd"),
+            F.sum(F.col("close") * F.col("volume")).over(trailing(w, VWAP_LENGTH)).alias("_pv"),
+            F.sum("volume").over(trailing(w, VWAP_LENGTH)).alias("_v"),
+        )
+
+    def steady(df):
+        return df.select(
+            "*", F.col("close").alias("sma_20"), F.col("close").alias("sma_50"), F.lit(0.0).alias("_sd"),
+            (F.col("close") * F.col("volume")).alias("_pv"), F.col("volume").alias("_v"),
+        )
+
+    out = windowed(staged.select(*RAW_COLUMNS), add, 50, steady=steady)
+    return out.select(
+        "symbol", "date", "close", "sma_20", "sma_50",
+        (F.col("sma_20") + F.lit(BAND_WIDTH) * F.col("_sd")).alias("bb_upper"),
+        (F.col("sma_20") - F.lit(BAND_WIDTH) * F.col("_sd")).alias("bb_lower"),
+        F.try_divide(F.col("_pv"), F.nullif(F.col("_v"), F.lit(0.0))).alias("vwap_20"),
+    )

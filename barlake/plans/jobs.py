@@ -353,6 +353,11 @@ def support_resistance(spark: SparkSession, source_dir: str, run_id: int | None
     return studies.support_resistance(staged_bars(spark, source_dir, run_id))
 
 
+def chart_overlays(spark: SparkSession, source_dir: str, run_id: int | None = None) -> DataFrame:
+    """Price-chart overlays per bar: close, 20/50-row means, Bollinger bands, VWAP."""
+    return studies.chart_overlays(staged_bars(spark, source_dir, run_id))
+
+
 def weekly_summary(spark: SparkSession, source_dir: str, run_id: int | None = None) -> DataFrame:
     """Weekly bars per symbol (weeks start on Monday) from the daily staged bars."""
     return studies.weekly_summary(staged_bars(spark, source_dir, run_id))

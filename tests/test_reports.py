@@ -76,3 +76,19 @@ def test_sorted_table_order_and_rows(spark):
     keys = [(r.symbol, r.date, r.close, r.open, r.high, r.low, r.volume) for r in rows]
     assert keys == sorted(keys)
     assert_same_bag([tuple(r) for r in rows], [tuple(r) for r in jobs.technical_indicators(spark, folder).collect()])
+
+
+def test_chart_overlays_agree_with_separate_studies(spark):
+    from tests.compare import assert_same_bag
+
+    s = staged(spark, repeats=450)
+    ov = studies.chart_overlays(s)
+    bb = studies.bollinger_bands(s).select("symbol", "date", "close", "bb_middle", "bb_upper", "bb_lower")
+    vw = studies.vwap(s).select("symbol", "date", "close", "vwap_20")
+    ma = technical_indicators(s, TS).select("symbol", "date", "close", "sma_20", "sma_50")
+    assert_same_bag([tuple(r) for r in ov.select("symbol", "date", "close", "sma_20", "bb_upper", "bb_lower").collect()],
+                    [tuple(r) for r in bb.collect()], rel=1e-9, abs_=1e-9)
+    assert_same_bag([tuple(r) for r in ov.select("symbol", "date", "close", "vwap_20").collect()],
+                    [tuple(r) for r in vw.collect()])
+    assert_same_bag([tuple(r) for r in ov.select("symbol", "date", "close", "sma_20", "sma_50").collect()],
+                    [tuple(r) for r in ma.collect()])
