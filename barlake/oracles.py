@@ -28,6 +28,7 @@ ORACLE_SQL = {
     "volume_heatmap": jobs.VOLUME_HEATMAP_SQL,
     "bollinger_bands": jobs.BOLLINGER_BANDS_SQL,
     "vwap": jobs.VWAP_SQL,
+    "chart_overlays": jobs.CHART_OVERLAYS_SQL,
     "support_resistance": jobs.SUPPORT_RESISTANCE_SQL,
     "weekly_summary": jobs.WEEKLY_SUMMARY_SQL,
     "symbol_statistics": jobs.SYMBOL_STATISTICS_SQL,

@@ -836,6 +836,23 @@ w AS (
 SELECT symbol, date, close, bb_middle, bb_middle + 2 * sd AS bb_upper, bb_middle - 2 * sd AS bb_lower FROM w
 """
 
+CHART_OVERLAYS_SQL = _STAGED_WITH + """,
+w AS (
+    SELECT symbol, date, close,
+           avg(close) OVER f20 AS sma_20, avg(close) OVER f50 AS sma_50,
+           sqrt(list_aggregate(list(close) OVER f20, 'var_pop')) AS sd,
+           sum(close * volume) OVER f20 AS pv, sum(volume) OVER f20 AS v
+    FROM staged
+    WINDOW f20 AS (PARTITION BY symbol ORDER BY date, close, open, high, low, volume
+                   ROWS BETWEEN 19 PRECEDING AND CURRENT ROW),
+           f50 AS (PARTITION BY symbol ORDER BY date, close, open, high, low, volume
+                   ROWS BETWEEN 49 PRECEDING AND CURRENT ROW)
+)
+SELECT symbol, date, close, sma_20, sma_50, sma_20 + 2 * sd AS bb_upper, sma_20 - 2 * sd AS bb_lower,
+       CASE WHEN v = 0 THEN NULL ELSE pv / v END AS vwap_20
+FROM w
+"""
+
 VWAP_SQL = _STAGED_WITH + """,
 w AS (
     SELECT symbol, date, close, volume,
