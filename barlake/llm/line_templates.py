@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlake.llm import texts
+from barlake.session import new_workspace
 
 LEADING = 3
 #: Lines of fewer tokens recur by chance, so they must do so SHORT_REPEATS times.
@@ -38,7 +39,7 @@ def line_templates(docs: DataFrame) -> DataFrame:
     lines = docs.where("doc_id is not null").select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "content"))
     masked = F.when(F.col("content").rlike("[0-9]"), F.regexp_replace("content", FIELD, "<*>")).otherwise(F.col("content"))
     tokens = lines.select("doc_id", "line", F.trim(masked).alias("content")).where("content != ''")
-    tokens = tokens.select("doc_id", "line", F.split("content", " +").alias("words"))
+    tokens = tokens.select("doc_id", "line", F.split("content", " ").alias("words"))
     return tokens.select(
         "doc_id", "line", F.size("words").alias("tokens"), F.explode(_templates("words")).alias("template")
     )
@@ -54,7 +55,10 @@ def drop_recurring_lines(docs: DataFrame) -> DataFrame:
     stays null, with 0 lines; rows without ``doc_id`` stay unchanged. Rows that
     repeat a ``doc_id`` count as one document.
     """
-    templates = line_templates(docs.select("doc_id", "text"))
+    spark = docs.sparkSession
+    folder = new_workspace(spark, "line-templates")  # used twice, and far smaller than the texts
+    line_templates(docs.select("doc_id", "text")).write.parquet(folder)
+    templates = spark.read.parquet(folder)
     recurring = (
         templates.groupBy("template")
         .agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.count("*").alias("n"), F.max("tokens").alias("tokens"))
@@ -63,7 +67,7 @@ def drop_recurring_lines(docs: DataFrame) -> DataFrame:
     )
     later = templates.join(recurring, "template").where("doc_id > first")
     dropped = later.groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set("line").alias("_lines"))
-    found = docs.drop("n_lines", "n_dropped").join(dropped, F.col("doc_id") == F.col("_id"), "left")
+    found = docs.drop("n_lines", "n_dropped").join(dropped.hint("shuffle_hash"), F.col("doc_id") == F.col("_id"), "left")
     lines = F.split("text", "\n")
     kept = F.array_join(F.filter(lines, lambda x, k: ~F.array_contains("_lines", k)), "\n")
     return found.select(
