@@ -47,7 +47,7 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 @lru_cache(2)
-def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return tuple(np.cumprod(np.concatenate([[np.uint64(1)], np.full(n, b, np.uint64)])) for b in (BASE, INVERSE))
 
 
@@ -55,7 +55,7 @@ def word_hashes(data: bytes) -> np.ndarray:
     """A hash of each white-space separated word, wherever it stands."""
     x = np.frombuffer(data.lower() + b" ", np.uint8)
     blank = WHITE_SPACE[x]
-    up, down = _powers(max(1 << 14, 1 << len(x).bit_length()))
+    up, down = powers(max(1 << 14, 1 << len(x).bit_length()))
     total = np.concatenate([[np.uint64(0)], np.cumsum(BYTE_CODES[x] * up[: len(x)])])
     edge = np.diff(np.concatenate([[True], blank]).astype(np.int8))
     starts, ends = np.flatnonzero(edge == -1), np.flatnonzero(edge == 1)
@@ -121,7 +121,7 @@ def index_documents(docs: DataFrame, words: int, percent: int) -> DataFrame:
     return docs.mapInArrow(index, INDEXED)
 
 
-def _ids(frame: DataFrame) -> DataFrame:
+def short_or_shuffled(frame: DataFrame) -> DataFrame:
     """A list of ids to join with: broadcast while it is short."""
     return F.broadcast(frame) if frame.limit(BROADCAST_IDS + 1).count() <= BROADCAST_IDS else frame
 
@@ -168,11 +168,11 @@ def similar_components(docs: DataFrame, words: int = 5, percent: int = 80) -> Da
     groups = indexed.where("same is not null").groupBy("same").agg(F.min("doc_id").alias("first"))
     member = indexed.select("doc_id", "n_shingles", "same").join(groups, "same", "left")
     copies = member.where("doc_id > first").select("doc_id")
-    keys = indexed.join(_ids(copies), "doc_id", "left_anti").select("doc_id", F.explode("keys").alias("key"))
+    keys = indexed.join(short_or_shuffled(copies), "doc_id", "left_anti").select("doc_id", F.explode("keys").alias("key"))
 
     heads = keys.groupBy("key").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("last")).where("last > a")
     shared = stored(keys.join(heads.select("key", "a"), "key"), "shared")
-    involved = stored(docs.join(_ids(shared.select("doc_id").distinct()), "doc_id", "left_semi"), "involved")
+    involved = stored(docs.join(short_or_shuffled(shared.select("doc_id").distinct()), "doc_id", "left_semi"), "involved")
     pairs = shared.where("doc_id > a").select("a", F.col("doc_id").alias("b")).distinct()
     links = stored(verified(pairs, involved, words, percent), "links")
     labels = label_components(links, f"{folder}/first")

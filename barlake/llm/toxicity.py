@@ -170,6 +170,19 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(score, "doc_id long, score double")
 
 
+def keep_ordinary(docs: DataFrame, model: ToxicityModel, limit: float = 0.5) -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose ``text`` scores below ``limit``."""
+    learned, schema = replace(model), docs.schema
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = learned.open()
+        for batch in batches:
+            for part in texts.slices(batch):
+                yield part.filter(pa.array([own.score(x) < limit for x in part.column("text").to_pylist()], pa.bool_()))
+
+    return docs.mapInArrow(keep, schema)
+
+
 def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Toxicity of every document, learned from the labelled ones outside the held-out fold."""
     docs, labels = texts.documents(spark, source_dir), spark.read.parquet(f"{source_dir}/labels.parquet")
