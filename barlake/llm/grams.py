@@ -27,4 +27,4 @@ def mean_weights(data: bytes, weights: np.ndarray, bits: int = BITS) -> np.ndarr
         ids = gram_ids(p, bits)
         total += [w.take(ids).sum(dtype=float) for w in weights]
         n += len(ids)
-    return total / n
+    return total / max(n, 1)

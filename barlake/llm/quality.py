@@ -88,7 +88,7 @@ def fit(pages: list[tuple[int | None, str | None, str | None, str | None]]) -> Q
     metadata = np.zeros((len(pages), 320), np.float32)
     for k, (_, text, source, lang) in enumerate(pages):
         own = gram_counts((text or "").encode(), GRAM_BITS)
-        grams[k] = own / own.sum() * gram_scale()
+        grams[k] = own / max(own.sum(), 1) * gram_scale()
         metadata[k, metadata_features(source, lang, len((text or "").encode()))] = 1
     label = np.array([-1 if y is None else y for y, *_ in pages], int)
     labelled, pool = np.flatnonzero(label >= 0), np.flatnonzero(label < 0)
