@@ -13,7 +13,7 @@ import hashlib
 import json
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from barlake.llm import texts
 
-#: Words, and fragments, a worker remembers; it forgets later words once their text is done.
+#: Words, and fragments, a worker remembers.
 REMEMBERED = 250_000
 #: Words whose ids are concatenated at once.
 WORDS_AT_ONCE = 200_000
@@ -55,6 +55,19 @@ def forced_boundaries(vocabulary: list[str], word_end: str) -> np.ndarray:
     return apart & ~inside
 
 
+class Remembered(dict):
+    """Works out missing values, and keeps the first REMEMBERED of them."""
+
+    def __init__(self, work_out: Callable):
+        self.work_out = work_out
+
+    def __missing__(self, key: bytes) -> tuple[bytes, bytes]:
+        value = self.work_out(key)
+        if len(self) < REMEMBERED:
+            self[key] = value
+        return value
+
+
 class FragmentCodec:
     """Ids and decoded text of words, from their fragments."""
 
@@ -68,67 +81,51 @@ class FragmentCodec:
         #: Special tokens within texts stay special, as is the library's default.
         added = [re.escape(x["content"].encode()) for x in model["added_tokens"]]
         self.special = re.compile(b"|".join(added) or b"(?!)")
-        self.cut = forced_boundaries(
-            list(model["model"]["vocab"]), model["model"].get("end_of_word_suffix") or ""
-        ).tobytes()
-        self.ids: dict[bytes, bytes] = {}
-        self.decoded: dict[bytes, bytes] = {}
-        self.parts: dict[bytes, tuple[bytes, bytes]] = {}
-        self.passing: list[bytes] = []
-
-    def fragments(self, word: bytes) -> list[bytes]:
-        if self.special.search(word):
-            return [word]
-        at = [k for k, (a, b) in enumerate(pairwise(word), 1) if self.cut[256 * a + b]]
-        return [word[a:b] for a, b in pairwise([0, *at, len(word)])]
-
-    def learn(self, words: set[bytes]) -> None:
-        for w in self.passing:
-            del self.ids[w], self.decoded[w]
-        new = {w: self.fragments(w) for w in words if w not in self.ids}
-        self.passing = list(new)[max(0, REMEMBERED - len(self.ids)) :]
-        if len(self.parts) > REMEMBERED:
-            self.parts = {}
-        missing = list({x for own in new.values() for x in own if x not in self.parts})
-        for at in range(0, len(missing), 10_000):
-            own = missing[at : at + 10_000]
-            for x, e in zip(own, self.tokenizer.encode_batch([x.decode() for x in own], add_special_tokens=False)):
-                text = self.tokenizer.decode(e.ids, skip_special_tokens=False)
-                self.parts[x] = (np.array(e.ids, "<u4").tobytes(), f"{text} ".encode() if e.ids else b"")
-        for w, own in new.items():
-            self.ids[w] = b"".join([self.parts[x][0] for x in own])
-            self.decoded[w] = b"".join([self.parts[x][1] for x in own])
-
-    def words(self, text: bytes) -> Iterator[list[bytes]]:
-        """White space is dropped by the vocabulary and ends every token.
-
-        ASCII capitals are lowered first, as the vocabulary does itself,
-        unless that would make a special token of ordinary text.
+        table = forced_boundaries(list(model["model"]["vocab"]), model["model"].get("end_of_word_suffix") or "")
+        self.cut = {bytes([a, b]) for a, b in np.argwhere(table).tolist()}
+        self.parts = Remembered(self.encode_fragment)
+        self.known = Remembered(self.encode_word)
+
+    def encode_fragment(self, fragment: bytes) -> tuple[bytes, bytes]:
+        ids = self.tokenizer.encode(fragment.decode(), add_special_tokens=False).ids
+        text = self.tokenizer.decode(ids, skip_special_tokens=False)
+        return np.array(ids, "<u4").tobytes(), f"{text} ".encode() if ids else b""
+
+    def encode_word(self, word: bytes) -> tuple[bytes, bytes]:
+        at = [] if word.isalpha() or self.special.search(word) else [
+            k for k in range(1, len(word)) if word[k - 1 : k + 1] in self.cut
+        ]
+        if not at:
+            return self.parts[word]
+        own = [self.parts[word[a:b]] for a, b in pairwise([0, *at, len(word)])]
+        return b"".join([x for x, _ in own]), b"".join([x for _, x in own])
+
+    def encoded(self, text: bytes) -> Iterator[tuple[bytes, bytes]]:
+        """Ids and decoded tokens of the text, some words at a time.
+
+        White space is dropped by the vocabulary and ends every token. ASCII
+        capitals are lowered first, as the vocabulary does itself, unless that
+        would make a special token of ordinary text.
         """
         for piece in texts.pieces(text):
             low = piece.lower()
             words = (piece if self.special.search(low) else low).split()
             for at in range(0, len(words), WORDS_AT_ONCE):
-                yield words[at : at + WORDS_AT_ONCE]
+                ids, decoded = zip(*map(self.known.__getitem__, words[at : at + WORDS_AT_ONCE]))
+                yield b"".join(ids), b"".join(decoded)
 
     def digests(self, text: bytes) -> tuple[int, str, str]:
         n, ids, decoded, held = 0, hashlib.sha256(), hashlib.sha256(), b""
-        for words in self.words(text):
-            self.learn(set(words))
-            data = b"".join(map(self.ids.__getitem__, words))
+        for data, tokens in self.encoded(text):
             n += len(data) // 4
             ids.update(data)
-            data = held + b"".join(map(self.decoded.__getitem__, words))
-            decoded.update(data[:-1])  # no space behind the last token
-            held = data[-1:]
+            tokens = held + tokens
+            decoded.update(tokens[:-1])  # no space behind the last token
+            held = tokens[-1:]
         return n, ids.hexdigest(), decoded.hexdigest()
 
     def encode(self, text: bytes) -> np.ndarray:
-        out = []
-        for words in self.words(text):
-            self.learn(set(words))
-            out.append(b"".join(map(self.ids.__getitem__, words)))
-        return np.frombuffer(b"".join(out), "<u4")
+        return np.frombuffer(b"".join([ids for ids, _ in self.encoded(text)]), "<u4")
 
 
 def _selected(docs: DataFrame) -> DataFrame:
