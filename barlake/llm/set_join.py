@@ -32,7 +32,9 @@ from barlake.session import new_workspace
 BAND = 1.2
 #: Lists of document ids up to this length are broadcast; longer ones are shuffled.
 BROADCAST_IDS = 1_000_000
-INDEXED = "doc_id long, n_shingles long, same binary, keys array<long>"
+INDEXED = "doc_id long, n_shingles long, same binary, keys array<long>, sketch array<long>"
+#: 64-bit words of a sketch: the parities of a set's shingles by bucket.
+SKETCH = 8
 WHITE_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 _RANDOM = np.random.default_rng(11)
 BYTE_CODES = _RANDOM.integers(1, 1 << 63, 256, dtype=np.uint64)
@@ -105,6 +107,12 @@ def index_keys(own: np.ndarray, percent: int) -> np.ndarray:
     return np.unique(np.concatenate(out))
 
 
+def parities(own: np.ndarray) -> np.ndarray:
+    """Two sets differ in at least as many shingles as their parities differ in bits."""
+    buckets = (own & np.uint64(64 * SKETCH - 1)).astype(np.int64)
+    return np.packbits((np.bincount(buckets, minlength=64 * SKETCH) & 1).astype(np.uint8)).view(np.int64)
+
+
 def index_documents(docs: DataFrame, words: int, percent: int) -> DataFrame:
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -114,8 +122,8 @@ def index_documents(docs: DataFrame, words: int, percent: int) -> DataFrame:
                 keys = [index_keys(s, percent).view(np.int64) for s in sets]
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), pa.array(map(len, sets), pa.int64()), pa.array(same, pa.binary()),
-                     pa.array(keys, pa.list_(pa.int64()))],
-                    ["doc_id", "n_shingles", "same", "keys"],
+                     pa.array(keys, pa.list_(pa.int64())), pa.array([parities(s) for s in sets], pa.list_(pa.int64()))],
+                    ["doc_id", "n_shingles", "same", "keys", "sketch"],
                 )
 
     return docs.mapInArrow(index, INDEXED)
@@ -182,9 +190,13 @@ def similar_components(docs: DataFrame, words: int = 5, percent: int = 80) -> Da
         "key", "doc_id", F.coalesce("component", "doc_id").alias("component")
     )
     parted = grouped.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
-    parted = stored(grouped.join(parted.select("key"), "key"), "parted")
-    left, right = (parted.select("key", F.col("doc_id").alias(i), F.col("component").alias(f"of_{i}")) for i in "ab")
-    further = left.join(right, "key").where("a < b and of_a != of_b").select("a", "b").distinct()
+    sketches = indexed.select("doc_id", "n_shingles", "sketch")
+    parted = stored(grouped.join(parted.select("key"), "key").join(sketches, "doc_id"), "parted")
+    left, right = (parted.select("key", *(F.col(c).alias(f"{c}_{i}") for c in parted.columns if c != "key")) for i in "ab")
+    bits = " + ".join(f"bit_count(sketch_a[{k}] ^ sketch_b[{k}])" for k in range(SKETCH))
+    near = f"({bits}) * {100 + percent} <= (n_shingles_a + n_shingles_b) * {100 - percent}"
+    met = left.join(right, (left.key == right.key) & F.expr(f"doc_id_a < doc_id_b and component_a != component_b and {near}"))
+    further = met.select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b")).distinct()
     further = further.join(pairs, ["a", "b"], "left_anti")
     more = stored(verified(further, involved, words, percent), "further")
     labels = label_components(links.unionByName(more), f"{folder}/second") if more.take(1) else labels
