@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -15,12 +16,16 @@ def shared_folder(spark: SparkSession) -> str:
 
     Read from the session. Only when it is unset (a local session, as in
     tests) is a private folder created and registered as the checkpoint
-    folder, so ``DataFrame.checkpoint`` works as well.
+    folder, so ``DataFrame.checkpoint`` works as well. On a cluster executors
+    could not share such a folder, so there it is an error.
     """
     folder = spark.conf.get(CHECKPOINT_CONF, None)
     if not folder:
         folder = spark.sparkContext.getCheckpointDir()
     if not folder:
+        master = spark.sparkContext.master
+        if not re.match(r"local(\[|$)", master):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all executors of {master} share")
         folder = tempfile.mkdtemp(prefix="barlake-")
         spark.conf.set(CHECKPOINT_CONF, folder)
         spark.sparkContext.setCheckpointDir(folder)
