@@ -37,10 +37,16 @@ def _ts(run_ts: str | Column | None) -> Column:
     return run_timestamp(run_ts)
 
 
+def frame_mean(column: str, frame: WindowSpec) -> Column:
+    """Mean over a frame; exactly the value itself where the frame holds only one, so equal means compare equal."""
+    low = F.min(column).over(frame)
+    return F.when(low == F.max(column).over(frame), low.cast("double")).otherwise(F.avg(column).over(frame))
+
+
 def add_indicator_windows(df: DataFrame, w: WindowSpec) -> DataFrame:
     """Add every indicator column to bars, given the bar-order window ``w``."""
-    means = [F.avg("close").over(trailing(w, n)).alias(f"sma_{n}") for n in SMA_LENGTHS]
-    means += [F.avg("close").over(trailing(w, n)).alias(f"ema_{n}") for n in EMA_LENGTHS]
+    means = [frame_mean("close", trailing(w, n)).alias(f"sma_{n}") for n in SMA_LENGTHS]
+    means += [frame_mean("close", trailing(w, n)).alias(f"ema_{n}") for n in EMA_LENGTHS]
     means.append(F.avg("volume").over(trailing(w, VOLUME_MEAN_LENGTH)).alias(f"avg_volume_{VOLUME_MEAN_LENGTH}"))
     change = (F.col("close") - F.lag("close", 1).over(w)).alias("price_change")
     step1 = df.select("*", *means, change)

@@ -284,7 +284,7 @@ def latest_moving_averages(spark: SparkSession, source_dir: str, run_id: int | N
     landing, run = _ctx(spark, source_dir, run_id)
     staged = staged_of_run(landing, run).filter(F.col("symbol") == F.lit(symbol))
     compact = ind.indicator_compact(staged)
-    return signals.newest_rows(compact, n, ["symbol", "date", "close", "sma_7", "sma_20", "sma_50", "macd"])
+    return signals.newest_rows(compact, n, ["symbol", "date", "close", "sma_7", "sma_20", "sma_50", "macd"]).orderBy("rank")
 
 
 def latest_indicators(spark: SparkSession, source_dir: str, run_id: int | None = None,
@@ -295,7 +295,7 @@ def latest_indicators(spark: SparkSession, source_dir: str, run_id: int | None =
     compact = signals.labelled(ind.indicator_compact(staged))
     return signals.newest_rows(
         compact, n, ["symbol", "date", "close", "sma_20", "rsi_14", "rsi_signal", "trend_signal", "volume_signal"]
-    )
+    ).orderBy("rank")
 
 
 def latest_signal_per_symbol(spark: SparkSession, source_dir: str, run_id: int | None = None) -> DataFrame:
