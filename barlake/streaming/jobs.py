@@ -40,10 +40,10 @@ def landing_stream_path(folder: str) -> str:
 
 
 def _drive(spark: SparkSession, source_dir: str, process, state: str | None,
-           files_per_trigger: int | None = None) -> None:
+           files_per_trigger: int | None = None, restart=None) -> None:
     landing = Landing(spark, source_dir)
     state = state or new_workspace(spark, "stream")
-    handler = RunCompletion(spark, f"{state}/runs", process)
+    handler = RunCompletion(spark, f"{state}/runs", process, restart)
     run_stream(spark, landing_stream_path(landing.folder), _landing_schema(landing), handler,
                f"{state}/checkpoint", max_files_per_trigger=files_per_trigger)
 
@@ -73,7 +73,7 @@ def streaming_price_history(spark: SparkSession, source_dir: str, warehouse: War
         staged = staged_bars(_run_raw(landing, run_id, rows), run.run_ts)
         table.merge(rf.price_history_source(staged, matched=True), run.run_ts)
 
-    _drive(spark, source_dir, process, state)
+    _drive(spark, source_dir, process, state, restart=table.drop)
     return table.read()
 
 

@@ -22,12 +22,19 @@ from pyspark.sql import functions as F
 
 
 class RunCompletion:
-    """A ``foreachBatch`` handler that processes each complete run once."""
+    """A ``foreachBatch`` handler that processes complete runs in order.
 
-    def __init__(self, spark: SparkSession, state_folder: str, process_run: Callable[[int, DataFrame], None]):
+    Rows that land for a run already processed redo that run and all later
+    ones. Where results build on earlier runs, ``restart`` clears them first,
+    and every run is processed again from the buffered rows.
+    """
+
+    def __init__(self, spark: SparkSession, state_folder: str, process_run: Callable[[int, DataFrame], None],
+                 restart: Callable[[], None] | None = None):
         self.spark = spark
         self.state = state_folder.rstrip("/")
         self.process_run = process_run
+        self.restart = restart
 
     @property
     def buffer_path(self) -> str:
@@ -53,11 +60,15 @@ class RunCompletion:
             return []
         return sorted({int(r[0]) for r in seen.select("run_id").distinct().collect()})
 
-    def _done_runs(self) -> set[int]:
+    def _done_runs(self) -> dict[int, int]:
+        """Processed runs, each with the number of rows it had then."""
         done = self._read(self.done_path)
-        if done is None:
-            return set()
-        return {int(r[0]) for r in done.select("run_id").collect()}
+        return {} if done is None else {int(r.run_id): int(r.rows) for r in done.select("run_id", "rows").collect()}
+
+    def _mark(self, run_id: int, rows: int) -> None:
+        self.spark.createDataFrame([(run_id, rows)], "run_id bigint, rows bigint").write.mode("overwrite").parquet(
+            f"{self.done_path}/marker={run_id}"
+        )
 
     def run_rows(self, run_id: int) -> DataFrame:
         """The buffered landed rows of one run (one partition folder)."""
@@ -67,13 +78,19 @@ class RunCompletion:
 
     def _complete(self, runs: list[int]) -> None:
         done = self._done_runs()
+        rows = {r: self.run_rows(r).count() for r in runs}
+        changed = [r for r in runs if r in done and done[r] != rows[r]]
+        if changed:
+            again = [r for r in done if self.restart or r >= changed[0]]
+            for r in again:  # first, so that a stopped redo is taken up again
+                self._mark(r, -1)
+            if self.restart:
+                self.restart()
+            runs, done = sorted({*runs, *again}), {r: n for r, n in done.items() if r not in again}
         for r in runs:
-            if r in done:
-                continue
-            self.process_run(r, self.run_rows(r))
-            self.spark.createDataFrame([(r,)], "run_id bigint").write.mode("overwrite").parquet(
-                f"{self.done_path}/marker={r}"
-            )
+            if r not in done:
+                self.process_run(r, self.run_rows(r))
+                self._mark(r, rows.get(r) or self.run_rows(r).count())
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()

@@ -73,3 +73,21 @@ def test_streaming_ingest_one_file_per_batch(spark):
     assert_same_bag([tuple(r) for r in out.collect()], [tuple(r) for r in want.collect()])
     seen = spark.read.parquet(f"{state}/runs/seen").select("batch").distinct().count()
     assert seen == 6
+
+
+def test_rows_that_land_late_reach_every_table(spark):
+    """The newest run lands in two files, with a call after each."""
+    folder = _landing_copy(spark, [1, 2])
+    newest = spark.read.parquet(f"{data_dir('sf0.001')}/quote_landing.parquet").where("run_id = 3")
+    source = data_dir("sf0.001")
+    streams = {
+        sj.streaming_ingest: ing.run_bars(Landing(spark, source), 3),
+        sj.streaming_price_history: jobs.price_history(spark, source, run_id=3),
+        sj.incremental_indicators: jobs.technical_indicators(spark, source, run_id=3),
+    }
+    kept = {f: (Warehouse.fresh(spark, "late"), tempfile.mkdtemp(prefix="run-", dir="/tmp")) for f in streams}
+    for half in (0, 1):
+        newest.where(F.col("batch_id") % 2 == half).coalesce(1).write.parquet(f"{folder}/quote_landing-r3-{half}.parquet")
+        found = {f: f(spark, folder, warehouse=wh, state=state) for f, (wh, state) in kept.items()}
+    for f, want in streams.items():
+        assert_same_bag(*([tuple(r) for r in x.drop("scd_id").collect()] for x in (found[f], want)))
