@@ -98,6 +98,7 @@ def windowed_compact(
 # Largest array built while expanding copies; a row standing for more copies
 # is expanded in chunks so that no task materialises an unbounded array.
 EXPAND_CHUNK = 4096
+CHUNK = "_chunk"
 
 
 def _expand_in_place(compact: DataFrame) -> DataFrame:
@@ -109,7 +110,7 @@ def _expand_in_place(compact: DataFrame) -> DataFrame:
     return chunked.withColumn(REPS, F.explode(F.array_repeat(F.lit(True), size))).drop(REPS, "_chunk")
 
 
-def _expand_spread(heavy: DataFrame) -> DataFrame:
+def _expand_spread(heavy: DataFrame, keep_chunk: bool = False) -> DataFrame:
     """Rows standing for many copies: one descriptor row per chunk of copies,
     redistributed over tasks (only descriptors move), then expanded."""
     reps = F.col(REPS)
@@ -118,21 +119,22 @@ def _expand_spread(heavy: DataFrame) -> DataFrame:
     chunked = heavy.withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("long"), n_chunks - F.lit(1))))
     chunked = chunked.withColumn(REPS, F.least(chunk, reps - F.col("_chunk") * chunk))
     spread = chunked.repartition(F.xxhash64(*[F.col(c) for c in heavy.columns if c != REPS], F.col("_chunk")))
-    return spread.withColumn(REPS, F.explode(F.array_repeat(F.lit(True), F.col(REPS).cast("int")))).drop(
-        REPS, "_chunk"
-    )
+    rows = spread.withColumn(REPS, F.explode(F.array_repeat(F.lit(True), F.col(REPS).cast("int")))).drop(REPS)
+    return rows if keep_chunk else rows.drop(CHUNK)
 
 
-def expand_copies(compact: DataFrame) -> DataFrame:
+def expand_copies(compact: DataFrame, keep_chunk: bool = False) -> DataFrame:
     """One row per input row again: each compact row repeated ``_reps`` times.
 
     Rows standing for at most ``EXPAND_CHUNK`` copies expand where they are;
     larger ones are cut into chunks that are spread over tasks first. Best
     applied to stored compact rows, since the two parts each read the input.
+    ``keep_chunk`` keeps the number of each copy's chunk in ``_chunk``.
     """
     light = compact.filter(F.col(REPS) <= F.lit(EXPAND_CHUNK))
     heavy = compact.filter(F.col(REPS) > F.lit(EXPAND_CHUNK))
-    return _expand_in_place(light).unionByName(_expand_spread(heavy))
+    light = _expand_in_place(light)
+    return (light.withColumn(CHUNK, F.lit(0).cast("long")) if keep_chunk else light).unionByName(_expand_spread(heavy, keep_chunk))
 
 
 def windowed(

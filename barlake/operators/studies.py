@@ -14,7 +14,7 @@ import sys
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from barlake.functions.bars import nan_to_null
 from barlake.operators.ordered import BAR_ORDER, trailing, windowed
@@ -134,6 +134,8 @@ def true_ema_macd(staged: DataFrame) -> DataFrame:
     chunk = F.lit(4096).cast("long")
     n_chunks = F.floor((F.col("_n") + chunk - F.lit(1)) / chunk).cast("long")
     rows = with_copies.withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("long"), n_chunks - F.lit(1))))
+    # a symbol's bars lie in one task here; deal them out before they multiply
+    rows = rows.repartition(F.xxhash64(*RAW_COLUMNS, "_chunk"))
     size = F.least(chunk, F.col("_n") - F.col("_chunk") * chunk)
     rows = rows.withColumn("_k", F.explode(F.sequence(F.lit(1).cast("long"), size)))
     rows = rows.withColumn("_j", F.col("_chunk") * chunk + F.col("_k"))
@@ -190,17 +192,32 @@ def symbol_statistics(staged: DataFrame) -> DataFrame:
 
 
 QUANTILES = (0.05, 0.5, 0.95)
-# Rank error of the quantile sketch is about rows / accuracy.
-QUANTILE_ACCURACY = 10_000
+QUANTILE_ERROR = 0.01
 
 
-def return_quantiles_approx(staged: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
-    """Approximate 5th, 50th and 95th percentiles of each symbol's same-day
-    return (values taken from the data), with the exact row count. A
-    mergeable sketch per symbol, so it aggregates partially before shuffling."""
-    q = F.percentile_approx("daily_return_pct", list(QUANTILES), accuracy)
-    g = staged.groupBy("symbol").agg(F.count(F.lit(1)).cast("long").alias("bars"), q.alias("_q"))
-    return g.select("symbol", "bars", F.col("_q")[0].alias("p05"), F.col("_q")[1].alias("p50"), F.col("_q")[2].alias("p95"))
+def return_quantiles_approx(staged: DataFrame, error: float = QUANTILE_ERROR) -> DataFrame:
+    """The 5th, 50th and 95th percentiles of each symbol's same-day return, as
+    values taken from the data, with the row count.
+
+    Returns are counted per distinct value first, so repeated bars collapse
+    before the shuffle. Of the values with a share of smaller rows within
+    ``error`` of the quantile, the nearest is taken; where none is, the value
+    whose repeats cover the quantile.
+    """
+    value = F.col("daily_return_pct")
+    counts = staged.groupBy("symbol", value).agg(F.count(F.lit(1)).alias("_n"), F.count(value).alias("_valued"))
+    by_value = Window.partitionBy("symbol").orderBy(value)
+    ranked = counts.withColumns({
+        "_below": F.sum("_valued").over(by_value) - F.col("_valued"),
+        "_bars": F.sum("_n").over(Window.partitionBy("symbol")),
+    }).withColumn("_v", value)
+    picks = []
+    for name, q in zip(("p05", "p50", "p95"), QUANTILES):
+        at, slack = F.col("_bars") * q, F.col("_bars") * error
+        near = F.col("_below").between(F.floor(at - slack), F.ceil(at + slack)) & value.isNotNull()
+        nearest = F.min(F.when(near, F.struct(F.abs(F.col("_below") - at).alias("off"), "_v")))["_v"]
+        picks.append(F.coalesce(nearest, F.max(F.when(F.col("_below") <= at, value))).alias(name))
+    return ranked.groupBy("symbol").agg(F.sum("_n").cast("long").alias("bars"), *picks)
 
 
 def intraday_rollup(landing: DataFrame) -> DataFrame:

@@ -15,15 +15,12 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass, field
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barlake.operators.history import CLOSED, OPEN, STATE, match_columns, merge_versions, with_match_columns
-from barlake.plans.tables import Warehouse, _q, layer_name
-
-_PROPS = ("barlake.root", "barlake.merges", "barlake.open", "barlake.last_merge_ts")
+from barlake.plans.tables import STORED_ROOT, WORK_LAYER, Warehouse, _q, layer_name
 
 
 class MergeOrderError(ValueError):
@@ -66,16 +63,13 @@ class VersionedTable:
     def state(self) -> HistoryState | None:
         if not self.exists():
             return None
-        props = {
-            r[0]: r[1]
-            for r in self.spark.sql(f"SHOW TBLPROPERTIES {self.wh.qualified(self.layer, self.name)}").collect()
-        }
-        if "barlake.root" not in props:
+        props = self.wh.properties(self.layer, self.name)
+        if STORED_ROOT not in props:
             return None
         merges = [int(x) for x in props.get("barlake.merges", "").split(",") if x]
         open_merge = props.get("barlake.open") or None
         return HistoryState(
-            root=props["barlake.root"],
+            root=props[STORED_ROOT],
             merges=merges,
             open_merge=int(open_merge) if open_merge else None,
             last_merge_ts=props.get("barlake.last_merge_ts") or None,
@@ -101,7 +95,7 @@ class VersionedTable:
         self.wh.ensure_layer(self.layer)
         fq = self.wh.qualified(self.layer, self.name)
         values = {
-            "barlake.root": st.root,
+            STORED_ROOT: st.root,
             "barlake.merges": ",".join(str(m) for m in st.merges),
             "barlake.open": "" if st.open_merge is None else str(st.open_merge),
             "barlake.last_merge_ts": st.last_merge_ts or "",
@@ -122,26 +116,27 @@ class VersionedTable:
             return self.spark.createDataFrame([], self.schema)
         return self.wh.read(self.layer, self.name)
 
-    def _merge_table(self, merge_id: int) -> str:
-        return self.wh.qualified(self.layer, f"{self.name}__m{merge_id}")
+    def _merge_name(self, merge_id: int | str = "") -> str:
+        return f"{self.layer}__{self.name}__m{merge_id}"
 
     def open_versions(self, st: HistoryState | None) -> DataFrame:
+        """The open versions; an error when their recorded folder is gone."""
         if st is None or st.open_merge is None:
             return self.spark.createDataFrame([], self.schema)
-        if self.buckets and self.wh.exists(self.layer, f"{self.name}__m{st.open_merge}"):
-            t = self.spark.table(self._merge_table(st.open_merge))
+        stored = self.spark.read.schema(self.schema).parquet(f"{st.root}/merges/merge={st.open_merge}/state={OPEN}")
+        if self.buckets and self.wh.exists(WORK_LAYER, self._merge_name(st.open_merge)):
+            t = self.wh.read(WORK_LAYER, self._merge_name(st.open_merge))
             return t.filter(F.col(STATE) == F.lit(OPEN)).select(*self.columns, *match_columns(self.key))
-        try:
-            return self.spark.read.schema(self.schema).parquet(f"{st.root}/merges/merge={st.open_merge}/state={OPEN}")
-        except AnalysisException:
-            # The merge left no open version (its folder was never written).
-            return self.spark.createDataFrame([], self.schema)
+        return stored
 
     # -- writing ---------------------------------------------------------
-    def _write_merge(self, rows: DataFrame, st: HistoryState, merge_id: int) -> None:
-        """Write one merge's versions (with ``state``) under ``merges/merge=<id>``."""
+    def _write_merge(self, rows: DataFrame, st: HistoryState, merge_id: int) -> int | None:
+        """Write one merge's versions (with ``state``) under ``merges/merge=<id>``.
+
+        Returns the merge's id if it has open versions, else None.
+        """
         if self.buckets:
-            self.wh.ensure_layer(self.layer)
+            self.wh.ensure_layer(WORK_LAYER)
             keys = match_columns(self.key)
             out = rows if all(k in rows.columns for k in keys) else with_match_columns(rows, self.key)
             (
@@ -150,7 +145,7 @@ class VersionedTable:
                 .bucketBy(self.buckets, *keys)
                 .sortBy(*keys)
                 .option("path", f"{st.root}/merges/merge={merge_id}")
-                .saveAsTable(self._merge_table(merge_id))
+                .saveAsTable(self.wh.qualified(WORK_LAYER, self._merge_name(merge_id)))
             )
         else:
             (
@@ -160,6 +155,8 @@ class VersionedTable:
                 .partitionBy("merge", STATE)
                 .parquet(f"{st.root}/merges")
             )
+        written = self.spark.read.parquet(f"{st.root}/merges").filter((F.col("merge") == merge_id) & (F.col(STATE) == OPEN))
+        return merge_id if written.take(1) else None
 
     def merge(self, source: DataFrame, merge_ts: str) -> DataFrame:
         """Merge ``source`` (one row per key) at ``merge_ts`` and publish."""
@@ -179,8 +176,8 @@ class VersionedTable:
             merged = merge_versions(opened, src.select(*[c for c in self.columns if c in src.columns]),
                                     merge_ts, self.key, self.tracked)
         merge_id = (uuid.uuid4().int >> 72) or 1
-        self._write_merge(merged, st, merge_id)
-        new = HistoryState(st.root, st.merges + [merge_id], merge_id, merge_ts)
+        opened_by = self._write_merge(merged, st, merge_id)
+        new = HistoryState(st.root, st.merges + [merge_id], opened_by, merge_ts)
         self._commit(new)
         return self.read()
 
@@ -190,8 +187,18 @@ class VersionedTable:
         st = self._new_state()
         merge_id = (uuid.uuid4().int >> 72) or 1
         state = F.when(F.col("valid_to").isNull(), F.lit(OPEN)).otherwise(F.lit(CLOSED))
-        self._write_merge(versions.select(*self.columns).withColumn(STATE, state), st, merge_id)
-        self._commit(HistoryState(st.root, [merge_id], merge_id, last_merge_ts))
+        opened_by = self._write_merge(versions.select(*self.columns).withColumn(STATE, state), st, merge_id)
+        self._commit(HistoryState(st.root, [merge_id], opened_by, last_merge_ts))
+        return self.read()
+
+    def add_closed(self, versions: DataFrame) -> DataFrame:
+        """Add closed versions as a batch of their own; those that the table
+        has already (by ``scd_id``) are left out, so a repeat adds nothing."""
+        new = versions.join(self.read().select("scd_id"), "scd_id", "left_anti").select(*self.columns)
+        st = self.state() or self._new_state()
+        merge_id = (uuid.uuid4().int >> 72) or 1
+        self._write_merge(new.withColumn(STATE, F.lit(CLOSED)), st, merge_id)
+        self._commit(HistoryState(st.root, st.merges + [merge_id], st.open_merge, st.last_merge_ts))
         return self.read()
 
     def rewrite_closed(self, keep_condition) -> DataFrame:
@@ -214,9 +221,9 @@ class VersionedTable:
     def drop(self) -> None:
         """Drop the published history (and its per-merge tables); the next
         merge starts a new baseline. Files stay where they are."""
-        prefix = f"{self.name}__m"
-        if self.spark.catalog.databaseExists(self.wh.db(self.layer)):
-            for t in self.spark.catalog.listTables(self.wh.db(self.layer)):
+        prefix = self._merge_name()
+        if self.spark.catalog.databaseExists(self.wh.db(WORK_LAYER)):
+            for t in self.spark.catalog.listTables(self.wh.db(WORK_LAYER)):
                 if t.name.startswith(prefix):
-                    self.wh.drop(self.layer, t.name)
+                    self.wh.drop(WORK_LAYER, t.name)
         self.wh.drop(self.layer, self.name)

@@ -3,8 +3,9 @@
 Steps: split and trim each batch's symbol list; take the quote service's
 answers (at most two tries per item, only errors retried); keep the frames of
 ok answers - failed and empty items are skipped while the rest load; give
-them the raw table's types; replace the raw table all or nothing. An empty
-load is refused unless explicitly allowed. Nothing passes through the driver.
+them the raw table's types; replace the raw table all or nothing; publish the
+load report per requested symbol. An empty load is refused unless explicitly
+allowed. Nothing passes through the driver.
 """
 
 from __future__ import annotations
@@ -23,6 +24,8 @@ from barlake.plans.tables import Warehouse
 
 RAW_LAYER = "raw"
 RAW_TABLE = "stock_prices"
+BACKFILL_TABLE = "stock_prices_by_run"
+LOAD_REPORT = ("quality", "load_report")
 
 
 def run_bars(landing: Landing, run_id: int) -> DataFrame:
@@ -64,10 +67,12 @@ def load_raw(warehouse: Warehouse, bars: DataFrame, allow_empty: bool = False) -
 def ingest_run(
     warehouse: Warehouse, landing: Landing, run_id: int | None = None, allow_empty: bool = False
 ) -> DataFrame:
-    """Run the ingest for one run (default: the latest) and return the
-    published raw table."""
+    """Run the ingest for one run (default: the latest), publish its load
+    report as ``quality.load_report``, and return the published raw table."""
     rid = landing.latest_run_id() if run_id is None else int(run_id)
-    return load_raw(warehouse, run_bars(landing, rid), allow_empty=allow_empty)
+    loaded = load_raw(warehouse, run_bars(landing, rid), allow_empty=allow_empty)
+    warehouse.publish(ingest_report(landing, rid, loaded), *LOAD_REPORT)
+    return loaded
 
 
 def ingest_report(landing: Landing, run_id: int, bars: DataFrame | None = None) -> DataFrame:
@@ -103,20 +108,33 @@ def ingest_report(landing: Landing, run_id: int, bars: DataFrame | None = None)
     return per_symbol.unionByName(total)
 
 
-def raw_backfill(landing: Landing, folder: str, run_ids: Iterable[int] | None = None) -> DataFrame:
-    """Rebuild the raw bars of the given runs (default: all) into ``folder``,
-    one sub-folder per ``run_id``. Only the runs given are rewritten: dynamic
-    partition overwrite replaces just the partitions present in the data."""
-    bars = all_run_bars(landing, run_ids)
-    (
-        bars.select("run_id", *RAW_COLUMNS)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("run_id")
-        .parquet(folder)
-    )
-    back = landing.spark.read.parquet(folder)
-    return back.select(F.col("run_id").cast("bigint").alias("run_id"), *RAW_COLUMNS)
+def raw_backfill(warehouse: Warehouse, landing: Landing, run_ids: Iterable[int] | None = None) -> DataFrame:
+    """Rebuild the raw bars of the given runs (default: all) in the table
+    ``raw.stock_prices_by_run``, one folder per run.
+
+    The new folders are written first; then each run's partition is pointed at
+    its new folder, or dropped where the run has no rows now. Runs that are
+    not given stay as they are.
+    """
+    spark = warehouse.spark
+    ids = [r.run_id for r in landing.runs()] if run_ids is None else sorted({int(r) for r in run_ids})
+    bars = all_run_bars(landing, ids).select("run_id", *RAW_COLUMNS)
+    path = warehouse.write_files(bars, RAW_LAYER, BACKFILL_TABLE, partition_by=("run_id",))
+    warehouse.ensure_layer(RAW_LAYER)
+    table = warehouse.qualified(RAW_LAYER, BACKFILL_TABLE)
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in bars.schema.fields)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet PARTITIONED BY (run_id) LOCATION '{path}'")
+    # one row per load run
+    landed = {r.run_id for r in spark.read.schema(bars.schema).parquet(path).select("run_id").distinct().collect()}
+    for run in ids:
+        part = f"PARTITION (run_id = {run})"
+        if run in landed:
+            spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {part} LOCATION '{path}/run_id={run}'")
+            spark.sql(f"ALTER TABLE {table} {part} SET LOCATION '{path}/run_id={run}'")
+        else:
+            spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {part}")
+    spark.sql(f"REFRESH TABLE {table}")
+    return spark.table(table).select("run_id", *RAW_COLUMNS)
 
 
 # Expected-result SQL (DuckDB, over the four landing tables as views): the raw bars

@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from typing import Iterable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -21,7 +20,7 @@ from barlake.operators import quality, signals, studies
 from barlake.operators.history import history_changes, rebuild_versions
 from barlake.operators.indicators import INDICATOR_CTES
 from barlake.operators.staging import REJECTED_CTE, STAGED_CTE
-from barlake.operators.ordered import COPY, expand_copies, position
+from barlake.operators.ordered import CHUNK, expand_copies, position
 from barlake.operators.relational import rows_equal, union_all
 from barlake.operators.staging import rejected_bars as rejected_rows
 from barlake.operators.staging import staged_bars as stage
@@ -208,12 +207,10 @@ def load_full_refresh(
 
 
 def raw_backfill(
-    spark: SparkSession, source_dir: str, folder: str | None = None, run_ids: Iterable[int] | None = None
+    spark: SparkSession, source_dir: str, run_ids: Iterable[int] | None = None, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Raw bars of every run (or the given runs) in one table, one folder per run."""
-    landing = Landing(spark, source_dir)
-    target = folder or f"{Warehouse.fresh(spark).root}/raw_backfill"
-    return ing.raw_backfill(landing, target, run_ids)
+    """Raw bars of all runs in one table, one folder per run; with ``run_ids`` only those are rebuilt."""
+    return ing.raw_backfill(_wh(spark, warehouse), Landing(spark, source_dir), run_ids)
 
 
 # -- staging and indicators ---------------------------------------------------------
@@ -308,20 +305,24 @@ def latest_signal_per_symbol(spark: SparkSession, source_dir: str, run_id: int |
     )
 
 
-def preview(spark: SparkSession, source_dir: str, run_id: int | None = None, n: int = 10) -> DataFrame:
-    """A few rows of the indicator table (which rows is left to Spark)."""
-    return technical_indicators(spark, source_dir, run_id).limit(n)
+def preview(spark: SparkSession, source_dir: str, run_id: int | None = None, n: int = 10,
+            warehouse: Warehouse | None = None) -> DataFrame:
+    """A few rows of the indicator table (which rows is left to Spark): of the
+    one published in ``warehouse``, else computed for run R."""
+    table = warehouse.read(*rf.INDICATORS) if warehouse else technical_indicators(spark, source_dir, run_id)
+    return table.limit(n)
 
 
 def sort_symbol_date(spark: SparkSession, source_dir: str, run_id: int | None = None,
                      warehouse: Warehouse | None = None) -> DataFrame:
     """The indicator table in symbol, date (then bar) order, stored in that
-    order: a range-partitioned sort of the compact rows, expanded in place."""
+    order. Copies of a bar are expanded before the sort, whose key ends in
+    their chunk number, so that a bar with many copies spreads over tasks."""
     landing, run = _ctx(spark, source_dir, run_id)
     compact = signals.labelled(_compact(landing, run))
-    ordered = compact.orderBy(F.col("symbol").asc_nulls_first(), position().asc_nulls_first())
-    ts = run_timestamp(run.run_ts)
-    rows = expand_copies(ordered).drop(COPY).withColumn("created_at", ts).select(*INDICATOR_COLUMNS)
+    copies = expand_copies(compact, keep_chunk=True)
+    ordered = copies.orderBy(F.col("symbol").asc_nulls_first(), position().asc_nulls_first(), CHUNK)
+    rows = ordered.withColumn("created_at", run_timestamp(run.run_ts)).select(*INDICATOR_COLUMNS)
     wh = _wh(spark, warehouse)
     wh.publish(rows, *rf.INDICATORS)
     return rows
@@ -479,13 +480,9 @@ def _merge_runs(table, landing: Landing, upto: int, source_of) -> None:
     wh = table.wh
     sources = source_of(staged_of_runs(landing, [r.run_id for r in runs]))
     path = wh.write_files(sources, "work", table.name + "_sources", partition_by=("run_id",))
-    schema = wh.spark.read.parquet(path).drop("run_id").schema
+    stored = wh.spark.read.schema(sources.schema).parquet(path)
     for r in runs:
-        try:
-            src = wh.spark.read.schema(schema).parquet(f"{path}/run_id={r.run_id}")
-        except AnalysisException:
-            src = wh.spark.createDataFrame([], schema)
-        table.merge(src, r.run_ts)
+        table.merge(stored.filter(F.col("run_id") == r.run_id).drop("run_id"), r.run_ts)
 
 
 def _rebuild_runs(table, landing: Landing, upto: int, source_of) -> None:
@@ -524,24 +521,34 @@ def build_price_history(spark: SparkSession, source_dir: str, run_id: int | None
     return wh
 
 
-def price_history(spark: SparkSession, source_dir: str, run_id: int | None = None) -> DataFrame:
+# The jobs below work on a stored history: with ``warehouse``, they take the
+# one that daily refreshes left there, whatever ``run_id`` says, and land no
+# data. Without it they first build the history of runs 1..R.
+
+
+def price_history(spark: SparkSession, source_dir: str, run_id: int | None = None,
+                  warehouse: Warehouse | None = None) -> DataFrame:
     """Type-2 history of the staged bars over runs 1..R, tracking close, volume, high and low."""
-    wh = build_price_history(spark, source_dir, run_id)
+    wh = warehouse or build_price_history(spark, source_dir, run_id)
     return rf.price_history_table(wh).read()
 
 
-def rsi_signal_history(spark: SparkSession, source_dir: str, run_id: int | None = None) -> DataFrame:
+def rsi_signal_history(spark: SparkSession, source_dir: str, run_id: int | None = None,
+                       warehouse: Warehouse | None = None) -> DataFrame:
     """Type-2 history of the Overbought/Oversold RSI rows over runs 1..R."""
+    if warehouse:
+        return rf.signal_history_table(warehouse).read()
     landing, run = _ctx(spark, source_dir, run_id)
     table = rf.signal_history_table(Warehouse.fresh(spark))
     _rebuild_runs(table, landing, run.run_id, _signal_sources)
     return table.read()
 
 
-def bar_changes(spark: SparkSession, source_dir: str, run_id: int | None = None) -> DataFrame:
+def bar_changes(spark: SparkSession, source_dir: str, run_id: int | None = None,
+                warehouse: Warehouse | None = None) -> DataFrame:
     """Inserts, updates and deletes each merge applied, per run and key."""
     landing = Landing(spark, source_dir)
-    hist = price_history(spark, source_dir, run_id)
+    hist = price_history(spark, source_dir, run_id, warehouse)
     runs = landing.load_runs.select("run_id", F.col("run_ts").alias("t"))
     # load_runs holds one row per scheduled run: a small, fixed-size side.
     return history_changes(hist).join(F.broadcast(runs), "t").select(
@@ -549,12 +556,13 @@ def bar_changes(spark: SparkSession, source_dir: str, run_id: int | None = None)
     )
 
 
-def signal_changes(spark: SparkSession, source_dir: str, run_id: int | None = None) -> DataFrame:
+def signal_changes(spark: SparkSession, source_dir: str, run_id: int | None = None,
+                   warehouse: Warehouse | None = None) -> DataFrame:
     """Per run and symbol-day, how the RSI signal history changed: a signal
     that appeared ('insert'), moved to another RSI value or label ('update')
     or stopped being extreme ('delete'), with the old and new RSI and label."""
     landing = Landing(spark, source_dir)
-    hist = rsi_signal_history(spark, source_dir, run_id)
+    hist = rsi_signal_history(spark, source_dir, run_id, warehouse)
     runs = landing.load_runs.select("run_id", F.col("run_ts").alias("t"))
     # load_runs holds one row per scheduled run: a small, fixed-size side.
     changes = history_changes(hist, values=("rsi_14", "rsi_signal"))
@@ -564,15 +572,17 @@ def signal_changes(spark: SparkSession, source_dir: str, run_id: int | None = No
 
 
 def history_current(spark: SparkSession, source_dir: str, run_id: int | None = None,
-                    symbol: str | None = None) -> DataFrame:
+                    symbol: str | None = None,
+                    warehouse: Warehouse | None = None) -> DataFrame:
     """The open versions of the price history, optionally for one symbol."""
-    h = price_history(spark, source_dir, run_id).filter(F.col("valid_to").isNull())
+    h = price_history(spark, source_dir, run_id, warehouse).filter(F.col("valid_to").isNull())
     return h if symbol is None else h.filter(F.col("symbol") == F.lit(symbol))
 
 
-def history_closed(spark: SparkSession, source_dir: str, run_id: int | None = None) -> DataFrame:
+def history_closed(spark: SparkSession, source_dir: str, run_id: int | None = None,
+                   warehouse: Warehouse | None = None) -> DataFrame:
     """Closed price versions with the number of midnights each stayed valid."""
-    h = price_history(spark, source_dir, run_id).filter(F.col("valid_to").isNotNull())
+    h = price_history(spark, source_dir, run_id, warehouse).filter(F.col("valid_to").isNotNull())
     return h.select(
         "symbol", "date", "close", "valid_from", "valid_to",
         F.datediff(F.to_date("valid_to"), F.to_date("valid_from")).cast("int").alias("days_valid"),
@@ -590,18 +600,20 @@ def _adjustments(hist: DataFrame) -> DataFrame:
 
 
 def price_adjustments(spark: SparkSession, source_dir: str, run_id: int | None = None,
-                      symbol: str | None = None) -> DataFrame:
+                      symbol: str | None = None,
+                      warehouse: Warehouse | None = None) -> DataFrame:
     """Every price version with the previous version's close and the adjustment from it."""
-    h = price_history(spark, source_dir, run_id)
+    h = price_history(spark, source_dir, run_id, warehouse)
     if symbol is not None:
         h = h.filter(F.col("symbol") == F.lit(symbol))
     return _adjustments(h).drop("_next_from")
 
 
-def revision_patterns(spark: SparkSession, source_dir: str, run_id: int | None = None) -> DataFrame:
+def revision_patterns(spark: SparkSession, source_dir: str, run_id: int | None = None,
+                      warehouse: Warehouse | None = None) -> DataFrame:
     """Per symbol: revised days, revisions, mean and largest absolute
     adjustment, and deletions (closed versions with no later version)."""
-    a = _adjustments(price_history(spark, source_dir, run_id))
+    a = _adjustments(price_history(spark, source_dir, run_id, warehouse))
     adj = F.col("price_adjustment")
     per_day = a.groupBy("symbol", "date").agg(
         F.count(adj).alias("n"),
@@ -619,9 +631,10 @@ def revision_patterns(spark: SparkSession, source_dir: str, run_id: int | None =
 
 
 def signal_status(spark: SparkSession, source_dir: str, run_id: int | None = None,
-                  symbol: str | None = None) -> DataFrame:
+                  symbol: str | None = None,
+                  warehouse: Warehouse | None = None) -> DataFrame:
     """Every RSI signal version labelled CURRENT (open) or HISTORICAL."""
-    h = rsi_signal_history(spark, source_dir, run_id)
+    h = rsi_signal_history(spark, source_dir, run_id, warehouse)
     if symbol is not None:
         h = h.filter(F.col("symbol") == F.lit(symbol))
     return h.select(
@@ -631,11 +644,12 @@ def signal_status(spark: SparkSession, source_dir: str, run_id: int | None = Non
 
 
 def history_as_of(spark: SparkSession, source_dir: str, run_id: int | None = None,
-                  at: str | None = None) -> DataFrame:
+                  at: str | None = None,
+                  warehouse: Warehouse | None = None) -> DataFrame:
     """The version of every symbol-day valid at time ``at`` (default: run 3's time)."""
     landing = Landing(spark, source_dir)
     t = run_timestamp(at or landing.run(3).run_ts)
-    h = price_history(spark, source_dir, run_id)
+    h = price_history(spark, source_dir, run_id, warehouse)
     return h.filter((F.col("valid_from") <= t) & (F.col("valid_to").isNull() | (t < F.col("valid_to"))))
 
 
@@ -650,35 +664,34 @@ def archive_cutoff(landing: Landing, now: str | None):
 
 
 def history_archive(spark: SparkSession, source_dir: str, run_id: int | None = None, now: str | None = None,
-                    purge: bool = False) -> DataFrame:
-    """Copy versions closed before the cutoff into the archive table; with
-    ``purge`` also remove them from the history (same cutoff). Returns the
-    archive, or the purged history."""
-    landing = Landing(spark, source_dir)
-    wh = build_price_history(spark, source_dir, run_id)
-    table = rf.price_history_table(wh)
-    cutoff = archive_cutoff(landing, now)
-    hist = table.read()
-    archived = wh.publish(hist.filter(F.col("valid_to") < cutoff), "snapshots", "stock_prices_snapshot_archive")
-    if not purge:
-        return archived
-    return table.rewrite_closed(F.col("valid_to") >= cutoff)
+                    warehouse: Warehouse | None = None) -> DataFrame:
+    """Add the price versions closed before the cutoff to the archive table and return the archive."""
+    wh = warehouse or build_price_history(spark, source_dir, run_id)
+    old = F.col("valid_to") < archive_cutoff(Landing(spark, source_dir), now)
+    return rf.price_history_table(wh, target=rf.PRICE_ARCHIVE).add_closed(rf.price_history_table(wh).read().filter(old))
+
+
+def history_purge(spark: SparkSession, source_dir: str, run_id: int | None = None, now: str | None = None,
+                  warehouse: Warehouse | None = None) -> DataFrame:
+    """Archive as ``history_archive`` does, then remove the archived versions
+    from the price history and return it (open versions always stay)."""
+    wh = warehouse or build_price_history(spark, source_dir, run_id)
+    history_archive(spark, source_dir, run_id, now, wh)
+    return rf.price_history_table(wh).rewrite_closed(F.col("valid_to") >= archive_cutoff(Landing(spark, source_dir), now))
 
 
-def history_purge(spark: SparkSession, source_dir: str, run_id: int | None = None,
-                  now: str | None = None) -> DataFrame:
-    """The price history with the archived versions removed (open versions always stay)."""
-    return history_archive(spark, source_dir, run_id, now, purge=True)
+REMAINING_TABLES = ("quality", "remaining_tables")
 
 
-def history_reset(spark: SparkSession, source_dir: str, run_id: int | None = None) -> DataFrame:
-    """Drop both histories, list what remains, and start a new baseline from
-    one merge of run R."""
+def history_reset(spark: SparkSession, source_dir: str, run_id: int | None = None,
+                  warehouse: Warehouse | None = None) -> DataFrame:
+    """Drop both histories, list what remains in ``quality.remaining_tables``,
+    and start a new baseline from one merge of run R."""
     landing, run = _ctx(spark, source_dir, run_id)
-    wh = build_price_history(spark, source_dir, run_id)
+    wh = warehouse or build_price_history(spark, source_dir, run_id)
     rf.price_history_table(wh).drop()
     rf.signal_history_table(wh).drop()
-    wh.list_tables()
+    wh.publish(wh.list_tables(), *REMAINING_TABLES)
     table = rf.price_history_table(wh)
     table.merge(rf.price_history_source(staged_of_run(landing, run)), run.run_ts)
     return table.read().select(*PRICE_HISTORY_COLUMNS)
@@ -723,13 +736,7 @@ def refresh_run(spark: SparkSession, source_dir: str, run_id: int | None = None,
 
 
 PUBLISHED_MODELS = (
-    (ing.RAW_LAYER, ing.RAW_TABLE, "table"),
-    (*rf.STAGING, "view"),
-    (*rf.MOVING_AVERAGES, "table"),
-    (*rf.RSI, "table"),
-    (*rf.INDICATORS, "table"),
-    (*rf.PRICE_SNAPSHOT, "table"),
-    (*rf.SIGNAL_SNAPSHOT, "table"),
+    (ing.RAW_LAYER, ing.RAW_TABLE), rf.STAGING, rf.MOVING_AVERAGES, rf.RSI, rf.INDICATORS, rf.PRICE_SNAPSHOT, rf.SIGNAL_SNAPSHOT
 )
 
 
@@ -737,12 +744,13 @@ def publish_layers(spark: SparkSession, source_dir: str, run_id: int | None = No
     """After the transform job: each published model with its layer, kind and row count."""
     wh = Warehouse.fresh(spark)
     refresh_run(spark, source_dir, run_id, warehouse=wh)
+    kinds = {(r.layer, r.name): r.kind for r in wh.list_tables().collect()}
     parts = [
         wh.read(layer, name).agg(F.count(F.lit(1)).alias("n_rows")).select(
-            F.lit(layer).alias("layer"), F.lit(name).alias("name"), F.lit(kind).alias("kind"),
+            F.lit(layer).alias("layer"), F.lit(name).alias("name"), F.lit(kinds[layer, name]).alias("kind"),
             F.col("n_rows").cast("long"),
         )
-        for layer, name, kind in PUBLISHED_MODELS
+        for layer, name in PUBLISHED_MODELS
     ]
     return union_all(*parts)
 

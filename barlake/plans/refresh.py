@@ -50,6 +50,7 @@ STAGING = ("staging", "stg_stock_prices")
 MOVING_AVERAGES = ("analytics", "stock_moving_averages")
 RSI = ("analytics", "stock_rsi")
 INDICATORS = ("analytics", "stock_technical_indicators")
+PRICE_ARCHIVE = ("snapshots", "stock_prices_snapshot_archive")
 PRICE_SNAPSHOT = ("snapshots", "stock_prices_snapshot")
 SIGNAL_SNAPSHOT = ("snapshots", "rsi_signals_snapshot")
 CHECKS = ("quality", "check_report")
@@ -67,25 +68,26 @@ PRIMARY_KEY_TABLE = f"{RAW_LAYER}.{RAW_TABLE}"
 HISTORY_BUCKETS_CONF = "barlake.history.buckets"
 
 
-def history_buckets(wh: Warehouse) -> int:
+def history_buckets(wh: Warehouse) -> int | None:
     """Bucket count for history tables merged daily: the session setting
-    ``barlake.history.buckets`` if given, else the shuffle partition count,
-    so the bucketed side lines up with the shuffled source. Keep it fixed
-    for a table; a change only costs one merge a shuffle of the history."""
+    ``barlake.history.buckets``, or None for plain files.
+
+    Buckets save each merge the shuffle of the whole history, but every task
+    writes a file per bucket, which costs more than it saves until a history
+    has gigabytes. Set the number of shuffle partitions there, and keep it; a
+    change costs one merge a shuffle of the history."""
     configured = wh.spark.conf.get(HISTORY_BUCKETS_CONF, None)
-    if configured:
-        return int(configured)
-    return int(wh.spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    return int(configured) if configured else None
 
 
-def price_history_table(wh: Warehouse, buckets: int | None = None) -> VersionedTable:
+def price_history_table(wh: Warehouse, buckets: int | None = None, target: tuple[str, str] = PRICE_SNAPSHOT) -> VersionedTable:
     schema = wh.spark.createDataFrame(
         [], "symbol string, date date, open double, high double, low double, close double, volume double, "
         "daily_range double, daily_return_pct double, loaded_at timestamp_ntz, scd_id string, "
         "updated_at timestamp_ntz, valid_from timestamp_ntz, valid_to timestamp_ntz",
     ).schema
     assert [f.name for f in schema.fields] == PRICE_HISTORY_COLUMNS
-    return VersionedTable(wh, *PRICE_SNAPSHOT, schema, HISTORY_KEY, PRICE_HISTORY_TRACKED, buckets=buckets)
+    return VersionedTable(wh, *target, schema, HISTORY_KEY, PRICE_HISTORY_TRACKED, buckets=buckets)
 
 
 def signal_history_table(wh: Warehouse, buckets: int | None = None) -> VersionedTable:
@@ -200,10 +202,12 @@ def refresh(
                 published.append((*target, "table"))
 
     if "price_history" in todo:
-        price_history_table(wh, history_buckets(wh)).merge(price_history_source(staged, matched=True), run_ts)
+        buckets = history_buckets(wh)
+        price_history_table(wh, buckets).merge(price_history_source(staged, matched=bool(buckets)), run_ts)
         published.append((*PRICE_SNAPSHOT, "table"))
     if "rsi_signal_history" in todo:
-        signal_history_table(wh, history_buckets(wh)).merge(signal_source(compact, matched=True), run_ts)
+        buckets = history_buckets(wh)
+        signal_history_table(wh, buckets).merge(signal_source(compact, matched=bool(buckets)), run_ts)
         published.append((*SIGNAL_SNAPSHOT, "table"))
 
     report = None

@@ -20,6 +20,12 @@ from pyspark.sql import functions as F
 from barlake.session import new_workspace
 
 
+#: Layer of intermediate tables; it is never listed or copied.
+WORK_LAYER = "work"
+#: Property of a view over stored rows of its own (a history), which counts as a table.
+STORED_ROOT = "barlake.root"
+
+
 class EmptyLoadError(RuntimeError):
     """A load produced no rows and empty loads were not allowed."""
 
@@ -150,25 +156,38 @@ class Warehouse:
                 out.append(d.name[len(self.namespace):])
         return sorted(out)
 
+    def properties(self, layer: str, name: str) -> dict[str, str]:
+        """The properties of a published table or view."""
+        return {r[0]: r[1] for r in self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified(layer, name)}").collect()}
+
+    def _holds_rows(self, layer: str, table) -> bool:
+        """True for tables, and for histories: views over version files of their own."""
+        return table.tableType != "VIEW" or STORED_ROOT in self.properties(layer, table.name)
+
     def list_tables(self, layer: str | None = None) -> DataFrame:
-        """Published objects as ``layer, name, kind``."""
+        """Published objects as ``layer, name, kind``, read from the catalog.
+
+        ``kind`` is ``view`` for a query over other tables and ``table`` for
+        stored rows, histories included.
+        """
         rows = []
         for lay in [layer_name(layer)] if layer else self.layers():
-            if not self.spark.catalog.databaseExists(self.db(lay)):
+            if lay == WORK_LAYER or not self.spark.catalog.databaseExists(self.db(lay)):
                 continue
             for t in self.spark.catalog.listTables(self.db(lay)):
                 if t.isTemporary:
                     continue
-                rows.append((lay, t.name, "view" if t.tableType == "VIEW" else "table"))
+                rows.append((lay, t.name, "table" if self._holds_rows(lay, t) else "view"))
         return self.spark.createDataFrame(rows, "layer string, name string, kind string")
 
     def copy_layer(self, source_layer: str, target_layer: str) -> DataFrame:
-        """Copy every table (not view) of one layer into another layer under
-        the same names; the source stays. Returns ``layer, name, n_rows``."""
+        """Copy every table of one layer, histories included, into another
+        layer under the same names; views over other tables stay out and the
+        source stays. Returns ``layer, name, n_rows``."""
         out = []
         src = layer_name(source_layer)
         for t in self.spark.catalog.listTables(self.db(src)):
-            if t.isTemporary or t.tableType == "VIEW":
+            if t.isTemporary or not self._holds_rows(src, t):
                 continue
             copied = self.publish(self.read(src, t.name), target_layer, t.name)
             out.append((layer_name(target_layer), t.name, count_rows(copied)))

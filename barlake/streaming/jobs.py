@@ -71,7 +71,7 @@ def streaming_price_history(spark: SparkSession, source_dir: str, warehouse: War
     def process(run_id: int, rows: DataFrame) -> None:
         run = landing.run(run_id)
         staged = staged_bars(_run_raw(landing, run_id, rows), run.run_ts)
-        table.merge(rf.price_history_source(staged, matched=True), run.run_ts)
+        table.merge(rf.price_history_source(staged, matched=bool(table.buckets)), run.run_ts)
 
     _drive(spark, source_dir, process, state, restart=table.drop)
     return table.read()

@@ -78,12 +78,11 @@ def test_quantiles_within_error_bound(spark):
         assert r.bars == n and r.p05 <= r.p50 <= r.p95
         for q, v in ((0.05, r.p05), (0.5, r.p50), (0.95, r.p95)):
             assert v in set(values)
-            # v holds the ranks below .. below + ties; one of them must lie in
-            # the allowed band around q * n (values repeat, e.g. zero returns)
-            below = (values < v).sum()
-            ties = (values == v).sum()
             lo, hi = math.floor(q * n - 0.01 * n), math.ceil(q * n + 0.01 * n)
-            assert below <= hi and below + ties >= lo
+            below = (values < v).sum()
+            if not lo <= below <= hi:  # only where no value fits: the one whose repeats cover the quantile
+                assert not any(lo <= (values < x).sum() <= hi for x in set(values))
+                assert below <= q * n <= below + (values == v).sum()
 
 
 def test_layers_and_copies(spark):
