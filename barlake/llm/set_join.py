@@ -173,8 +173,10 @@ def similar_components(docs: DataFrame, words: int = 5, percent: int = 80) -> Da
 
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     indexed = stored(index_documents(docs, words, percent), "indexed")
-    groups = indexed.where("same is not null").groupBy("same").agg(F.min("doc_id").alias("first"))
-    member = indexed.select("doc_id", "n_shingles", "same").join(groups, "same", "left")
+    groups = indexed.where("same is not null").groupBy("same").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
+    groups = stored(groups.where("n > 1").select("same", "first"), "copied")
+    member = indexed.select("doc_id", "n_shingles", "same").join(short_or_shuffled(groups), "same", "left")
+    member = member.select("doc_id", "n_shingles", F.coalesce("first", "doc_id").alias("first"))
     copies = member.where("doc_id > first").select("doc_id")
     keys = indexed.join(short_or_shuffled(copies), "doc_id", "left_anti").select("doc_id", F.explode("keys").alias("key"))
 
@@ -201,8 +203,8 @@ def similar_components(docs: DataFrame, words: int = 5, percent: int = 80) -> Da
     more = stored(verified(further, involved, words, percent), "further")
     labels = label_components(links.unionByName(more), f"{folder}/second") if more.take(1) else labels
 
-    found = member.join(labels.withColumnRenamed("node", "first"), "first", "left")
-    return found.select("doc_id", "n_shingles", F.coalesce("component", "first", "doc_id").alias("component_id"))
+    found = member.join(short_or_shuffled(labels.withColumnRenamed("node", "first")), "first", "left")
+    return found.select("doc_id", "n_shingles", F.coalesce("component", "first").alias("component_id"))
 
 
 def document_components(spark: SparkSession, source_dir: str) -> DataFrame:
