@@ -4,7 +4,8 @@ A line is parsed to a fixed depth, as log templates are: by its number of
 tokens and its leading tokens. Tokens with digits are variable fields. Of what
 follows the leading tokens, any one third may vary too, so a line has three
 templates, each open in another third. Where a template recurs in several
-documents, only the first of them keeps its lines.
+documents, only the first of them keeps its lines. Short lines recur by chance,
+so they go where they recur beside the same neighbour, or very often.
 """
 
 from __future__ import annotations
@@ -16,33 +17,67 @@ from barlake.llm import texts
 from barlake.session import new_workspace
 
 LEADING = 3
-#: Lines of fewer tokens recur by chance, so they must do so SHORT_REPEATS times.
-LONG_LINE, SHORT_REPEATS = 8, 10
+#: Lines of fewer tokens recur by chance, the more so the more documents there are. Alone they
+#: must recur SHORT_REPEATS times, and once in SHORT_EVERY documents.
+LONG_LINE, SHORT_REPEATS, SHORT_EVERY = 8, 10, 1000
 FIELD = r"[^ ]*[0-9][^ ]*"
 
 
+def _beside_neighbours(docs: DataFrame) -> DataFrame:
+    """Every line as ``content``, and each neighbour of a short line as ``content`` ``beside`` that line.
+
+    Blank lines are skipped. The only line of a document has an empty neighbour.
+    """
+    numbered = F.transform(F.split("text", "\n"), lambda x, k: F.struct(k.alias("line"), F.trim(x).alias("content")))
+    filled = docs.select("doc_id", F.filter(numbered, lambda x: x.content != "").alias("filled"))
+    own = F.col("filled.content")
+    before, after = F.concat(F.array(F.lit(None).cast("string")), own), F.slice(own, F.lit(2), F.size(own))
+    lines = filled.select(
+        "doc_id", F.inline(F.arrays_zip("filled.line", own, before, after)).alias("line", "content", "before", "after")
+    ).where("content is not null")
+
+    def row(beside: Column, content: Column) -> Column:
+        return F.struct(beside.alias("beside"), content.alias("content"))
+
+    content, alone = F.col("content"), F.when(F.col("before").isNull(), "")
+    whole = row(F.lit(None).cast("string"), content)
+    above = row(F.concat(F.lit("<"), content), F.col("before"))
+    below = row(F.concat(F.lit(">"), content), F.coalesce("after", alone))
+    short = F.size(F.split(content, " ")) < LONG_LINE
+    rows = F.when(short, F.array(whole, above, below)).otherwise(F.array(whole))
+    return lines.select("doc_id", "line", F.inline(rows)).where("content is not null")
+
+
 def _templates(tokens: str) -> Column:
-    """Hashes of a line's templates: all but one third of what follows the leading tokens."""
+    """Hashes of a line's templates: all but one third of what follows the leading tokens.
+
+    A short neighbour has itself as its only template.
+    """
     n, words = F.size(tokens), F.col(tokens)
     tail = n - LEADING
 
     def but(third: int) -> Column:
         start = (tail * third / 3).cast("int") + LEADING
         end = (tail * (third + 1) / 3).cast("int") + LEADING
-        return F.xxhash64(F.lit(third), n, F.slice(words, F.lit(1), start), F.slice(words, end + 1, n))
+        return F.xxhash64(F.lit(third), n, F.slice(words, F.lit(1), start), F.slice(words, end + 1, n), "beside")
 
-    return F.when(tail > 2, F.array(but(0), but(1), but(2))).otherwise(F.array(F.xxhash64(F.lit(3), words)))
+    open_third = (tail > 2) & (F.col("beside").isNull() | (n >= LONG_LINE))
+    return F.when(open_third, F.array(but(0), but(1), but(2))).otherwise(F.array(F.xxhash64(F.lit(3), words, "beside")))
 
 
 def line_templates(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``line`` (from 0), ``tokens`` (their number) and ``template``, one row per template of a line."""
-    lines = docs.where("doc_id is not null").select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "content"))
-    masked = F.when(F.col("content").rlike("[0-9]"), F.regexp_replace("content", FIELD, "<*>")).otherwise(F.col("content"))
-    tokens = lines.select("doc_id", "line", F.trim(masked).alias("content")).where("content != ''")
-    tokens = tokens.select("doc_id", "line", F.split("content", " ").alias("words"))
-    return tokens.select(
-        "doc_id", "line", F.size("words").alias("tokens"), F.explode(_templates("words")).alias("template")
-    )
+    """``doc_id``, ``line`` (from 0), ``telling`` and ``template``, one row per template of a line.
+
+    A short line also has templates together with each neighbour. Those, and
+    the ones of long lines, are telling: they hardly recur by chance.
+    """
+    lines = _beside_neighbours(docs.where("doc_id is not null"))
+    n = F.size(F.split("content", " "))
+    variable = F.col("content").rlike("[0-9]") & (F.col("beside").isNull() | (n >= LONG_LINE))
+    masked = F.when(variable, F.regexp_replace("content", FIELD, "<*>")).otherwise(F.col("content"))
+    tokens = lines.select("doc_id", "line", "beside", F.split(masked, " ").alias("words"))
+    telling = F.col("beside").isNotNull() | (F.size("words") >= LONG_LINE)
+    return tokens.select("doc_id", "line", telling.alias("telling"), F.explode(_templates("words")).alias("template"))
 
 
 def drop_recurring_lines(docs: DataFrame) -> DataFrame:
@@ -59,10 +94,11 @@ def drop_recurring_lines(docs: DataFrame) -> DataFrame:
     folder = new_workspace(spark, "line-templates")  # used twice, and far smaller than the texts
     line_templates(docs.select("doc_id", "text")).write.parquet(folder)
     templates = spark.read.parquet(folder)
+    often = F.greatest(F.lit(SHORT_REPEATS), F.lit(templates.agg(F.approx_count_distinct("doc_id")).first()[0] / SHORT_EVERY))
     recurring = (
         templates.groupBy("template")
-        .agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.count("*").alias("n"), F.max("tokens").alias("tokens"))
-        .where((F.col("last") > F.col("first")) & ((F.col("tokens") >= LONG_LINE) | (F.col("n") >= SHORT_REPEATS)))
+        .agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.count("*").alias("n"), F.max("telling").alias("telling"))
+        .where((F.col("last") > F.col("first")) & (F.col("telling") | (F.col("n") >= often)))
         .select("template", "first")
     )
     later = templates.join(recurring, "template").where("doc_id > first")

@@ -74,6 +74,15 @@ def test_every_operator_keeps_every_row(spark, docs):
             assert found[1].n_removed == len(LONG) and found[2].n_removed == len(LONG) and found[5].n_removed == 0
 
 
+def test_copies_lose_their_short_lines_too(spark):
+    # made-up documents: copies, one with a word changed and one with other neighbours, chance repeats, single lines
+    texts = [f"Hello.\n\n{LINE}\nThe end.\nBye 12", f"Hello.\n{LINE}\nThe end.\nBye 12", f"Hello.\n{LINE} x\nThe end.\nBye 13",
+             f"Hello.\n{LINE.replace('nine', 'nein')}", "Hello.\nOther", "Bye 12", "Bye 12", "Bye 13"]
+    found = line_templates.drop_recurring_lines(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string"))
+    left = [r.text for r in found.orderBy("doc_id").collect()]
+    assert left == [texts[0], "", texts[2], "", "Hello.\nOther", "Bye 12", "", "Bye 13"]
+
+
 def test_neighbours_are_exact_on_few_vectors(spark):
     rows = [(0, [1.0, 0.0]), (1, [2.0, 0.0]), (2, [0.0, 1.0]), (3, [1.0, 0.1]), (4, None), (5, [0.0, 0.0]), (6, [float("nan"), 1.0])]
     vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
