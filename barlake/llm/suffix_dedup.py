@@ -5,7 +5,8 @@ of the 32 bytes with the smallest hash in it. Equal strings have equal
 anchors, so a string can recur only where its anchor does. All strings of an
 anchor together are its stretch. Equal stretches recur as a whole; those of a
 recurring anchor that differ are collected, and a suffix array over them tells
-which of their parts recur.
+which of their parts recur. Where an anchor has too many different stretches for
+one task, their strings are hashed and counted instead.
 """
 
 from __future__ import annotations
@@ -20,13 +21,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlake.llm import texts
-from barlake.llm.set_join import BASE, BYTE_CODES, mix, powers
+from barlake.llm.set_join import BASE, BYTE_CODES, mix, powers, short_or_shuffled
 from barlake.llm.suffix_array import suffix_array
 from barlake.session import new_workspace
 
 LENGTH, GRAM = 200, 32
 #: Strings looked at together; a position within must fit 16 bits.
 BLOCK = 50_000
+#: Different stretches of one anchor that a suffix array is built over; it takes a few MB.
+MOST_STRETCHES = 1000
 ANCHORS = "doc_id long, at long, size int, anchor long, inner int, stretch long"
 
 
@@ -163,6 +166,40 @@ def find_parts(stretch_texts: DataFrame, length: int) -> DataFrame:
     return stretch_texts.mapInArrow(find, "doc_id long, start long, end long")
 
 
+def count_strings(docs: DataFrame, length: int, folder: str) -> DataFrame:
+    """Recurring parts (``doc_id``, ``start``, ``end``) of the ``wanted`` stretches, by the hashes of their strings.
+
+    Those that recur are stored in ``folder``.
+    """
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        up, down = powers(1 << 17)
+        for batch in batches:
+            for part in texts.slices(batch):
+                found = []
+                for doc, text, wanted in zip(*(c.to_pylist() for c in part.columns)):
+                    codes = BYTE_CODES[np.frombuffer(text.encode(), np.uint8)]
+                    for w in wanted:
+                        own = codes[w["at"] : w["at"] + w["size"]]
+                        total = np.concatenate([[np.uint64(0)], np.cumsum(own * up[: len(own)])])
+                        k = np.arange(len(own) - length + 1)
+                        string = mix((total[length:] - total[: len(k)]) * down[: len(k)]).view(np.int64)
+                        found.append((k * 0 + doc, k * 0 + w["at"], w["at"] + k, k * 0 + w["anchor"], w["inner"] - k, string))
+                columns = [pa.array(np.concatenate(x)) for x in zip(*found)]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "at", "start", "anchor", "inner", "string"])
+
+    key = ["anchor", "inner", "string"]
+    strings = docs.select("doc_id", "text", "wanted").mapInArrow(
+        find, "doc_id long, at long, start long, anchor long, inner long, string long"
+    )
+    strings.groupBy(key).count().where("count > 1").select(key).write.parquet(folder)
+    recurring = short_or_shuffled(docs.sparkSession.read.parquet(folder))
+    # all strings of a stretch contain its anchor, so those that recur cover one part without gaps
+    return strings.join(recurring, key, "left_semi").groupBy("doc_id", "at").agg(
+        F.min("start").alias("start"), (F.max("start") + length).alias("end")
+    ).drop("at")
+
+
 def remove_repeats(docs: DataFrame, length: int = LENGTH, with_text: bool = False) -> DataFrame:
     """What is left of every row of ``docs`` without the strings that recur.
 
@@ -191,11 +228,18 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, with_text: bool = Fals
     # one of each different stretch goes to the suffix arrays, and equal ones recur as a whole
     one = F.min(F.struct("doc_id", "at", "size", "inner")).alias("one")
     different = stored(shared.where("mixed").groupBy("anchor", "stretch").agg(F.count("*").alias("n"), one), "different")
-    wanted = different.select("one.*", "anchor").groupBy("doc_id").agg(
-        F.collect_list(F.struct("anchor", "at", "size", "inner")).alias("wanted")
-    )
-    cut = _cut_out(docs.join(wanted, "doc_id"))
+    crowded = different.groupBy("anchor").count().where(F.col("count") > MOST_STRETCHES).select("anchor")
+    crowded = stored(crowded, "crowded")
+
+    def wanted(stretches: DataFrame) -> DataFrame:
+        listed = F.collect_list(F.struct("anchor", "at", "size", "inner")).alias("wanted")
+        return docs.join(stretches.select("one.*", "anchor").groupBy("doc_id").agg(listed), "doc_id")
+
+    cut = _cut_out(wanted(different.join(short_or_shuffled(crowded), "anchor", "left_anti")))
     parts = find_parts(cut.repartition("anchor").sortWithinPartitions("anchor"), length)
+    if not crowded.isEmpty():
+        many = different.join(short_or_shuffled(crowded), "anchor", "left_semi")
+        parts = parts.unionByName(count_strings(wanted(many), length, f"{folder}/strings"))
     equal = different.where("n > 1").select("anchor", "stretch")
     whole = shared.where("not mixed").select("doc_id", "at", "size").unionByName(
         shared.where("mixed").join(equal, ["anchor", "stretch"], "left_semi").select("doc_id", "at", "size")

@@ -1,6 +1,7 @@
 """Operators on small made-up tables with nulls, empty texts, repeated rows and clashing columns."""
 
 import os
+import random
 
 import pytest
 
@@ -83,6 +84,27 @@ def test_copies_lose_their_short_lines_too(spark):
     assert left == [texts[0], "", texts[2], "", "Hello.\nOther", "Bye 12", "", "Bye 13"]
 
 
+def test_crowded_anchors_are_counted_not_collected(spark, monkeypatch):
+    # made-up documents: one passage amid surroundings that differ, some of them shared by two documents
+    rng = random.Random(4)
+    letters = "abcdefgh ijklmnop"
+    passage, *around = ("".join(rng.choices(letters, k=300)) for _ in range(60))
+    rows = [(k, around[k] + passage + around[58 - k // 2][: 40 + k]) for k in range(30)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    want = sorted(suffix_dedup.remove_repeats(docs).collect())
+    sizes = []
+    monkeypatch.setattr(suffix_dedup, "MOST_STRETCHES", 5)
+    plain = suffix_dedup.find_parts
+
+    def watched(stretch_texts, length):
+        sizes.extend(r["count"] for r in stretch_texts.groupBy("anchor").count().collect())
+        return plain(stretch_texts, length)
+
+    monkeypatch.setattr(suffix_dedup, "find_parts", watched)
+    assert sorted(suffix_dedup.remove_repeats(docs).collect()) == want
+    assert max(sizes, default=0) <= 5 and all(r.n_removed >= 300 for r in want)
+
+
 def test_neighbours_are_exact_on_few_vectors(spark):
     rows = [(0, [1.0, 0.0]), (1, [2.0, 0.0]), (2, [0.0, 1.0]), (3, [1.0, 0.1]), (4, None), (5, [0.0, 0.0]), (6, [float("nan"), 1.0])]
     vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
