@@ -22,8 +22,8 @@ from barlake.llm import texts
 from barlake.llm.grams import gram_counts, mean_weights
 
 FOLDS, HELD_OUT = 5, 0
-#: About so many documents of each label, and unlabelled ones, are learned from, each up to SAMPLE_CHARS.
-SAMPLE_DOCS, SAMPLE_CHARS = 1500, 20_000
+#: About so many documents of each label, and unlabelled ones, are learned from.
+SAMPLE_DOCS = 1500
 #: Rounds of exchanged labels, and the share of the unlabelled documents each view labels in a round.
 ROUNDS, CONFIDENT = 3, 0.1
 GRAM_BITS = 12
@@ -82,14 +82,25 @@ def gram_scale() -> float:
     return float(1 << GRAM_BITS) ** 0.5
 
 
+def text_features(text: str | None) -> tuple[int, bytes]:
+    """What is learned from a whole text: its length in bytes, and the scaled shares of its n-grams as 32-bit floats."""
+    data = (text or "").encode()
+    own = gram_counts(data, GRAM_BITS)
+    return len(data), (own / max(own.sum(), 1) * gram_scale()).astype(np.float32).tobytes()
+
+
 def fit(pages: list[tuple[int | None, str | None, str | None, str | None]]) -> QualityModel:
     """Learn from (label, text, source, lang), the label None for unlabelled pages."""
+    return fit_features([(label, *text_features(text), source, lang) for label, text, source, lang in pages])
+
+
+def fit_features(pages: list[tuple[int | None, int, bytes, str | None, str | None]]) -> QualityModel:
+    """Learn from (label, length, n-grams, source, lang), see ``text_features``."""
     grams = np.zeros((len(pages), 1 << GRAM_BITS), np.float32)
     metadata = np.zeros((len(pages), 320), np.float32)
-    for k, (_, text, source, lang) in enumerate(pages):
-        own = gram_counts((text or "").encode(), GRAM_BITS)
-        grams[k] = own / max(own.sum(), 1) * gram_scale()
-        metadata[k, metadata_features(source, lang, len((text or "").encode()))] = 1
+    for k, (_, n_bytes, own, source, lang) in enumerate(pages):
+        grams[k] = np.frombuffer(own, np.float32)
+        metadata[k, metadata_features(source, lang, n_bytes)] = 1
     label = np.array([-1 if y is None else y for y, *_ in pages], int)
     labelled, pool = np.flatnonzero(label >= 0), np.flatnonzero(label < 0)
     aside, learn = labelled[::4], np.setdiff1d(labelled, labelled[::4])
@@ -105,16 +116,27 @@ def fit(pages: list[tuple[int | None, str | None, str | None, str | None]]) -> Q
             n = int(CONFIDENT * (r + 1) / ROUNDS * len(pool))
             bad = int(n * (1 - good))
             given[1 - k].update({int(i): 0 for i in order[:bad]} | {int(i): 1 for i in order[len(order) - (n - bad) :]})
+    own = np.stack([x[aside] @ w[:-1] + w[-1] for (x, _), w in zip(views, fitted)], 1)
     fitted[0][:-1] *= gram_scale()
     model = QualityModel(*fitted, np.array([1.0, 1.0, 0.0]))
     if len(set(label[aside].tolist())) == 2:
-        own = np.array([model.views(*pages[k][1:]) for k in aside], np.float32)
         model.weights = logistic(own, label[aside], 1e-4, 2000)
     return model
 
 
 def sample(docs: DataFrame, labels: DataFrame) -> list[tuple]:
-    """Labelled and unlabelled documents outside the held-out fold, about SAMPLE_DOCS of each kind."""
+    """Features of labelled and unlabelled documents outside the held-out fold, about SAMPLE_DOCS of each kind."""
+
+    def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in texts.slices(batch):
+                n_bytes, grams = zip(*map(text_features, part.column("text").to_pylist()))
+                known = [part.column(c) for c in ("doc_id", "quality", "source", "lang")]
+                yield pa.RecordBatch.from_arrays(
+                    [*known[:2], pa.array(n_bytes, pa.int64()), pa.array(grams, pa.binary()), *known[2:]],
+                    ["doc_id", "quality", "n_bytes", "grams", "source", "lang"],
+                )
+
     own = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.max("quality").alias("quality"))
     known = docs.select("doc_id").where(texts.fold("doc_id", FOLDS) != HELD_OUT).join(own, "doc_id", "left")
     share = F.lit(0.0)
@@ -123,8 +145,8 @@ def sample(docs: DataFrame, labels: DataFrame) -> list[tuple]:
     # the sample's bound makes the broadcast safe
     chosen = F.broadcast(known.where(texts.hashed_share("doc_id", share)).dropDuplicates(["doc_id"]))
     rows = docs.join(chosen, "doc_id").select(
-        "doc_id", "quality", F.substring("text", 1, SAMPLE_CHARS).alias("text"), "source", "lang"
-    )
+        F.col("doc_id").cast("long"), F.col("quality").cast("int"), *(F.col(c).cast("string") for c in VIEWS)
+    ).mapInArrow(features, "doc_id long, quality int, n_bytes long, grams binary, source string, lang string")
     return [tuple(r)[1:] for r in sorted(rows.collect(), key=lambda r: r.doc_id)]
 
 
@@ -151,7 +173,7 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
 def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     """Quality of every document, learned outside the held-out fold from labels and from agreement of both views."""
     docs, labels = texts.documents(spark, source_dir), spark.read.parquet(f"{source_dir}/labels.parquet")
-    found = score_quality(docs, fit(sample(docs, labels)))
+    found = score_quality(docs, fit_features(sample(docs, labels)))
     held_out = texts.fold("doc_id", FOLDS) == HELD_OUT
     predicted = F.when(F.col("score") >= 0.5, 1).otherwise(0)
     return found.select(

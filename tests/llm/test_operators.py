@@ -105,6 +105,17 @@ def test_crowded_anchors_are_counted_not_collected(spark, monkeypatch):
     assert max(sizes, default=0) <= 5 and all(r.n_removed >= 300 for r in want)
 
 
+def test_quality_is_learned_from_whole_texts(spark):
+    # made-up pages that differ behind their first 30,000 characters only
+    ends = ["### $$$ " * 2000, "a fine end " * 4000]
+    rows = [(k, "the same words " * 2000 + ends[k % 2], "a", "en") for k in range(80)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string")
+    labels = spark.createDataFrame([(k, k % 2) for k in range(80)], "doc_id long, quality int")
+    model = quality.fit_features(quality.sample(docs, labels))
+    (bad, bad_text, bad_length), (good, good_text, good_length) = (model.score(*r[1:]) for r in rows[:2])
+    assert bad < 0.5 < good and bad_text < 0.5 < good_text and bad_length < 0.5 < good_length
+
+
 def test_neighbours_are_exact_on_few_vectors(spark):
     rows = [(0, [1.0, 0.0]), (1, [2.0, 0.0]), (2, [0.0, 1.0]), (3, [1.0, 0.1]), (4, None), (5, [0.0, 0.0]), (6, [float("nan"), 1.0])]
     vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
