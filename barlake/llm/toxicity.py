@@ -2,8 +2,8 @@
 
 Two zstandard dictionaries are built, one from what marks toxic texts and one
 from what marks ordinary texts, on top of the same common words. Each word of a
-text is a window; how many bytes less it takes with the toxic dictionary is
-its distance. Distances mean different things for short and long windows, so
+text is a window, very long ones are several; how many bytes less it takes with
+the toxic dictionary is its distance. Distances mean different things for short and long windows, so
 how much each tells is calibrated on other labelled texts.
 
 Bytes are written as fixed codes of three, else the header of a match costs as
@@ -31,6 +31,10 @@ SAMPLE_DOCS, SAMPLE_CHARS = 6000, 20_000
 COMMON_WORDS, MARKING_BYTES = 12_000, 12_000
 LEVEL = 16
 LONGEST = 20
+#: Greater distances tell as much as this one.
+FARTHEST = 3 * LONGEST + 19
+#: Bytes of a window. Longer words, as in scripts without spaces, make windows that overlap by half.
+WINDOW = 200
 #: Windows a worker remembers; it forgets later ones once their text is done.
 REMEMBERED = 600_000
 CODES = [hashlib.md5(bytes([b])).digest()[:3] for b in range(256)]
@@ -42,11 +46,14 @@ def windows(text: str | None) -> set[bytes]:
     found: set[bytes] = set()
     for piece in texts.pieces((text or "").encode()):
         found.update(piece.translate(WORD_SPACES).split())
+    for word in [w for w in found if len(w) > WINDOW]:
+        found.remove(word)
+        found.update(word[k : k + WINDOW] for k in range(0, len(word) - WINDOW // 2, WINDOW // 2))
     return found
 
 
 def coded(word: bytes) -> bytes:
-    return b"".join([CODES[b] for b in b" %b " % word[:200]])
+    return b"".join([CODES[b] for b in b" %b " % word])
 
 
 def marking_words(own: Counter, other: Counter, n_own: int, n_other: int) -> list[bytes]:
@@ -79,7 +86,7 @@ class ToxicityModel:
     def distance(self, word: bytes) -> tuple[int, int]:
         data = coded(word)
         ordinary, toxic = (len(c.compress(data)) for c in self.compressors)
-        return min(len(word), LONGEST), ordinary - toxic
+        return min(len(word), LONGEST), min(ordinary - toxic, FARTHEST)
 
     def telling(self, text: str | None) -> np.ndarray:
         words, passing = windows(text), {}
@@ -121,7 +128,7 @@ def fit(samples: list[tuple[int, str]]) -> ToxicityModel:
         seen[y].update({model.distance(w) for w in x})
     n = [max(1, sum(y == label for y, _ in rest)) for label in (0, 1)]
     for length in range(LONGEST + 1):
-        for d in range(1, 3 * LONGEST + 20):
+        for d in range(1, FARTHEST + 1):
             share = [sum(c for (a, b), c in seen[y].items() if a == length and b >= d) / n[y] for y in (0, 1)]
             model.tells[length, d] = max(0.0, math.log((share[1] + 2 / n[1]) / (share[0] + 2 / n[0])))
     model.weights = logistic(np.array([model.telling(x) for _, x in samples[::3]] or np.zeros((0, 4))), [y for y, _ in rest])

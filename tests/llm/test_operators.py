@@ -116,6 +116,21 @@ def test_quality_is_learned_from_whole_texts(spark):
     assert bad < 0.5 < good and bad_text < 0.5 < good_text and bad_length < 0.5 < good_length
 
 
+def test_toxicity_reads_words_of_any_length():
+    # made-up texts in a script without spaces; the marking passage stands far behind the start
+    rng = random.Random(2)
+
+    def text(k, end=""):
+        return "".join(chr(0x4E00 + rng.randrange(3000)) for _ in range(200)) + end
+
+    vile = "".join(chr(0x5E00 + k) for k in range(60))
+    samples = [(k % 2, text(k) + " " + (vile if k % 2 else "")) for k in range(120)]
+    model = toxicity.fit(samples)
+    assert model.score(text(0, vile)) > model.score(text(0)) + 0.3
+    word = text(0).encode()
+    assert all(any(word[k : k + 100] in w for w in toxicity.windows(word.decode())) for k in range(len(word) - 99))
+
+
 def test_neighbours_are_exact_on_few_vectors(spark):
     rows = [(0, [1.0, 0.0]), (1, [2.0, 0.0]), (2, [0.0, 1.0]), (3, [1.0, 0.1]), (4, None), (5, [0.0, 0.0]), (6, [float("nan"), 1.0])]
     vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
