@@ -2,16 +2,17 @@
 
 Every run of words gets a fingerprint from prefix polynomials over its words,
 and only fingerprints are counted, each with the smallest id of a document
-that holds it. The frequent ones are then read from those documents. A second,
-independent number for each run tells whether two phrases share a fingerprint;
-such phrases are counted again by their text.
+that holds it. Longer runs are counted only where all parts that are one word
+shorter may be frequent. The frequent ones are then read from those documents.
+A second, independent number for each run tells whether two phrases share a
+fingerprint; such phrases are counted again by their text.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 
 import numpy as np
@@ -24,7 +25,9 @@ from barlake.llm.set_join import BYTE_CODES, mix, powers
 from barlake.session import new_workspace
 
 #: Bytes of text whose runs of words are counted before they are shuffled.
-CHUNK_BYTES = 1 << 21
+CHUNK_BYTES = 1 << 20
+#: Bits of the table that marks frequent fingerprints. Where it fills up, more rare runs are counted than need be.
+MARKS = 1 << 26
 #: Languages of documents that name none.
 UNKNOWN = "und"
 #: What bytes are: 0 within words, 1 between words, 2 between pieces.
@@ -46,13 +49,16 @@ def cut_pieces(data: bytes, size: int = CHUNK_BYTES) -> Iterator[bytes]:
     yield data[at:]
 
 
-def word_runs(data: bytes, names: np.ndarray, most: int, bits: int = 64) -> tuple[np.ndarray, ...]:
-    """All runs of up to ``most`` words within the pieces of ``data``.
+def word_runs(
+    data: bytes, names: np.ndarray, sizes: Sequence[int], bits: int = 64, marks: np.ndarray | None = None
+) -> tuple[np.ndarray, ...]:
+    """All runs of words within the pieces of ``data`` whose number is one of ``sizes``.
 
     Returns a fingerprint and a second number for each run, the first and last
     byte of its words, and its number of words. The run of no words stands at
     every word, so its count is that of all words. ``names`` has a number for
-    each byte, which is mixed into the fingerprints.
+    each byte, which is mixed into the fingerprints. With ``marks``, only runs
+    whose parts of one word less are both marked.
     """
     x = np.frombuffer(data.lower() + b"\n", np.uint8)
     kinds = KINDS[x]
@@ -67,17 +73,39 @@ def word_runs(data: bytes, names: np.ndarray, most: int, bits: int = 64) -> tupl
     other = np.concatenate([[np.uint64(0)], np.cumsum(other * down[: len(words)])])
     total = np.concatenate([[np.uint64(0)], np.cumsum(words * up[: len(words)])])
     name = names[starts]
+
+    def grams(at: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+        own = mix(name[at] + np.uint64(size))
+        return mix((total[at + size] - total[at]) * down[at] + own), own
+
     found = []
-    for size in range(most + 1):
+    for size in sizes:
         at = np.arange(len(words) - max(size, 1) + 1)
+        if marks is not None:
+            part = grams(np.arange(max(0, len(words) - size + 2)), size - 1)[0] >> np.uint64(64 - bits)
+            may = marked(marks, part)
+            at = at[may[:-1] & may[1:]]
         at = at[piece[at] == piece[at + max(size, 1) - 1]]
-        own = mix(name[at] + np.uint64(size))
-        gram = mix((total[at + size] - total[at]) * down[at] + own)
+        gram, own = grams(at, size)
         proof = mix((other[at + size] - other[at]) * up[at] + mix(own)) >> np.uint64(32)
         found.append((gram >> np.uint64(64 - bits), proof, starts[at], ends[at + max(size, 1) - 1], at * 0 + size))
     return tuple(np.concatenate(c) for c in zip(*found))
 
 
+def marked(marks: np.ndarray, grams: np.ndarray) -> np.ndarray:
+    return (marks[grams % np.uint64(MARKS) >> np.uint64(6)] >> (grams & np.uint64(63)) & np.uint64(1)).astype(bool)
+
+
+def mark(counted: DataFrame) -> np.ndarray:
+    """A table of ``MARKS`` bits with those of all ``gram`` values set. Its size is fixed, so it fits the driver."""
+    word = F.shiftright(F.pmod("gram", F.lit(MARKS)), 6).alias("word")
+    bit = F.expr("bit_or(shiftleft(1L, cast(gram & 63 as int)))").alias("bits")
+    rows = counted.groupBy(word).agg(bit).toArrow()
+    marks = np.zeros(MARKS // 64, np.int64)
+    marks[np.array(rows.column("word"))] = np.array(rows.column("bits"))
+    return marks.view(np.uint64)
+
+
 @lru_cache(1000)
 def _number(lang: str) -> int:
     return int.from_bytes(hashlib.blake2b(lang.encode(), digest_size=8).digest(), "little")
@@ -88,7 +116,9 @@ def _names(lang: list[str], sizes: list[int]) -> np.ndarray:
     return np.repeat(np.array(list(map(_number, lang)), np.uint64), sizes)
 
 
-def count_runs(docs: DataFrame, most: int, bits: int, alone: bool = False) -> DataFrame:
+def count_runs(
+    docs: DataFrame, sizes: Sequence[int], bits: int, marks: np.ndarray | None = None, alone: bool = False
+) -> DataFrame:
     """Fingerprints of runs of words with their number, some documents at a time, or each ``alone``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -99,11 +129,11 @@ def count_runs(docs: DataFrame, most: int, bits: int, alone: bool = False) -> Da
                 if part.num_rows == 1:
                     chunks = [(p, _names(lang, [len(p) + 1]), np.array([0])) for p in cut_pieces(rows[0])]
                 else:
-                    sizes = list(map(len, rows))
-                    sizes[-1] += 1
-                    chunks = [(b"".join(rows), _names(lang, sizes), np.cumsum([0, *sizes[:-1]]))]
+                    lengths = list(map(len, rows))
+                    lengths[-1] += 1
+                    chunks = [(b"".join(rows), _names(lang, lengths), np.cumsum([0, *lengths[:-1]]))]
                 for data, names, bounds in chunks:
-                    gram, proof, start, _, _ = word_runs(data, names, most, bits)
+                    gram, proof, start, _, _ = word_runs(data, names, sizes, bits, marks)
                     order = np.argsort(gram, kind="stable")
                     gram, proof = gram[order], proof[order]
                     new = np.ones(len(gram), bool)
@@ -129,7 +159,7 @@ def read_phrases(docs: DataFrame, wanted: DataFrame, most: int, bits: int) -> Da
                 for text, lang, grams in zip(*(part.column(c).to_pylist() for c in ("text", "lang", "grams"))):
                     own = np.sort(np.array(grams, np.int64).view(np.uint64))
                     for data in cut_pieces((text or "").encode()):
-                        gram, proof, start, end, size = word_runs(data, _names([lang], [len(data) + 1]), most, bits)
+                        gram, proof, start, end, size = word_runs(data, _names([lang], [len(data) + 1]), range(most + 1), bits)
                         at = np.flatnonzero(own[np.minimum(np.searchsorted(own, gram), len(own) - 1)] == gram)
                         _, first, n = np.unique(mix(gram[at] ^ mix(proof[at])), return_index=True, return_counts=True)
                         for k, times in zip(at[first].tolist(), n.tolist()):
@@ -161,16 +191,20 @@ def frequent_phrases(docs: DataFrame, most: int, least: int, folder: str, bits:
         frame.write.parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
-    counted = count_runs(docs, most, bits).groupBy("gram").agg(
-        F.sum("n").alias("n"), F.min("proof").alias("x"), F.max("proof").alias("y"), F.min("doc_id").alias("doc_id")
-    )
-    counted = stored(counted.where(F.col("n") >= least), "counted")
+    counted, marks = None, None
+    for sizes in [range(3), *([k] for k in range(3, most + 1))]:
+        own = count_runs(docs, sizes, bits, marks).groupBy("gram").agg(
+            F.sum("n").alias("n"), F.min("proof").alias("x"), F.max("proof").alias("y"), F.min("doc_id").alias("doc_id")
+        )
+        own = stored(own.where(F.col("n") >= least), f"counted-{sizes[-1]}")
+        counted = counted.unionByName(own) if counted else own
+        marks = mark(own) if sizes[-1] < most else None
     plain = counted.where("x = y")
     phrases = read_phrases(docs, plain, most, bits).select("gram", F.col("proof").alias("x"), "lang", "phrase").distinct()
     found = phrases.join(plain.select("gram", "x", "n"), ["gram", "x"]).select("lang", "phrase", "n")
     shared = counted.where("x != y").select("gram")
     if shared.take(1):
-        places = count_runs(docs, most, bits, alone=True).join(shared, "gram", "left_semi")
+        places = count_runs(docs, range(most + 1), bits, alone=True).join(shared, "gram", "left_semi")
         again = read_phrases(docs, places, most, bits).groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
         found = found.unionByName(again.where(F.col("n") >= least))
     return stored(found, "phrases")

@@ -6,12 +6,13 @@ anchors, so a string can recur only where its anchor does. All strings of an
 anchor together are its stretch. Equal stretches recur as a whole; those of a
 recurring anchor that differ are collected, and a suffix array over them tells
 which of their parts recur. Where an anchor has too many different stretches for
-one task, their strings are hashed and counted instead.
+one task, hashes of their parts are compared instead.
 """
 
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 from itertools import groupby
 
@@ -166,37 +167,51 @@ def find_parts(stretch_texts: DataFrame, length: int) -> DataFrame:
     return stretch_texts.mapInArrow(find, "doc_id long, start long, end long")
 
 
-def count_strings(docs: DataFrame, length: int, folder: str) -> DataFrame:
-    """Recurring parts (``doc_id``, ``start``, ``end``) of the ``wanted`` stretches, by the hashes of their strings.
+def recurring_ranges(stretches: DataFrame, length: int, folder: str) -> DataFrame:
+    """Recurring parts (``doc_id``, ``start``, ``end``) of different stretches of anchors that have very many.
 
-    Those that recur are stored in ``folder``.
+    A string is known by how many bytes it has before its anchor. These numbers
+    are dealt into blocks. Where the bytes that all strings of a block share
+    are found once, none recurs; where all bytes of a block are found again, all
+    do. Only the strings of blocks in between, at the ends of a shared passage,
+    are counted one by one. Every step groups small rows by hashes, so one
+    anchor's stretches may lie in many tasks.
     """
-
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        up, down = powers(1 << 17)
-        for batch in batches:
-            for part in texts.slices(batch):
-                found = []
-                for doc, text, wanted in zip(*(c.to_pylist() for c in part.columns)):
-                    codes = BYTE_CODES[np.frombuffer(text.encode(), np.uint8)]
-                    for w in wanted:
-                        own = codes[w["at"] : w["at"] + w["size"]]
-                        total = np.concatenate([[np.uint64(0)], np.cumsum(own * up[: len(own)])])
-                        k = np.arange(len(own) - length + 1)
-                        string = mix((total[length:] - total[: len(k)]) * down[: len(k)]).view(np.int64)
-                        found.append((k * 0 + doc, k * 0 + w["at"], w["at"] + k, k * 0 + w["anchor"], w["inner"] - k, string))
-                columns = [pa.array(np.concatenate(x)) for x in zip(*found)]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "at", "start", "anchor", "inner", "string"])
-
-    key = ["anchor", "inner", "string"]
-    strings = docs.select("doc_id", "text", "wanted").mapInArrow(
-        find, "doc_id long, at long, start long, anchor long, inner long, string long"
+    spark = stretches.sparkSession
+    width = length - GRAM + 1
+    step = math.isqrt(width - 1) + 1
+    stretches.write.parquet(f"{folder}/stretches")
+    stretches = spark.read.parquet(f"{folder}/stretches")
+    ranges = stretches.withColumns({"least": F.expr(f"inner + {length} - octet_length(data)"), "most": F.col("inner")})
+    blocks = ranges.withColumn("block", F.explode(F.expr(f"sequence(least div {step}, most div {step})")))
+    blocks = blocks.withColumn("low", F.col("block") * step).withColumn("high", F.least(F.col("low") + step - 1, F.lit(width - 1)))
+    whole = "least <= low and high <= most"
+    blocks = blocks.select(
+        "doc_id", "at", "inner", "anchor", "block", "low", "high",
+        F.expr(f"xxhash64(substring(data, int(inner - low + 1), int({length} - high + low)))").alias("core"),
+        F.expr(f"if({whole}, xxhash64(substring(data, int(inner - high + 1), int({length} + high - low))), xxhash64(doc_id, at))").alias("own"),
+    )
+    key = ["anchor", "block", "own"]
+    one = blocks.groupBy(*key, "core").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "at")).alias("one"))
+    one.write.parquet(f"{folder}/blocks")
+    one = spark.read.parquet(f"{folder}/blocks")
+    equal = blocks.join(short_or_shuffled(one.where("n > 1").select(key)), key, "left_semi").select("doc_id", "at", "inner", "low", "high")
+
+    mixed = one.groupBy("anchor", "block", "core").count().where("count > 1").drop("count")
+    mixed = one.join(short_or_shuffled(mixed), ["anchor", "block", "core"], "left_semi").select("one.*", "block", "n")
+    strings = ranges.join(mixed, ["doc_id", "at"]).withColumn("low", F.explode(F.expr(
+        f"sequence(greatest(least, block * {step}), least(most, (block + 1) * {step} - 1))"
+    )))
+    strings = strings.select(
+        "doc_id", "at", "inner", "anchor", "low", "n", F.expr(f"xxhash64(substring(data, int(inner - low + 1), {length}))").alias("string")
     )
-    strings.groupBy(key).count().where("count > 1").select(key).write.parquet(folder)
-    recurring = short_or_shuffled(docs.sparkSession.read.parquet(folder))
+    key = ["anchor", "low", "string"]
+    strings.groupBy(key).agg(F.sum("n").alias("n")).where("n > 1").select(key).write.parquet(f"{folder}/strings")
+    again = short_or_shuffled(spark.read.parquet(f"{folder}/strings"))
+    single = strings.where("n = 1").join(again, key, "left_semi").select("doc_id", "at", "inner", "low", F.col("low").alias("high"))
     # all strings of a stretch contain its anchor, so those that recur cover one part without gaps
-    return strings.join(recurring, key, "left_semi").groupBy("doc_id", "at").agg(
-        F.min("start").alias("start"), (F.max("start") + length).alias("end")
+    return equal.unionByName(single).groupBy("doc_id", "at").agg(
+        F.min(F.expr("at + inner - high")).alias("start"), F.max(F.expr(f"at + inner - low + {length}")).alias("end")
     ).drop("at")
 
 
@@ -239,7 +254,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, with_text: bool = Fals
     parts = find_parts(cut.repartition("anchor").sortWithinPartitions("anchor"), length)
     if not crowded.isEmpty():
         many = different.join(short_or_shuffled(crowded), "anchor", "left_semi")
-        parts = parts.unionByName(count_strings(wanted(many), length, f"{folder}/strings"))
+        parts = parts.unionByName(recurring_ranges(_cut_out(wanted(many)), length, f"{folder}/ranges"))
     equal = different.where("n > 1").select("anchor", "stretch")
     whole = shared.where("not mixed").select("doc_id", "at", "size").unionByName(
         shared.where("mixed").join(equal, ["anchor", "stretch"], "left_semi").select("doc_id", "at", "size")

@@ -19,7 +19,7 @@ import json
 import os
 import re
 from collections.abc import Iterator
-from itertools import groupby
+from itertools import chain, groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
@@ -34,8 +34,8 @@ from barlake.session import new_workspace
 
 #: Characters of text aligned at once.
 BATCH_CHARS = 1 << 20
-#: Fragments a worker remembers.
-REMEMBERED = 250_000
+#: Fragments a worker remembers before it starts anew.
+REMEMBERED = 400_000
 #: Pair-document records in a run, and the parts it is divided into.
 RUN_RECORDS, PARTS = 4_000_000, 64
 #: Compressed bytes of runs that one task merges.
@@ -108,36 +108,49 @@ class Aligner:
         self.names = [
             np.array([f"{i}{end}" for i in range(len(b)) for end in (",", last)], object) for b, last in zip(self.bytes, "|;")
         ]
-        self.known: dict[str, tuple] = {}
-
-    def learn(self, new: list[str]) -> dict[str, tuple]:
-        """For each fragment: its counts (None where its tokens don't spell it), groups, pairs and their numbers."""
+        self.forget()
+
+    def forget(self) -> None:
+        """Start with no fragments: their rows, and by row their counts, groups and pairs."""
+        self.rows: dict[str, int] = {}
+        self.right, self.counts = np.zeros(0, bool), np.zeros((0, 4), np.int64)
+        self.groups = np.zeros(0, object)
+        self.starts = np.zeros(1, np.int64)
+        self.codes = self.times = np.zeros(0, np.int64)
+
+    def spelt(self, fragments: list[str], encoded: list[list[list[int]]]) -> np.ndarray:
+        """Whether the tokens of both sides spell each fragment."""
+        data = [b" " + x.encode() for x in fragments]
+        right, whole = np.ones(len(data), bool), b"".join(data)
+        for table, lists in zip(self.bytes, encoded):
+            own = [b"".join(map(table.__getitem__, ids)) for ids in lists]
+            if list(map(len, own)) != list(map(len, data)) or b"".join(own) != whole:
+                right &= [x == y for x, y in zip(own, data)]
+        return right
+
+    def learn(self, new: list[str]) -> None:
         encoded = [
-            [e.ids for e in self.first.encode_batch([" " + x for x in new], add_special_tokens=False)],
+            [e.ids for e in self.first.encode_batch_fast([" " + x for x in new], add_special_tokens=False)],
             self.second.encode(new, num_threads=1),
         ]
-        right = [
-            all(b"".join(map(table.__getitem__, ids)) == data for table, ids in zip(self.bytes, pair))
-            for data, *pair in zip([b" " + x.encode() for x in new], *encoded)
-        ]
-        out = {x: (None, "", b"", b"") for x in new}
-        new = [x for x, ok in zip(new, right) if ok]
-        if not new:
-            return out
+        right = self.spelt(new, encoded)
+        # those that aren't spelt have no tokens from here on
+        if not right.all():
+            encoded = [[ids if ok else [] for ids, ok in zip(lists, right)] for lists in encoded]
+        self.rows.update(zip(new, range(len(self.rows), len(self.rows) + len(new))))
         ids, ends, n_tokens = [], [], []
         for side, lists in enumerate(encoded):
-            lists = [x for x, ok in zip(lists, right) if ok]
             n_tokens.append(np.array(list(map(len, lists))))
-            ids.append(np.fromiter((i for x in lists for i in x), np.int64, n_tokens[-1].sum()))
+            ids.append(np.fromiter(chain.from_iterable(lists), np.int64, n_tokens[-1].sum()))
             ends.append(np.cumsum(self.sizes[side][ids[-1]]))
         common = np.intersect1d(*ends, assume_unique=True)
         group = [np.searchsorted(common, e) for e in ends]
         size = [np.bincount(g, minlength=len(common)) for g in group]
         links = size[0] * size[1]
         # groups and fragments end where the last of their tokens does
-        last_group = np.searchsorted(common, ends[0][np.cumsum(n_tokens[0]) - 1])
-        n_groups = np.diff(last_group, prepend=-1)
-        total = np.concatenate([[0], np.cumsum(links)])[np.append(0, last_group + 1)]
+        done = np.searchsorted(common, np.append(0, ends[0])[np.cumsum(n_tokens[0])], "right")
+        n_groups = np.diff(done, prepend=0)
+        n_links = np.diff(np.append(0, np.cumsum(links))[done], prepend=0)
         names = [
             self.names[side][2 * ids[side] + (np.diff(group[side], append=len(common)) > 0)] for side in (0, 1)
         ]
@@ -160,38 +173,35 @@ class Aligner:
         if not narrow.all():
             order = np.argsort(of, kind="stable")
             codes, weights, of = codes[order], weights[order], of[order]
-        edges = np.searchsorted(of, np.append(0, last_group + 1)).tolist()
         at = np.append(0, np.cumsum(n_tokens[0] + n_tokens[1])).tolist()
-        counts = np.stack([*n_tokens, n_groups, np.diff(total)], 1)
-        for k, x in enumerate(new):
-            a, b = edges[k], edges[k + 1]
-            out[x] = (counts[k], "".join(names[at[k] : at[k + 1]])[:-1], codes[a:b].tobytes(), weights[a:b].tobytes())
-        return out
-
-    def align(self, parts: list[str]) -> tuple[list, list[str], np.ndarray, np.ndarray, np.ndarray]:
-        """Counts (None: not spelt by its tokens) and groups of each part; owner, code and number of all linked pairs."""
+        groups = np.array(["".join(names[i:j])[:-1] for i, j in pairwise(at)], object)
+
+        self.right = np.append(self.right, right)
+        self.counts = np.concatenate([self.counts, np.stack([*n_tokens, n_groups, n_links], 1)])
+        self.groups = np.append(self.groups, groups)
+        self.starts = np.append(self.starts, self.starts[-1] + np.searchsorted(of, done))
+        self.codes, self.times = np.append(self.codes, codes), np.append(self.times, weights)
+
+    def align(self, parts: list[str]) -> tuple[np.ndarray, np.ndarray, list[str], np.ndarray, np.ndarray, np.ndarray]:
+        """Whether each part is spelt by its tokens, its counts and groups; owner, code and number of all linked pairs."""
         cut = [fragments(x) for x in parts]
-        distinct = list(dict.fromkeys(x for c in cut for x in c))
-        missing = [x for x in distinct if x not in self.known]
-        learned = self.learn(missing) if missing else {}
-        found = [self.known.get(x) or learned[x] for x in distinct]
-        for x in missing[: max(0, REMEMBERED - len(self.known))]:
-            self.known[x] = learned[x]
-        place = {x: k for k, x in enumerate(distinct)}
-        used = np.fromiter((place[x] for c in cut for x in c), np.int64)
-        owner = np.repeat(np.arange(len(cut)), list(map(len, cut)))
-        wrong = np.array([f[0] is None for f in found])
-        counts = np.array([np.zeros(4, np.int64) if f[0] is None else f[0] for f in found])
-        sums = np.add.reduceat(counts[used], np.flatnonzero(np.diff(owner, prepend=-1)))
-        bad = np.bincount(owner, wrong[used], len(cut)) > 0
-        groups = [";".join([found[place[x]][1] for x in c]) for c in cut]
-
-        codes = np.frombuffer(b"".join(f[2] for f in found), np.int64)
-        weights = np.frombuffer(b"".join(f[3] for f in found), np.int64)
-        size = np.array([len(f[2]) // 8 for f in found])
-        starts, size = (np.cumsum(size) - size)[used], size[used]
-        at = np.repeat(starts - (np.cumsum(size) - size), size) + np.arange(size.sum())
-        return [None if b else s for b, s in zip(bad, sums)], groups, np.repeat(owner, size), codes[at], weights[at]
+        distinct = dict.fromkeys(chain.from_iterable(cut))
+        new = [x for x in distinct if x not in self.rows]
+        if len(self.rows) + len(new) > REMEMBERED and self.rows:
+            self.forget()
+            new = list(distinct)
+        if new:
+            self.learn(new)
+        size = np.array(list(map(len, cut)))
+        rows = np.fromiter(map(self.rows.__getitem__, chain.from_iterable(cut)), np.int64, size.sum())
+        first = np.cumsum(size) - size
+        names = self.groups[rows].tolist()
+        groups = [";".join(names[i : i + n]) for i, n in zip(first.tolist(), size.tolist())]
+        starts, n_pairs = self.starts[rows], self.starts[rows + 1] - self.starts[rows]
+        at = np.repeat(starts - (np.cumsum(n_pairs) - n_pairs), n_pairs) + np.arange(n_pairs.sum())
+        owner = np.repeat(np.repeat(np.arange(len(cut)), size), n_pairs)
+        right = np.logical_and.reduceat(self.right[rows], first)
+        return right, np.add.reduceat(self.counts[rows], first), groups, owner, self.codes[at], self.times[at]
 
 
 def reduced(key: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -242,10 +252,10 @@ def runs(batches: Iterator[pa.RecordBatch], first: str, second: bytes) -> Iterat
             counts, digests, bad = np.zeros((len(ids), 4), np.int64), {}, set()
             found: list[tuple] = []
             for own in batched(parts):
-                sums, groups, owner, codes, times = aligner.align([p for _, p in own])
+                right, sums, groups, owner, codes, times = aligner.align([p for _, p in own])
                 place = np.array([k for k, _ in own])
-                for (k, _), n, text in zip(own, sums, groups):
-                    if n is None:
+                for (k, _), ok, n, text in zip(own, right, sums, groups):
+                    if not ok:
                         bad.add(k)
                         continue
                     counts[k] += n
@@ -256,8 +266,8 @@ def runs(batches: Iterator[pa.RecordBatch], first: str, second: bytes) -> Iterat
             counts[list(bad)] = 0
             for key, times in found:
                 if bad:
-                    right = ~np.isin((key & PLACES) - docs, list(bad))
-                    key, times = key[right], times[right]
+                    kept = ~np.isin((key & PLACES) - docs, list(bad))
+                    key, times = key[kept], times[kept]
                 keys.append(key)
                 weights.append(times)
                 held += len(key)
