@@ -3,9 +3,11 @@
 Two sets with a Jaccard similarity of at least p differ in a bounded number of
 shingles. The hash range is cut into more segments than that bound, so two
 such sets agree on whole segments, and they meet when their segments are
-indexed. How many segments there are depends on a band of set sizes. A set
-with so many empty segments that agreement could rest on them alone also
-indexes its segments less any one shingle.
+indexed. How many segments there are depends on a band of set sizes. Segments
+are parts of a hash range, so all cost the same and each is allotted exact
+agreement. Where two sets could agree on empty segments alone, both have many of
+these; such a set also indexes its segments less any one shingle, and its
+smallest shingles, of which two similar sets always share one.
 
 Copies are joined first. Of the sets that share a segment, all are checked
 against one; only pairs that this leaves in different groups are checked
@@ -18,6 +20,7 @@ import hashlib
 import math
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +35,9 @@ from barlake.session import new_workspace
 BAND = 1.2
 #: Lists of document ids up to this length are broadcast; longer ones are shuffled.
 BROADCAST_IDS = 1_000_000
-INDEXED = "doc_id long, n_shingles long, same binary, keys array<long>, sketch array<long>"
+INDEXED = "doc_id long, n_shingles long, same binary, n_keys int, keys array<long>, sketch array<long>"
+#: Keys compared in one task.
+BUCKET_KEYS = 2_000_000
 #: 64-bit words of a sketch: the parities of a set's shingles by bucket.
 SKETCH = 8
 WHITE_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
@@ -90,6 +95,7 @@ def index_keys(own: np.ndarray, percent: int) -> np.ndarray:
     """The segments of a set, for each band in which it can have a partner of at least its own similarity."""
     out = [np.zeros(0, np.uint64)]
     k = int(math.log(max(len(own), 1), BAND)) + 2
+    sparse = False
     while k >= 0 and 100 * band(k, percent)[0] >= percent * len(own):
         high, segments, spare = band(k, percent)
         if segments and BAND**k <= len(own):
@@ -103,7 +109,10 @@ def index_keys(own: np.ndarray, percent: int) -> np.ndarray:
                 size = np.diff(np.append(starts, len(own)))
                 less = mix(np.repeat(sums, size) - value + name)
                 out.append(less[np.repeat(size, size) > 1])
+                sparse = True
         k -= 1
+    if sparse:  # two similar sets miss at most so many of each other's shingles
+        out.append(mix(own[: len(own) * (100 - percent) // 100 + 1] + BASE))
     return np.unique(np.concatenate(out))
 
 
@@ -122,13 +131,63 @@ def index_documents(docs: DataFrame, words: int, percent: int) -> DataFrame:
                 keys = [index_keys(s, percent).view(np.int64) for s in sets]
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), pa.array(map(len, sets), pa.int64()), pa.array(same, pa.binary()),
-                     pa.array(keys, pa.list_(pa.int64())), pa.array([parities(s) for s in sets], pa.list_(pa.int64()))],
-                    ["doc_id", "n_shingles", "same", "keys", "sketch"],
+                     pa.array(map(len, keys), pa.int32()), pa.array(keys, pa.list_(pa.int64())), pa.array([parities(s) for s in sets], pa.list_(pa.int64()))],
+                    ["doc_id", "n_shingles", "same", "n_keys", "keys", "sketch"],
                 )
 
     return docs.mapInArrow(index, INDEXED)
 
 
+def shared_keys(indexed: DataFrame) -> DataFrame:
+    """``key``, ``doc_id`` and ``a`` (the key's smallest ``doc_id``) where a key has several documents.
+
+    Most keys have one. They travel as packed arrays, 6 bytes each, in buckets
+    of bounded size, and end there. Cut to 48 bits, keys rarely meet by chance;
+    links are verified anyway.
+    """
+    buckets = 1 + int(indexed.agg(F.sum("n_keys")).first()[0] or 0) // BUCKET_KEYS
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in texts.slices(batch, 1 << 24):
+                lists = part.column("keys")
+                keys = np.asarray(lists.flatten()).view(np.uint64)
+                ids = np.repeat(np.asarray(part.column("doc_id")), np.asarray(lists.value_lengths()))
+                bucket = ((keys >> np.uint64(32)) % np.uint64(buckets)).astype(np.int64)
+                order = np.argsort(bucket, kind="stable")
+                keys, ids, bucket = keys[order], ids[order], bucket[order]
+                edges = np.flatnonzero(np.diff(bucket, prepend=-1, append=-1)).tolist()
+                rows = []
+                for a, b in pairwise(edges):
+                    first = np.flatnonzero(np.diff(ids[a:b], prepend=~ids[a]))
+                    high = (keys[a:b] >> np.uint64(48)).astype("u2")
+                    rows.append((int(bucket[a]), ids[a:b][first].tobytes(), np.diff(np.append(first, b - a)).astype("u4").tobytes(),
+                                 keys[a:b].astype("u4").tobytes() + high.tobytes()))
+                columns = zip(*rows) if rows else ([],) * 4
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(c, t) for c, t in zip(columns, (pa.int32(), *[pa.binary()] * 3))], ["bucket", "ids", "sizes", "keys"]
+                )
+
+    def meet(table: pa.Table) -> pa.Table:
+        ids, keys = [], []
+        for own, sizes, data in zip(*(table.column(c).to_pylist() for c in ("ids", "sizes", "keys"))):
+            ids.append(np.repeat(np.frombuffer(own, np.int64), np.frombuffer(sizes, "u4")))
+            n = len(ids[-1])
+            keys.append(np.frombuffer(data, "u4", n).astype(np.int64) | np.frombuffer(data, "u2", n, 4 * n).astype(np.int64) << 32)
+        ids, keys = np.concatenate(ids), np.concatenate(keys)
+        order = np.argsort(keys, kind="stable")
+        ids, keys = ids[order], keys[order]
+        first = np.flatnonzero(np.diff(keys, prepend=-1))
+        size = np.diff(np.append(first, len(keys)))
+        least = np.repeat(np.minimum.reduceat(ids, first), size)
+        several = np.repeat(np.maximum.reduceat(ids, first), size) > least
+        key = keys[several] << 15 | table.column("bucket")[0].as_py() % (1 << 15)
+        return pa.table([key, ids[several], least[several]], ["key", "doc_id", "a"])
+
+    packed = indexed.select("doc_id", "keys").mapInArrow(pack, "bucket int, ids binary, sizes binary, keys binary")
+    return packed.groupBy("bucket").applyInArrow(meet, "key long, doc_id long, a long")
+
+
 def short_or_shuffled(frame: DataFrame) -> DataFrame:
     """A list of ids to join with: broadcast while it is short."""
     return F.broadcast(frame) if frame.limit(BROADCAST_IDS + 1).count() <= BROADCAST_IDS else frame
@@ -178,10 +237,7 @@ def similar_components(docs: DataFrame, words: int = 5, percent: int = 80) -> Da
     member = indexed.select("doc_id", "n_shingles", "same").join(short_or_shuffled(groups), "same", "left")
     member = member.select("doc_id", "n_shingles", F.coalesce("first", "doc_id").alias("first"))
     copies = member.where("doc_id > first").select("doc_id")
-    keys = indexed.join(short_or_shuffled(copies), "doc_id", "left_anti").select("doc_id", F.explode("keys").alias("key"))
-
-    heads = keys.groupBy("key").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("last")).where("last > a")
-    shared = stored(keys.join(heads.select("key", "a"), "key"), "shared")
+    shared = stored(shared_keys(indexed.join(short_or_shuffled(copies), "doc_id", "left_anti").where("doc_id is not null")), "shared")
     involved = stored(docs.join(short_or_shuffled(shared.select("doc_id").distinct()), "doc_id", "left_semi"), "involved")
     pairs = shared.where("doc_id > a").select("a", F.col("doc_id").alias("b")).distinct()
     links = stored(verified(pairs, involved, words, percent), "links")
