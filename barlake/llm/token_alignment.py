@@ -33,11 +33,11 @@ from barlake.llm.bpe_codec import byte_letters
 from barlake.session import new_workspace
 
 #: Characters of text aligned at once.
-BATCH_CHARS = 1 << 20
+BATCH_CHARS = 1 << 19
 #: Fragments a worker remembers before it starts anew.
-REMEMBERED = 400_000
+REMEMBERED = 200_000
 #: Pair-document records in a run, and the parts it is divided into.
-RUN_RECORDS, PARTS = 4_000_000, 64
+RUN_RECORDS, PARTS = 1_500_000, 64
 #: Compressed bytes of runs that one task merges.
 TASK_BYTES = 32 << 20
 #: A group with more links than this is paired by its distinct tokens.
