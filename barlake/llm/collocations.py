@@ -193,7 +193,8 @@ def frequent_phrases(docs: DataFrame, most: int, least: int, folder: str, bits:
 
     counted, marks = None, None
     for sizes in [range(3), *([k] for k in range(3, most + 1))]:
-        own = count_runs(docs, sizes, bits, marks).groupBy("gram").agg(
+        # few runs repeat within a task beyond those that a chunk has added up, so they are grouped after the shuffle alone
+        own = count_runs(docs, sizes, bits, marks).repartition("gram").groupBy("gram").agg(
             F.sum("n").alias("n"), F.min("proof").alias("x"), F.max("proof").alias("y"), F.min("doc_id").alias("doc_id")
         )
         own = stored(own.where(F.col("n") >= least), f"counted-{sizes[-1]}")
