@@ -15,7 +15,7 @@ from barlake.session import new_workspace
 def drop_toxic(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Documents that the toxicity model, fitted on the labelled ones, doesn't reject."""
     labels = spark.read.parquet(f"{source_dir}/labels.parquet")
-    model = toxicity.fit(toxicity.labelled_sample(texts.documents(spark, source_dir), labels))
+    model = toxicity.fit_documents(texts.documents(spark, source_dir), labels)
     return toxicity.keep_ordinary(docs, model)
 
 
