@@ -18,6 +18,7 @@ import math
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field, replace
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -195,10 +196,11 @@ def fit_documents(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     learned = [dictionaries(counts, sizes, (1 - h,)) for h in (0, 1)]
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        other = [replace(m).open() for m in learned]
+        # each word of the sample is compressed once a task
+        other = [lru_cache(None)(replace(m).open().distance) for m in learned]
         for batch in batches:
             rows = zip(batch.column("half").to_pylist(), batch.column("words").to_pylist())
-            own = [np.array([other[h].distance(w) for w in x], "i2").tobytes() for h, x in rows]
+            own = [np.array([other[h](w) for w in x], "i2").tobytes() for h, x in rows]
             yield pa.RecordBatch.from_arrays([batch.column("toxic"), pa.array(own, pa.binary())], ["toxic", "distances"])
 
     measured = sample.mapInArrow(measure, "toxic int, distances binary").collect()
