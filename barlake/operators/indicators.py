@@ -13,7 +13,7 @@ operators (the RSI means are stacked on the price change).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from barlake.functions.bars import rsi_label, rsi_value, run_timestamp, trend_label, volume_label
@@ -44,26 +44,39 @@ def frame_mean(column: str, frame: WindowSpec) -> Column:
 
 
 def add_indicator_windows(df: DataFrame, w: WindowSpec) -> DataFrame:
-    """Add every indicator column to bars, given the bar-order window ``w``."""
-    means = [frame_mean("close", trailing(w, n)).alias(f"sma_{n}") for n in SMA_LENGTHS]
-    means += [frame_mean("close", trailing(w, n)).alias(f"ema_{n}") for n in EMA_LENGTHS]
+    """Add every indicator column to bars, given the bar-order window ``w``.
+
+    A frame without a change of the close averages to exactly that close, so
+    that equal means compare equal. Such frames are told by the row in which
+    the close last changed.
+    """
+    lengths = {f"sma_{n}": n for n in SMA_LENGTHS} | {f"ema_{n}": n for n in EMA_LENGTHS}
+    means = [F.avg("close").over(trailing(w, n)).alias(name) for name, n in lengths.items()]
     means.append(F.avg("volume").over(trailing(w, VOLUME_MEAN_LENGTH)).alias(f"avg_volume_{VOLUME_MEAN_LENGTH}"))
     change = (F.col("close") - F.lag("close", 1).over(w)).alias("price_change")
-    step1 = df.select("*", *means, change)
+    step1 = df.select("*", *means, change, F.row_number().over(w).alias("_row"))
     d = F.col("price_change")
     step2 = step1.select(
         "*",
         F.when(d > 0, d).otherwise(F.lit(0.0)).alias("_gain"),
         F.when(d < 0, F.abs(d)).otherwise(F.lit(0.0)).alias("_loss"),
+        F.when(d.isNull() | (d != 0), F.col("_row")).alias("_changed"),
     )
     step3 = step2.select(
         "*",
         F.avg("_gain").over(trailing(w, RSI_LENGTH)).alias("_avg_gain"),
         F.avg("_loss").over(trailing(w, RSI_LENGTH)).alias("_avg_loss"),
+        F.max("_changed").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("_since"),
     )
+    since = F.col("_since")
+    exact = {
+        name: F.when((since == 1) | (F.col("_row") - since >= n - 1), F.col("close")).otherwise(F.col(name))
+        for name, n in lengths.items()
+    }
+    helpers = ("_row", "_gain", "_loss", "_changed", "_avg_gain", "_avg_loss", "_since")
     return step3.select(
-        *[c for c in step3.columns if c not in ("_gain", "_loss", "_avg_gain", "_avg_loss")],
-        (F.col("ema_12") - F.col("ema_26")).alias("macd"),
+        *[exact[c].alias(c) if c in exact else F.col(c) for c in step3.columns if c not in helpers],
+        (exact["ema_12"] - exact["ema_26"]).alias("macd"),
         rsi_value("_avg_gain", "_avg_loss").alias("rsi_14"),
     )
 
