@@ -154,7 +154,7 @@ def calibrated(model: ToxicityModel, measured: list[tuple[int, np.ndarray]]) ->
 
 
 def fit(samples: list[tuple[int, str]]) -> ToxicityModel:
-    """Learn from (label, text) pairs."""
+    """Learn from (label, text) pairs; the model is open, ready to score."""
     found = [(int(y), k // 2 % 2, windows(x)) for k, (y, x) in enumerate(samples)]
     counts: dict[bytes, list[int]] = {}
     for y, half, words in found:
@@ -163,7 +163,7 @@ def fit(samples: list[tuple[int, str]]) -> ToxicityModel:
     sizes = [sum((y, h) == k for y, h, _ in found) for k in ((0, 0), (0, 1), (1, 0), (1, 1))]
     other = [dictionaries(counts, sizes, (1 - h,)).open() for h in (0, 1)]
     measured = [(y, np.array([other[h].distance(w) for w in words], int)) for y, h, words in found]
-    return calibrated(dictionaries(counts, sizes), measured)
+    return calibrated(dictionaries(counts, sizes), measured).open()
 
 
 def fit_documents(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
