@@ -11,7 +11,9 @@ smallest shingles, of which two similar sets always share one.
 
 Copies are joined first. Of the sets that share a segment, all are checked
 against one; only pairs that this leaves in different groups are checked
-further. Every link is verified on the texts.
+further. Most pairs share a common passage and no more; short profiles of the
+sets tell these, so that only the texts of likely pairs travel. Every link is
+verified on the texts.
 """
 
 from __future__ import annotations
@@ -35,8 +37,8 @@ from barlake.session import new_workspace
 BAND = 1.2
 #: Lists of document ids up to this length are broadcast; longer ones are shuffled.
 BROADCAST_IDS = 1_000_000
-INDEXED = "doc_id long, n_shingles long, same binary, n_keys int, keys array<long>, sketch array<long>"
-#: Keys compared in one task.
+INDEXED = "doc_id long, n_shingles long, same binary, sketch array<long>, profile binary"
+#: Keys compared in one task, about: there are seldom more than shingles.
 BUCKET_KEYS = 2_000_000
 #: 64-bit words of a sketch: the parities of a set's shingles by bucket.
 SKETCH = 8
@@ -116,43 +118,64 @@ def index_keys(own: np.ndarray, percent: int) -> np.ndarray:
     return np.unique(np.concatenate(out))
 
 
-def parities(own: np.ndarray) -> np.ndarray:
+def parities(own: np.ndarray, size: int = 64 * SKETCH) -> np.ndarray:
     """Two sets differ in at least as many shingles as their parities differ in bits."""
-    buckets = (own & np.uint64(64 * SKETCH - 1)).astype(np.int64)
-    return np.packbits((np.bincount(buckets, minlength=64 * SKETCH) & 1).astype(np.uint8)).view(np.int64)
+    buckets = (own & np.uint64(size - 1)).astype(np.int64)
+    return np.packbits((np.bincount(buckets, minlength=size) & 1).astype(np.uint8))
 
 
-def index_documents(docs: DataFrame, words: int, percent: int) -> DataFrame:
+def profile(own: np.ndarray) -> bytes:
+    """Parities in one to two bits a shingle, which tell long sets apart too."""
+    return parities(own, max(64, 1 << len(own).bit_length())).tobytes()
+
+
+def least_difference(one: bytes, other: bytes) -> int:
+    """A lower bound of the number of shingles that only one of two sets has, by their profiles."""
+    x, y = np.frombuffer(one, np.uint8), np.frombuffer(other, np.uint8)
+    size = min(len(x), len(y))
+    x, y = (np.bitwise_xor.reduce(v.reshape(-1, size), axis=0) for v in (x, y))
+    return int(np.bitwise_count(x ^ y).sum())
+
+
+def planes(numbers: np.ndarray) -> bytes:
+    """Whole numbers as all their lowest bytes, then all second ones and so on: small ones compress to little."""
+    return numbers.astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def from_planes(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view("<i8").ravel()
+
+
+def index_documents(docs: DataFrame, words: int) -> DataFrame:
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in texts.slices(batch):
                 sets = [shingles(x, words) for x in part.column("text").to_pylist()]
                 same = [hashlib.blake2b(s, digest_size=16).digest() if len(s) else None for s in sets]
-                keys = [index_keys(s, percent).view(np.int64) for s in sets]
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), pa.array(map(len, sets), pa.int64()), pa.array(same, pa.binary()),
-                     pa.array(map(len, keys), pa.int32()), pa.array(keys, pa.list_(pa.int64())), pa.array([parities(s) for s in sets], pa.list_(pa.int64()))],
-                    ["doc_id", "n_shingles", "same", "n_keys", "keys", "sketch"],
+                     pa.array([parities(s).view(np.int64) for s in sets], pa.list_(pa.int64())), pa.array(map(profile, sets), pa.binary())],
+                    ["doc_id", "n_shingles", "same", "sketch", "profile"],
                 )
 
     return docs.mapInArrow(index, INDEXED)
 
 
-def shared_keys(indexed: DataFrame) -> DataFrame:
+def shared_keys(docs: DataFrame, n_shingles: int, words: int, percent: int) -> DataFrame:
     """``key``, ``doc_id`` and ``a`` (the key's smallest ``doc_id``) where a key has several documents.
 
-    Most keys have one. They travel as packed arrays, 6 bytes each, in buckets
-    of bounded size, and end there. Cut to 48 bits, keys rarely meet by chance;
-    links are verified anyway.
+    Most keys have one. They travel as packed arrays, 6 bytes each and one or
+    two for the document, in buckets of bounded size, and end there. Cut to 48
+    bits, keys rarely meet by chance; links are verified anyway.
     """
-    buckets = 1 + int(indexed.agg(F.sum("n_keys")).first()[0] or 0) // BUCKET_KEYS
+    buckets = 1 + n_shingles // BUCKET_KEYS
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in texts.slices(batch, 1 << 24):
-                lists = part.column("keys")
-                keys = np.asarray(lists.flatten()).view(np.uint64)
-                ids = np.repeat(np.asarray(part.column("doc_id")), np.asarray(lists.value_lengths()))
+            for part in texts.slices(batch, 1 << 22):
+                own = [index_keys(shingles(x.as_py(), words), percent) for x in part.column("text")]
+                keys = np.concatenate(own)
+                ids = np.repeat(np.asarray(part.column("doc_id")), [len(x) for x in own])
                 bucket = ((keys >> np.uint64(32)) % np.uint64(buckets)).astype(np.int64)
                 order = np.argsort(bucket, kind="stable")
                 keys, ids, bucket = keys[order], ids[order], bucket[order]
@@ -161,7 +184,7 @@ def shared_keys(indexed: DataFrame) -> DataFrame:
                 for a, b in pairwise(edges):
                     first = np.flatnonzero(np.diff(ids[a:b], prepend=~ids[a]))
                     high = (keys[a:b] >> np.uint64(48)).astype("u2")
-                    rows.append((int(bucket[a]), ids[a:b][first].tobytes(), np.diff(np.append(first, b - a)).astype("u4").tobytes(),
+                    rows.append((int(bucket[a]), planes(np.diff(ids[a:b][first], prepend=0)), planes(np.diff(np.append(first, b - a))),
                                  keys[a:b].astype("u4").tobytes() + high.tobytes()))
                 columns = zip(*rows) if rows else ([],) * 4
                 yield pa.RecordBatch.from_arrays(
@@ -171,7 +194,7 @@ def shared_keys(indexed: DataFrame) -> DataFrame:
     def meet(table: pa.Table) -> pa.Table:
         ids, keys = [], []
         for own, sizes, data in zip(*(table.column(c).to_pylist() for c in ("ids", "sizes", "keys"))):
-            ids.append(np.repeat(np.frombuffer(own, np.int64), np.frombuffer(sizes, "u4")))
+            ids.append(np.repeat(np.cumsum(from_planes(own)), from_planes(sizes)))
             n = len(ids[-1])
             keys.append(np.frombuffer(data, "u4", n).astype(np.int64) | np.frombuffer(data, "u2", n, 4 * n).astype(np.int64) << 32)
         ids, keys = np.concatenate(ids), np.concatenate(keys)
@@ -184,7 +207,7 @@ def shared_keys(indexed: DataFrame) -> DataFrame:
         key = keys[several] << 15 | table.column("bucket")[0].as_py() % (1 << 15)
         return pa.table([key, ids[several], least[several]], ["key", "doc_id", "a"])
 
-    packed = indexed.select("doc_id", "keys").mapInArrow(pack, "bucket int, ids binary, sizes binary, keys binary")
+    packed = docs.mapInArrow(pack, "bucket int, ids binary, sizes binary, keys binary")
     return packed.groupBy("bucket").applyInArrow(meet, "key long, doc_id long, a long")
 
 
@@ -193,6 +216,21 @@ def short_or_shuffled(frame: DataFrame) -> DataFrame:
     return F.broadcast(frame) if frame.limit(BROADCAST_IDS + 1).count() <= BROADCAST_IDS else frame
 
 
+def likely(pairs: DataFrame, indexed: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``a``, ``b`` but for those whose profiles rule out that their sets are similar enough."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns = (batch.column(c).to_pylist() for c in ("size_a", "size_b", "profile_a", "profile_b"))
+            kept = [
+                max(abs(m - n), least_difference(x, y)) * (100 + percent) <= (m + n) * (100 - percent) for m, n, x, y in zip(*columns)
+            ]
+            yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
+
+    one, other = (indexed.select(F.col("doc_id").alias(i), F.col("n_shingles").alias(f"size_{i}"), F.col("profile").alias(f"profile_{i}")) for i in "ab")
+    return pairs.join(other, "b").join(one, "a").mapInArrow(compare, "a long, b long")
+
+
 def verified(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs ``a``, ``b`` whose shingle sets are similar enough."""
 
@@ -209,6 +247,8 @@ def verified(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> Dat
                     kept.append(100 * common >= percent * (len(one) + len(other) - common))
                 yield part.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
 
+    involved = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    docs = docs.join(short_or_shuffled(involved), "doc_id", "left_semi")
     one = docs.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
     other = docs.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b"))
     return pairs.join(other, "b").join(one, "a").select("a", "b", "text_a", "text_b").mapInArrow(verify, "a long, b long")
@@ -231,16 +271,17 @@ def similar_components(docs: DataFrame, words: int = 5, percent: int = 80) -> Da
         return spark.read.parquet(f"{folder}/{name}")
 
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    indexed = stored(index_documents(docs, words, percent), "indexed")
+    indexed = stored(index_documents(docs, words), "indexed")
     groups = indexed.where("same is not null").groupBy("same").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
     groups = stored(groups.where("n > 1").select("same", "first"), "copied")
     member = indexed.select("doc_id", "n_shingles", "same").join(short_or_shuffled(groups), "same", "left")
     member = member.select("doc_id", "n_shingles", F.coalesce("first", "doc_id").alias("first"))
     copies = member.where("doc_id > first").select("doc_id")
-    shared = stored(shared_keys(indexed.join(short_or_shuffled(copies), "doc_id", "left_anti").where("doc_id is not null")), "shared")
-    involved = stored(docs.join(short_or_shuffled(shared.select("doc_id").distinct()), "doc_id", "left_semi"), "involved")
+    single = docs.join(short_or_shuffled(copies), "doc_id", "left_anti").where("doc_id is not null")
+    n_shingles = indexed.agg(F.sum("n_shingles")).first()[0] or 0
+    shared = stored(shared_keys(single, n_shingles, words, percent), "shared")
     pairs = shared.where("doc_id > a").select("a", F.col("doc_id").alias("b")).distinct()
-    links = stored(verified(pairs, involved, words, percent), "links")
+    links = stored(verified(stored(likely(pairs, indexed, percent), "pairs"), docs, words, percent), "links")
     labels = label_components(links, f"{folder}/first")
 
     # what shares a segment but is in different groups so far
@@ -256,7 +297,7 @@ def similar_components(docs: DataFrame, words: int = 5, percent: int = 80) -> Da
     met = left.join(right, (left.key == right.key) & F.expr(f"doc_id_a < doc_id_b and component_a != component_b and {near}"))
     further = met.select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b")).distinct()
     further = further.join(pairs, ["a", "b"], "left_anti")
-    more = stored(verified(further, involved, words, percent), "further")
+    more = stored(verified(stored(likely(further, indexed, percent), "further_pairs"), docs, words, percent), "further")
     labels = label_components(links.unionByName(more), f"{folder}/second") if more.take(1) else labels
 
     found = member.join(short_or_shuffled(labels.withColumnRenamed("node", "first")), "first", "left")

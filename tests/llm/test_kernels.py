@@ -80,3 +80,20 @@ def test_words_are_split_at_white_space():
     for text in texts:
         plain = re.findall("[^\x20\x09-\x0d]+", text)
         assert len(set_join.word_hashes(text.encode())) == len(plain)
+
+
+def test_profiles_never_overstate_a_difference():
+    rng = np.random.default_rng(7)
+    for size in (1, 9, 70, 900, 5000):
+        own = np.unique(rng.integers(0, 1 << 63, size, dtype=np.uint64))
+        other = np.union1d(own[rng.random(len(own)) < 0.9], rng.integers(0, 1 << 63, size // 5, dtype=np.uint64))
+        apart = len(np.setxor1d(own, other))
+        assert set_join.least_difference(set_join.profile(own), set_join.profile(other)) <= apart
+        stranger = np.unique(rng.integers(0, 1 << 63, size, dtype=np.uint64))
+        if size >= 70:  # documents that share a passage only, however long they are
+            assert set_join.least_difference(set_join.profile(own), set_join.profile(stranger)) * 180 > 2 * size * 20
+
+
+def test_numbers_survive_their_planes():
+    numbers = np.array([5, -3, 0, 1 << 40, -(1 << 62)])
+    assert set_join.from_planes(set_join.planes(numbers)).tolist() == numbers.tolist()
