@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from barlake.functions.bars import rsi_label, rsi_value, run_timestamp, trend_label, volume_label
 from barlake.operators.ordered import COPY, expand_copies, trailing, windowed_compact
+from barlake.operators.staging import DERIVED, derived_columns
 from barlake.schemas import INDICATOR_COLUMNS, MOVING_AVERAGE_COLUMNS, RSI_COLUMNS, STAGED_COLUMNS
 
 SMA_LENGTHS = (7, 20, 50, 200)
@@ -107,11 +108,13 @@ def indicator_compact(staged: DataFrame, extra=None, by: tuple[str, ...] = ()) -
         out = add_indicator_windows(df, w)
         return extra(out, w) if extra is not None else out
 
-    cols = [*by, *STAGED_COLUMNS]
-    return windowed_compact(
+    # what follows from the prices is derived again afterwards instead of being shuffled
+    cols = [*by, *[c for c in STAGED_COLUMNS if c not in DERIVED]]
+    found = windowed_compact(
         staged.select(*cols), add, INDICATOR_REACH, partition=(*by, "symbol"), keep_position=True,
-        steady=steady_indicators if extra is None else None,
+        steady=steady_indicators if extra is None and not by else None, series=(*by, "loaded_at") if by else (),
     )
+    return found.withColumns(derived_columns())
 
 
 def indicator_frame(staged: DataFrame) -> DataFrame:

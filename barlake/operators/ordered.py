@@ -50,6 +50,18 @@ def trailing(w: WindowSpec, n: int) -> WindowSpec:
     return w.rowsBetween(-(n - 1), Window.currentRow)
 
 
+def _collapsed_series(bars: DataFrame, series: Sequence[str], partition: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Distinct bars of each series with their number of copies, dealt out by symbol.
+
+    A bar that many series have travels to its symbol once, with the list of
+    these series. All later steps by symbol find the rows in place.
+    """
+    own, symbol = [c for c in bars.columns if c not in series], [c for c in partition if c not in series]
+    counted = bars.repartition(*symbol, order[0]).groupBy(*bars.columns).agg(F.count(F.lit(1)).alias(_COPIES))
+    met = counted.groupBy(*own).agg(F.collect_list(F.struct(*series, _COPIES)).alias("_series"))
+    return met.repartition(*symbol).select(*own, F.inline("_series")).select(*bars.columns, _COPIES)
+
+
 def windowed_compact(
     bars: DataFrame,
     add_columns: Callable[[DataFrame, WindowSpec], DataFrame],
@@ -58,6 +70,7 @@ def windowed_compact(
     order: Sequence[str] = BAR_ORDER,
     keep_position: bool = False,
     steady: Callable[[DataFrame], DataFrame] | None = None,
+    series: Sequence[str] = (),
 ) -> DataFrame:
     """Apply ``add_columns(df, w)`` in bar order; return one row per distinct
     result with the number of input rows it stands for in ``_reps``.
@@ -67,12 +80,13 @@ def windowed_compact(
 
     ``bars`` must consist of columns that identify a row (equal rows are
     interchangeable). ``reach`` is the longest window frame used, counting the
-    current row, backwards or forwards.
+    current row, backwards or forwards. ``series`` names those columns of
+    ``partition`` that tell series of mostly the same bars apart (load runs).
     """
     if reach < 1:
         raise ValueError("reach must be >= 1")
     cols = bars.columns
-    collapsed = bars.groupBy(*cols).agg(F.count(F.lit(1)).alias(_COPIES))
+    collapsed = _collapsed_series(bars, series, partition, order) if series else bars.groupBy(*cols).agg(F.count(F.lit(1)).alias(_COPIES))
     cap = 2 * reach
     capped = collapsed.withColumn(
         _COPY, F.explode(F.sequence(F.lit(1).cast("long"), F.least(F.col(_COPIES), F.lit(cap).cast("long"))))

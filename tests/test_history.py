@@ -155,3 +155,22 @@ def test_bucketed_merges_equal_plain_and_skip_open_shuffle(spark):
     scan = [line for line in text.splitlines() if "Bucketed: true" in line]
     assert scan, text
     assert text.count("Exchange hashpartitioning") == 1, text
+
+
+def test_bars_of_many_runs_are_dealt_out_once(spark):
+    """The versions of all runs need one shuffle by key; each bar then travels to its symbol once."""
+    import re
+
+    from barlake.operators.history import rebuild_versions
+    from barlake.operators.indicators import indicator_compact
+    from barlake.operators.signals import signal_source
+    from barlake.schemas import HISTORY_KEY, PRICE_HISTORY_TRACKED
+
+    ts = "2025-01-02 18:00:00"
+    bars = staged_bars(spark.createDataFrame(RUNS[T3], RAW_BARS), ts).crossJoin(spark.range(1, 3).withColumnRenamed("id", "run_id"))
+    runs = spark.createDataFrame([(1, ts, 1), (2, ts, 2)], "run_id long, run_ts string, ordinal int")
+    prices = rebuild_versions(rf.price_history_source(bars, by=("run_id",)), runs, HISTORY_KEY, PRICE_HISTORY_TRACKED)
+    signals = signal_source(indicator_compact(bars, by=("run_id",)), by=("run_id",))
+    for frame, most in ((prices, 1), (signals, 2)):
+        plan = frame._jdf.queryExecution().executedPlan().toString()
+        assert len(re.findall(r"Exchange hashpartitioning", plan)) == most, plan
