@@ -69,9 +69,9 @@ class Remembered(dict):
 
 
 class FragmentCodec:
-    """Ids and decoded text of words, from their fragments."""
+    """Ids of words from their fragments, and with ``decoding`` their decoded text."""
 
-    def __init__(self, spec: str):
+    def __init__(self, spec: str, decoding: bool = True):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(spec)
@@ -83,21 +83,24 @@ class FragmentCodec:
         self.special = re.compile(b"|".join(added) or b"(?!)")
         table = forced_boundaries(list(model["model"]["vocab"]), model["model"].get("end_of_word_suffix") or "")
         self.cut = {bytes([a, b]) for a, b in np.argwhere(table).tolist()}
-        self.parts = Remembered(self.encode_fragment)
+        self.decoding = decoding
+        #: Words and fragments alike; most words are a single fragment.
         self.known = Remembered(self.encode_word)
 
     def encode_fragment(self, fragment: bytes) -> tuple[bytes, bytes]:
         ids = self.tokenizer.encode(fragment.decode(), add_special_tokens=False).ids
-        text = self.tokenizer.decode(ids, skip_special_tokens=False)
-        return np.array(ids, "<u4").tobytes(), f"{text} ".encode() if ids else b""
+        data = np.array(ids, "<u4").tobytes()
+        if not ids or not self.decoding:
+            return data, b""
+        return data, f"{self.tokenizer.decode(ids, skip_special_tokens=False)} ".encode()
 
     def encode_word(self, word: bytes) -> tuple[bytes, bytes]:
         at = [] if word.isalpha() or self.special.search(word) else [
             k for k in range(1, len(word)) if word[k - 1 : k + 1] in self.cut
         ]
         if not at:
-            return self.parts[word]
-        own = [self.parts[word[a:b]] for a, b in pairwise([0, *at, len(word)])]
+            return self.encode_fragment(word)
+        own = [self.known[word[a:b]] for a, b in pairwise([0, *at, len(word)])]
         return b"".join([x for x, _ in own]), b"".join([x for _, x in own])
 
     def encoded(self, text: bytes) -> Iterator[tuple[bytes, bytes]]:
@@ -141,7 +144,7 @@ def encode_documents(docs: DataFrame, spec: str) -> DataFrame:
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = FragmentCodec(spec)
+        codec = FragmentCodec(spec, decoding=False)
         for batch in batches:
             for part in texts.slices(batch):
                 ids = [codec.encode((x or "").encode()).astype("i4") for x in part.column("text").to_pylist()]

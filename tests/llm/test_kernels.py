@@ -42,6 +42,13 @@ def test_codec_equals_the_library():
         assert codec.encode(text.encode()).tolist() == ids
 
 
+def test_encoding_alone_keeps_no_decoded_text():
+    codec = bpe_codec.FragmentCodec(bpe_codec.vocabulary_spec(), decoding=False)
+    for text in ODD + made_up(200):
+        assert codec.encode(text.encode()).tolist() == codec.tokenizer.encode(text, add_special_tokens=False).ids
+    assert codec.known and not any(text for _, text in codec.known.values())
+
+
 def test_benchmark_windows_equal_a_plain_search():
     for seed in range(300):
         *items, text = made_up(4, "ab c é", 25, seed)
