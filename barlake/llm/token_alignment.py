@@ -33,11 +33,13 @@ from barlake.llm.bpe_codec import byte_letters
 from barlake.session import new_workspace
 
 #: Characters of text aligned at once.
-BATCH_CHARS = 1 << 19
+BATCH_CHARS = 1 << 18
+#: Fragments encoded at once; the library's own records of them take far more memory than their ids.
+ENCODED_AT_ONCE = 5000
 #: Fragments a worker remembers before it starts anew.
 REMEMBERED = 200_000
 #: Pair-document records in a run, and the parts it is divided into.
-RUN_RECORDS, PARTS = 1_500_000, 64
+RUN_RECORDS, PARTS = 1_000_000, 64
 #: Compressed bytes of runs that one task merges.
 TASK_BYTES = 32 << 20
 #: A group with more links than this is paired by its distinct tokens.
@@ -88,6 +90,8 @@ class Aligner:
         import sentencepiece
         from tokenizers import Tokenizer
 
+        # a task has one core, and each further thread would keep memory of its own
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.first = Tokenizer.from_str(first)
         self.first.encode_special_tokens = True
         self.first.no_truncation()
@@ -129,10 +133,11 @@ class Aligner:
         return right
 
     def learn(self, new: list[str]) -> None:
-        encoded = [
-            [e.ids for e in self.first.encode_batch_fast([" " + x for x in new], add_special_tokens=False)],
-            self.second.encode(new, num_threads=1),
-        ]
+        encoded: list[list[list[int]]] = [[], []]
+        for at in range(0, len(new), ENCODED_AT_ONCE):
+            own = new[at : at + ENCODED_AT_ONCE]
+            encoded[0] += [e.ids for e in self.first.encode_batch_fast([" " + x for x in own], add_special_tokens=False)]
+            encoded[1] += self.second.encode(own, num_threads=1)
         right = self.spelt(new, encoded)
         # those that aren't spelt have no tokens from here on
         if not right.all():

@@ -4,6 +4,8 @@ import hashlib
 import os
 import random
 import re
+import subprocess
+import sys
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -97,3 +99,19 @@ def test_alignment_equals_whole_texts(spark, monkeypatch):
         assert r.groups_sha256 == (hashlib.sha256(written.encode()).hexdigest() if groups else "")
         assert (r.n_groups, r.n_links, r.count_sum) == (len(groups), sum(links.values()), sum(n * counts[k] for k, n in links.items()))
         assert r.n_best == sum(n for k, n in links.items() if counts[k] == best[k[0]])
+
+
+def test_alignment_starts_no_threads():
+    code = """
+import os
+from barlake.llm.token_alignment import Aligner
+folder = os.environ["TOKENIZER_DIR"]
+with open(f"{folder}/byte_bpe_50k.json", encoding="utf-8") as f, open(f"{folder}/piece_bpe_32k.model", "rb") as g:
+    aligner = Aligner(f.read(), g.read())
+before = len(os.listdir("/proc/self/task"))
+aligner.align([" ".join(f"word{k}" for k in range(12000))])
+assert len(aligner.rows) == 12000
+print(len(os.listdir("/proc/self/task")) - before)
+"""
+    env = {k: v for k, v in os.environ.items() if k != "TOKENIZERS_PARALLELISM"}
+    assert subprocess.run([sys.executable, "-c", code], env=env, capture_output=True, text=True, check=True).stdout == "0\n"
