@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from barlake.operators.history import history_changes
+from barlake.operators.history import history_changes, version_id
 from barlake.operators.staging import staged_bars
 from barlake.plans import refresh as rf
 from barlake.plans.tables import Warehouse
@@ -157,6 +157,17 @@ def test_bucketed_merges_equal_plain_and_skip_open_shuffle(spark):
     assert text.count("Exchange hashpartitioning") == 1, text
 
 
+@pytest.mark.parametrize("buckets", [None, 4])
+def test_version_ids_are_derived_not_stored(spark, buckets):
+    table = rf.price_history_table(Warehouse.fresh(spark), buckets)
+    for ts, rows in RUNS.items():
+        table.merge(rf.price_history_source(staged_bars(spark.createDataFrame(rows, RAW_BARS), ts)), ts)
+    assert "scd_id" not in spark.read.parquet(f"{table.state().root}/merges").columns
+    read = table.read()
+    assert read.columns == table.columns and read.count() > 0
+    assert read.where(~F.col("scd_id").eqNullSafe(version_id(table.key, F.col("valid_from")))).count() == 0
+
+
 def test_bars_of_many_runs_are_dealt_out_once(spark):
     """The versions of all runs need one shuffle by key; each bar then travels to its symbol once."""
     import re
