@@ -176,13 +176,16 @@ def recurring_ranges(stretches: DataFrame, length: int, folder: str) -> DataFram
     do. Only the strings of blocks in between, at the ends of a shared passage,
     are counted one by one. Every step groups small rows by hashes, so one
     anchor's stretches may lie in many tasks.
+
+    At least half of what a string has besides its anchor lies on one side of it,
+    so strings whose longer side isn't found again are left out before that.
     """
     spark = stretches.sparkSession
     width = length - GRAM + 1
     step = math.isqrt(width - 1) + 1
     stretches.write.parquet(f"{folder}/stretches")
     stretches = spark.read.parquet(f"{folder}/stretches")
-    ranges = stretches.withColumns({"least": F.expr(f"inner + {length} - octet_length(data)"), "most": F.col("inner")})
+    ranges = _with_found_sides(stretches, length, folder)
     blocks = ranges.withColumn("block", F.explode(F.expr(f"sequence(least div {step}, most div {step})")))
     blocks = blocks.withColumn("low", F.col("block") * step).withColumn("high", F.least(F.col("low") + step - 1, F.lit(width - 1)))
     whole = "least <= low and high <= most"
@@ -215,6 +218,27 @@ def recurring_ranges(stretches: DataFrame, length: int, folder: str) -> DataFram
     ).drop("at")
 
 
+def _with_found_sides(stretches: DataFrame, length: int, folder: str) -> DataFrame:
+    """``stretches`` with the ``least`` and ``most`` bytes that strings which may recur have before their anchor."""
+    half = (length - GRAM) // 2
+    least, most = f"(inner + {length} - octet_length(data))", "inner"
+    sides = stretches.withColumns({
+        "left": F.expr(f"if({most} >= {half}, xxhash64('left', substring(data, inner - {half} + 1, {half + GRAM})), null)"),
+        "right": F.expr(f"if({least} < {half}, xxhash64('right', substring(data, inner + 1, {length - half + 1})), null)"),
+    })
+    found = sides.select("anchor", F.explode(F.array("left", "right")).alias("side")).where("side is not null")
+    found = found.groupBy("anchor", "side").count().where("count > 1").drop("count")
+    found.write.parquet(f"{folder}/sides")
+    found = short_or_shuffled(stretches.sparkSession.read.parquet(f"{folder}/sides"))
+    for side in ("left", "right"):
+        own = found.select("anchor", F.col("side").alias(side), F.lit(True).alias(f"{side}_found"))
+        sides = sides.join(own, ["anchor", side], "left")
+    return sides.withColumns({
+        "least": F.expr(f"if(right_found, {least}, greatest({least}, {half}))"),
+        "most": F.expr(f"if(left_found, {most}, least({most}, {half - 1}))"),
+    }).where("least <= most").select(*stretches.columns, "least", "most")
+
+
 def remove_repeats(docs: DataFrame, length: int = LENGTH, with_text: bool = False) -> DataFrame:
     """What is left of every row of ``docs`` without the strings that recur.
 

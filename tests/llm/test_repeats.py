@@ -39,3 +39,21 @@ def test_repeats_equal_a_plain_count(spark, monkeypatch, most):
     texts |= {60: texts[3], 61: texts[3], 62: None, 63: "", 64: "x" * 900, 65: prose(199), 66: passage[:200], 67: "xy" * 300}
     got = suffix_dedup.remove_repeats(spark.createDataFrame(list(texts.items()), "doc_id long, text string"))
     assert {r.doc_id: tuple(r)[1:] for r in got.collect()} == plain_removal(texts, 200)
+
+
+def test_strings_whose_longer_side_is_not_found_again_are_left_out(spark, tmp_path):
+    """Many near copies of a passage, each changed in one place: only strings beside the change can recur."""
+    rng = random.Random(5)
+    passage = bytes(rng.choice(b"abcdefgh ") for _ in range(360))
+    changed = {1: [100], 2: [250], 3: [], 4: [100, 250]}  # the anchor is at 160
+    rows = []
+    for doc, places in changed.items():
+        data = bytearray(passage)
+        for at in places:
+            data[at] = ord("A") + doc
+        rows.append((7, doc, 0, 160, bytes(data)))
+    rows.append((7, 5, 0, 160, bytes(rng.choice(b"ijklmnop") for _ in range(360))))
+    stretches = spark.createDataFrame(rows, "anchor long, doc_id long, at long, inner int, data binary")
+    found = suffix_dedup._with_found_sides(stretches, 200, str(tmp_path / "sides"))
+    # a change before the anchor leaves strings with less than half before it, and one behind it the others
+    assert {r.doc_id: (r.least, r.most) for r in found.collect()} == {1: (0, 83), 2: (84, 160), 3: (0, 160)}
