@@ -3,11 +3,12 @@
 import datetime as dt
 import os
 
-from barlake.plans import ingest
+from barlake.plans import ingest, many_runs
 from barlake.plans import refresh as rf
 from barlake.plans.tables import Warehouse
 from barlake.schemas import INDICATOR_COLUMNS, RAW_BARS
 from barlake.sources.quotes import delivered_frames
+from tests.conftest import data_dir
 
 DAY = dt.date(2026, 3, 2)
 
@@ -53,3 +54,9 @@ def test_a_merge_without_rows_closes_every_version(spark):
     table.merge(source.limit(0), "2026-03-06 18:00:00")
     assert {r.date: r.scd_id for r in table.read().collect()} == {d: r.scd_id for d, r in first.items()}
     assert all(r.valid_to == dt.datetime(2026, 3, 6, 18) and r.daily_range == 2.0 for r in table.read().collect())
+
+
+def test_retention_merges_each_run_without_storing_its_rows_first(spark):
+    wh = Warehouse.fresh(spark, "retained")
+    assert many_runs.history_retention(spark, data_dir("odd"), 2, wh).count() > 0
+    assert not os.path.exists(f"{wh.root}/work")
