@@ -93,18 +93,15 @@ class RunCompletion:
                 self._mark(r, rows.get(r) or self.run_rows(r).count())
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            (
-                batch.withColumn("batch", F.lit(batch_id))
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("run_id", "batch")
-                .parquet(self.buffer_path)
-            )
-            batch.select("run_id").distinct().write.mode("overwrite").parquet(f"{self.seen_path}/batch={batch_id}")
-        finally:
-            batch.unpersist()
+        # Not cached: the runs of a batch are found from one column, and landed rows may be more than memory holds.
+        (
+            batch.withColumn("batch", F.lit(batch_id))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("run_id", "batch")
+            .parquet(self.buffer_path)
+        )
+        batch.select("run_id").distinct().write.mode("overwrite").parquet(f"{self.seen_path}/batch={batch_id}")
         seen = self._seen_runs()
         if seen:
             self._complete([r for r in seen if r < seen[-1]])

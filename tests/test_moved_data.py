@@ -8,6 +8,7 @@ from barlake.plans import refresh as rf
 from barlake.plans.tables import Warehouse
 from barlake.schemas import INDICATOR_COLUMNS, RAW_BARS
 from barlake.sources.quotes import delivered_frames
+from barlake.streaming.runs import RunCompletion
 from tests.conftest import data_dir
 
 DAY = dt.date(2026, 3, 2)
@@ -60,3 +61,13 @@ def test_retention_merges_each_run_without_storing_its_rows_first(spark):
     wh = Warehouse.fresh(spark, "retained")
     assert many_runs.history_retention(spark, data_dir("odd"), 2, wh).count() > 0
     assert not os.path.exists(f"{wh.root}/work")
+
+
+def test_landed_batches_are_stored_without_caching_them(spark, tmp_path, monkeypatch):
+    batch = spark.createDataFrame([(1, "A"), (1, "B"), (2, "A")], "run_id long, symbol string")
+    cached, done = [], {}
+    monkeypatch.setattr(type(batch), "persist", lambda frame, *level: cached.append(frame) or frame)
+    handler = RunCompletion(spark, str(tmp_path), lambda run, rows: done.update({run: rows.count()}))
+    handler(batch, 0)
+    handler.finish()
+    assert done == {1: 2, 2: 1} and not cached
